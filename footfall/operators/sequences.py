@@ -15,6 +15,8 @@ Order within a user is ``timestamp``, then ``received_ns``, then ``line``.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,19 +169,20 @@ def flag_spikes(attached: DataFrame) -> DataFrame:
     return df.withColumn("spike", spike).drop("_p", "_n", "_before", "_after")
 
 
-def flow_events(resolved: DataFrame, site: SiteConfig = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
-    """Run debounce, sessionize, attach and spike flags over resolved events.
+class FlowEvents(NamedTuple):
+    debounced: DataFrame  # every strong association with ``kept``
+    attached: DataFrame   # kept associations and other strong events, numbered into visits
+    events: DataFrame     # events belonging to a visit, with ``flow`` and ``spike``
 
-    Returns ``(debounced, events)``: every strong association with ``kept``,
-    and every strong event that belongs to a visit, with ``flow`` and
-    ``spike``.
-    """
+
+def flow_events(resolved: DataFrame, site: SiteConfig = DEFAULT_SITE) -> FlowEvents:
+    """Run debounce, sessionize, attach and spike flags over resolved events."""
     strong = strong_events(resolved, site)
     debounced = debounce(strong.filter(is_association(site)), site)
     kept = debounced.filter("kept").drop("kept")
     others = strong.filter(~is_association(site))
-    attached = sessionize_and_attach(kept, others, site).filter(F.col("flow_no") > 0)
-    return debounced, flag_spikes(attached)
+    attached = sessionize_and_attach(kept, others, site)
+    return FlowEvents(debounced, attached, flag_spikes(attached.filter(F.col("flow_no") > 0)))
 
 
 # DuckDB statements over the stored tables, stating what the jobs above return.

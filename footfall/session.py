@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -63,6 +64,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "footfall", *parts)
 
 
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder a job writes ``name`` to for a given input folder.
+
+    The same job on the same input always writes to the same folder, so a
+    re-run replaces its earlier output instead of adding to it.
+    """
+    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return job_dir(spark, name, tag)
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below the shared folder."""
     return job_dir(spark, *parts, uuid.uuid4().hex)

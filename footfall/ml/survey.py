@@ -55,3 +55,18 @@ def class_counts(clean: DataFrame) -> DataFrame:
     return (per_zone.join(per_side, "side")
             .withColumn("share", F.col("readings") / F.col("_side_rows"))
             .drop("_side_rows"))
+
+
+# DuckDB statements over the stored tables, stating what the jobs above return.
+CLEAN_SURVEY_SQL = """
+SELECT s.reading_id, s.zone, s.ap_name, s.band, s.rssi, c.side
+FROM zone_survey s JOIN zone_catalog c ON s.zone = c.zone
+WHERE s.ap_name IS NOT NULL AND s.band IS NOT NULL AND s.rssi IS NOT NULL
+  AND regexp_full_match(s.ap_name, 'ap[0-9]+') AND s.band IN (2, 5, 6)
+  AND NOT isnan(s.rssi) AND s.rssi >= 0 AND s.rssi <= 100
+"""
+
+SURVEY_CLASS_COUNTS_SQL = f"""
+SELECT side, zone, count(*) AS readings, count(*) / sum(count(*)) OVER (PARTITION BY side) AS share
+FROM ({CLEAN_SURVEY_SQL}) GROUP BY side, zone
+"""

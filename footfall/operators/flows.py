@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.functions.formatting import duration_text, micros_between
 from footfall.functions.paths import collapse_runs, join_path
+from footfall.operators.events import PARSED_EVENTS_SQL
+from footfall.operators.sequences import SPIKED_EVENTS_SQL
 
 FLOW_COLUMNS = ["flow", "user_id", "start_time", "end_time", "user_type", "zone_flow", "inout_flow",
                 "duration", "duration_us"]
@@ -73,3 +75,36 @@ def build_flows(zoned: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
                         join_path(F.col("_inouts"), site).alias("inout_flow"),
                         duration_text(F.col("duration_us")).alias("duration"),
                         "duration_us", "zones")
+
+
+# DuckDB statements over the stored tables for the zone-free visit queries.
+FLOW_SPANS_SQL = f"""
+SELECT user_id, flow, min("timestamp") AS start_time, max("timestamp") AS end_time
+FROM ({SPIKED_EVENTS_SQL})
+WHERE NOT spike GROUP BY user_id, flow HAVING max("timestamp") > min("timestamp")
+"""
+
+LOG_DAILY_VISITORS_SQL = f"""
+SELECT CAST(start_time AS DATE) AS date, count(DISTINCT user_id) AS users FROM ({FLOW_SPANS_SQL}) GROUP BY 1
+"""
+
+LOG_DURATION_DISTRIBUTION_SQL = f"""
+WITH f AS (SELECT (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS s FROM ({FLOW_SPANS_SQL})),
+b(bucket, lower_s, upper_s) AS (VALUES (0, 0, 300), (1, 300, 900), (2, 900, 1800), (3, 1800, NULL))
+SELECT b.bucket, b.lower_s, b.upper_s, count(f.s) AS flows
+FROM b LEFT JOIN f ON f.s >= b.lower_s AND (b.upper_s IS NULL OR f.s < b.upper_s) GROUP BY ALL
+"""
+
+SPIKE_RATE_BY_AP_SQL = f"""
+SELECT ap_name, count(*) AS events, sum(CASE WHEN spike THEN 1 ELSE 0 END) AS spikes,
+  sum(CASE WHEN spike THEN 1 ELSE 0 END) / count(*) AS spike_share
+FROM ({SPIKED_EVENTS_SQL}) GROUP BY 1
+"""
+
+AP_HOURLY_LOAD_SQL = f"""
+SELECT CAST("timestamp" AS DATE) AS date, hour("timestamp") AS hour, ap_name, band, count(*) AS associations,
+  count(DISTINCT client_mac) AS devices
+FROM ({PARSED_EVENTS_SQL}) WHERE type = 'association' AND rssi >= 10 AND "timestamp" IS NOT NULL
+  AND ap_name IS NOT NULL AND band IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""

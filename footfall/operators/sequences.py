@@ -230,15 +230,17 @@ s AS (SELECT user_id, "timestamp" AS ts, flow FROM ({SESSIONIZE_FLOWS_SQL}))
 SELECT e.*, s.flow FROM e ASOF JOIN s ON e.user_id = s.user_id AND e."timestamp" >= s.ts
 """
 
-FLAG_SPIKES_SQL = f"""
+SPIKED_EVENTS_SQL = f"""
 WITH f AS (SELECT *,
   lag(ap_name) OVER w AS pa, lead(ap_name) OVER w AS na, lag(band) OVER w AS pb, lead(band) OVER w AS nb,
   lag(client_mac) OVER w AS pm, lead(client_mac) OVER w AS nm,
   row_number() OVER w AS i, count(*) OVER (PARTITION BY flow) AS n
   FROM ({ATTACH_FLOWS_SQL}) WINDOW w AS (PARTITION BY flow ORDER BY "timestamp", received_ns, line))
-SELECT received_ns, line, flow,
+SELECT received_ns, line, user_id, user_type, "timestamp", type, client_mac, ap_name, band, rssi, flow,
   coalesce(i > 1 AND i < n
     AND NOT (pm IS NOT DISTINCT FROM nm AND client_mac IS DISTINCT FROM pm)
     AND ((ap_name <> pa AND ap_name <> na AND pa = na) OR (band <> pb AND band <> nb AND pb = nb)), false) AS spike
 FROM f
 """
+
+FLAG_SPIKES_SQL = f"SELECT received_ns, line, flow, spike FROM ({SPIKED_EVENTS_SQL})"

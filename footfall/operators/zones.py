@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.operators.common import bounded_broadcast
+from footfall.operators.events import PARSED_EVENTS_SQL
 
 FEATURES = ["ap_name", "band", "rssi"]
 
@@ -71,3 +72,14 @@ def predict_zones(events: DataFrame, predictor: ZonePredictor) -> DataFrame:
     distinct = events.filter(F.col("inout").isNotNull()).select(*keys).distinct()
     scored = predictor.predict(distinct).select(*keys, "zone")
     return events.join(scored, keys, "inner")
+
+
+# DuckDB statement over the stored tables, stating what classify_inout returns.
+CLASSIFY_INOUT_SQL = f"""
+SELECT p.received_ns, p.line, p.ap_name, p.band, p.rssi,
+  CASE WHEN p.ap_name IS NULL OR p.band IS NULL OR p.rssi IS NULL THEN NULL
+       WHEN t.max_outside_rssi IS NOT NULL AND p.rssi <= t.max_outside_rssi THEN 'outside' ELSE 'inside' END AS inout
+FROM ({PARSED_EVENTS_SQL}) p
+LEFT JOIN (SELECT DISTINCT ap_name, band, max_outside_rssi FROM ap_thresholds) t
+  ON p.ap_name = t.ap_name AND p.band = t.band
+"""

@@ -33,3 +33,16 @@ def page_entries(marked: DataFrame) -> DataFrame:
 def quarantined_pages(marked: DataFrame) -> DataFrame:
     """Pages that cannot be used: an error status or a body that is not a valid response."""
     return marked.filter(~F.col("usable")).select("page_id", "status")
+
+
+# DuckDB statement over the stored pages, stating what page_entries returns for usable pages.
+INGEST_LOKI_PAGES_SQL = """
+WITH p AS (SELECT page_id, body FROM loki_pages
+           WHERE status = 200 AND json_valid(body) AND json_type(body, '$.data.result') = 'ARRAY'),
+s AS (SELECT page_id, unnest(from_json(json_extract(body, '$.data.result'),
+                                       '[{"stream": "MAP(VARCHAR, VARCHAR)", "values": "VARCHAR[][]"}]')) AS st
+      FROM p),
+v AS (SELECT page_id, st.stream AS labels, unnest(st."values") AS e FROM s)
+SELECT page_id, try_cast(e[1] AS BIGINT) AS received_ns, e[2] AS line, labels['job'] AS job, labels['host'] AS host
+FROM v
+"""

@@ -68,3 +68,17 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("inferSchema", False).option("enforceSchema", False)
             .csv(path)
             .select(F.col("Line").alias("line")))
+
+
+# DuckDB statements over the stored tables, stating what the jobs above return.
+WEEKLY_WINDOW_SQL = """
+SELECT received_ns, line, host FROM ap_syslog
+WHERE job = 'syslog_raw'
+  AND received_ns >= epoch_ns(TIMESTAMP '2025-12-07 00:00:00' - INTERVAL 7 DAY - INTERVAL 9 HOUR)
+  AND received_ns < epoch_ns(TIMESTAMP '2025-12-07 00:00:00' - INTERVAL 9 HOUR)
+"""
+
+INGEST_SYSLOG_LINES_SQL = """
+SELECT received_ns, line, host, CAST(make_timestamp(received_ns // 1000) + INTERVAL 9 HOUR AS DATE) AS recv_date
+FROM ap_syslog WHERE job = 'syslog_raw'
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
@@ -115,3 +115,36 @@ SELECT flow, user_id, start_time, exported_at, end_time > start_time AS positive
     IS NOT false AS path_ok
 FROM e, {CATALOG_ROW_SQL}
 """
+
+
+
+def newest_version(spark: SparkSession, history: str) -> str | None:
+    """The folder of the newest committed version of a history table, or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(history)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    committed = sorted(n for n in names if n.startswith("v=") and fs.exists(
+        jvm.org.apache.hadoop.fs.Path(f"{history}/{n}/_SUCCESS")))
+    return f"{history}/{committed[-1]}" if committed else None
+
+
+def merge_history(spark: SparkSession, history: str, batch: DataFrame) -> str:
+    """Merge a batch of exported flows into the history table at ``history``.
+
+    The table is a folder of versions ``v=<n>``. A merge reads the newest
+    committed version, keeps the latest export of each visit from it and the
+    batch, and writes the next version; readers only use versions whose write
+    finished, and merging the same batch again gives the same rows. Returns
+    the folder of the new version.
+    """
+    current = newest_version(spark, history)
+    rows = batch.select(*HISTORY_COLUMNS)
+    if current is not None:
+        rows = spark.read.parquet(current).select(*HISTORY_COLUMNS).unionByName(rows)
+    number = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
+    target = f"{history}/v={number:06d}"
+    latest_versions(rows).write.mode("overwrite").parquet(target)
+    return target

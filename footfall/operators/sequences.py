@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,21 @@ def is_association(site: SiteConfig = DEFAULT_SITE) -> Column:
     return F.col("type").eqNullSafe(F.lit(site.association_type))
 
 
-def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+def _shared(df: DataFrame, held: list | None) -> DataFrame:
+    """Keep a frame that two branches read (a window's rows and its chunk summary).
+
+    Without it each branch would recompute the window and the shuffle before
+    it. The caller releases the frames in ``held`` once the results are
+    written.
+    """
+    if held is None:
+        return df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(kept)
+    return kept
+
+
+def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE, held: list | None = None) -> DataFrame:
     """Mark each association ``kept`` or not.
 
     A row is kept when it is more than the debounce interval after the last
@@ -63,9 +78,9 @@ def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """
     d = F.lit(site.debounce_us)
     w = _in_chunk()
-    a = (assoc.withColumn("_prev", F.lag("us").over(w))
-         .withColumn("_inner", F.when(F.col("us") - F.col("_prev") > d, F.col("us")))
-         .withColumn("_run", F.max("_inner").over(w.rowsBetween(UNBOUNDED, 0))))
+    a = _shared(assoc.withColumn("_prev", F.lag("us").over(w))
+                .withColumn("_inner", F.when(F.col("us") - F.col("_prev") > d, F.col("us")))
+                .withColumn("_run", F.max("_inner").over(w.rowsBetween(UNBOUNDED, 0))), held)
     wu = _across_chunks()
     summary = (a.groupBy(*KEYS)
                .agg(F.min("us").alias("_first"), F.max("us").alias("_last"), F.max("_inner").alias("_inner_last"))
@@ -96,7 +111,8 @@ def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
             .select("user_id", "_r.*"))
 
 
-def sessionize_and_attach(kept: DataFrame, others: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+def sessionize_and_attach(kept: DataFrame, others: DataFrame, site: SiteConfig = DEFAULT_SITE,
+                          held: list | None = None) -> DataFrame:
     """Number visits and attach every event to the visit of the latest kept association.
 
     ``kept`` are the kept associations and ``others`` every other strong event
@@ -111,10 +127,10 @@ def sessionize_and_attach(kept: DataFrame, others: DataFrame, site: SiteConfig =
     u = kept.withColumn("is_kept", F.lit(True)).unionByName(others.withColumn("is_kept", F.lit(False)))
     w = _in_chunk()
     kept_us = F.when(F.col("is_kept"), F.col("us"))
-    u = (u.withColumn("_prevk", F.max(kept_us).over(w.rowsBetween(UNBOUNDED, -1)))
-         .withColumn("_inner", F.coalesce(F.col("is_kept") & (F.col("us") - F.col("_prevk") > g), F.lit(False)))
-         .withColumn("_upto", F.sum(F.col("_inner").cast("int")).over(
-             Window.partitionBy(*KEYS).orderBy("us").rangeBetween(UNBOUNDED, 0))))
+    u = _shared(u.withColumn("_prevk", F.max(kept_us).over(w.rowsBetween(UNBOUNDED, -1)))
+                .withColumn("_inner", F.coalesce(F.col("is_kept") & (F.col("us") - F.col("_prevk") > g), F.lit(False)))
+                .withColumn("_upto", F.sum(F.col("_inner").cast("int")).over(
+                    Window.partitionBy(*KEYS).orderBy("us").rangeBetween(UNBOUNDED, 0))), held)
     wu = _across_chunks()
     summary = (u.groupBy(*KEYS)
                .agg(F.max(kept_us).alias("_lastk"), F.min(kept_us).alias("_firstk"),
@@ -135,7 +151,7 @@ def sessionize_and_attach(kept: DataFrame, others: DataFrame, site: SiteConfig =
             .drop("_prevk", "_inner", "_upto", "_firstk", "_first_start", "_prior_starts"))
 
 
-def flag_spikes(attached: DataFrame) -> DataFrame:
+def flag_spikes(attached: DataFrame, held: list | None = None) -> DataFrame:
     """Add ``spike``: a one-row AP or band jump inside a visit.
 
     A row with a previous and a next row of its visit is a spike when its AP
@@ -145,6 +161,7 @@ def flag_spikes(attached: DataFrame) -> DataFrame:
     a chunk edge come from the adjacent chunks' first and last rows.
     """
     fields = ["flow_no", "ap_name", "band", "client_mac"]
+    attached = _shared(attached, held)
     w = _in_chunk()
     edge = F.struct(*[F.col(c) for c in (*ORDER, *fields)])
     wu = _across_chunks()
@@ -173,16 +190,28 @@ class FlowEvents(NamedTuple):
     debounced: DataFrame  # every strong association with ``kept``
     attached: DataFrame   # kept associations and other strong events, numbered into visits
     events: DataFrame     # events belonging to a visit, with ``flow`` and ``spike``
+    held: list            # persisted intermediates, to release once ``events`` is written
 
+    def release(self) -> None:
+        for df in self.held:
+            df.unpersist()
+        self.held.clear()
 
-def flow_events(resolved: DataFrame, site: SiteConfig = DEFAULT_SITE) -> FlowEvents:
-    """Run debounce, sessionize, attach and spike flags over resolved events."""
+
+def flow_events(resolved: DataFrame, site: SiteConfig = DEFAULT_SITE, share: bool = True) -> FlowEvents:
+    """Run debounce, sessionize, attach and spike flags over resolved events.
+
+    With ``share``, intermediates read by two branches are persisted; call
+    ``release()`` after writing the results.
+    """
+    held: list | None = [] if share else None
     strong = strong_events(resolved, site)
-    debounced = debounce(strong.filter(is_association(site)), site)
+    debounced = debounce(strong.filter(is_association(site)), site, held)
     kept = debounced.filter("kept").drop("kept")
     others = strong.filter(~is_association(site))
-    attached = sessionize_and_attach(kept, others, site)
-    return FlowEvents(debounced, attached, flag_spikes(attached.filter(F.col("flow_no") > 0)))
+    attached = sessionize_and_attach(kept, others, site, held)
+    events = flag_spikes(attached.filter(F.col("flow_no") > 0), held)
+    return FlowEvents(debounced, attached, events, held if held is not None else [])
 
 
 # DuckDB statements over the stored tables, stating what the jobs above return.

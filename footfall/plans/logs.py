@@ -7,6 +7,8 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +22,63 @@ from footfall.operators.catalog import CatalogMaps
 from footfall.operators.flows import FLOW_COLUMNS, build_flows, flow_spans
 from footfall.operators.reports import duration_distribution
 from footfall.operators.zones import ZonePredictor, classify_inout, predict_zones
-from footfall.session import output_dir
+from footfall.session import cut_lineage, output_dir
 from footfall.sources import tables
 
 
 class LogPipeline:
-    """The stages from raw lines to visits, built once and shared by the jobs."""
+    """The stages from raw lines to visits, built once and shared by the jobs.
+
+    Two stages are written to the shared checkpoint folder the first time
+    they are used, because several later stages read them: the resolved
+    events (read by the debounce, the attach step and the summaries) and the
+    flow events (read by zone scoring and the visit aggregation). This parses
+    every line once per job and keeps the lineage of later stages short.
+    """
 
     def __init__(self, lines: DataFrame, site: SiteConfig = DEFAULT_SITE):
         self.site = site
         self.events = ev.parse_events(lines, site)
-        self.id_map = ident.identity_map(self.events)
-        self.resolved = ident.resolve_users(ev.valid_events(self.events), self.id_map, site)
-        self.debounced, self.attached, self.flow_events = seq.flow_events(self.resolved, site)
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The parsed events, written once: the identity map and the events both read them."""
+        return cut_lineage(self.events, "parsed_events")
+
+    @cached_property
+    def id_map(self) -> DataFrame:
+        return ident.identity_map(self.parsed)
 
     @staticmethod
     def from_tables(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> "LogPipeline":
         return LogPipeline(tables.read_raw_syslog(spark, data_dir), site)
 
+    def resolve(self) -> DataFrame:
+        """Valid events with user id and type, not materialised."""
+        return ident.resolve_users(ev.valid_events(self.parsed), self.id_map, self.site)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return cut_lineage(self.resolve(), "resolved_events")
+
+    @cached_property
+    def _sequences(self) -> seq.FlowEvents:
+        return seq.flow_events(self.resolved, self.site)
+
+    @property
+    def debounced(self) -> DataFrame:
+        return self._sequences.debounced
+
+    @property
+    def attached(self) -> DataFrame:
+        return self._sequences.attached
+
+    @cached_property
+    def flow_events(self) -> DataFrame:
+        written = cut_lineage(self._sequences.events, "flow_events")
+        self._sequences.release()
+        return written
+
     def kept_associations(self) -> DataFrame:
         """Kept associations numbered into visits."""
         return self.attached.filter(F.col("is_kept"))
@@ -55,9 +96,14 @@ class LogPipeline:
 
 
 def trained_models(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> ZoneModels:
-    """Zone models fitted on the site's cleaned, balanced survey."""
+    """The site's zone models: the saved bundle if there is one, else fitted on the survey and saved."""
+    bundle = output_dir(spark, "zone_models", data_dir)
+    if ZoneModels.exists(spark, bundle):
+        return ZoneModels.load(bundle, site)
     maps = CatalogMaps.load(tables.read_catalog(spark, data_dir), site)
-    return ZoneModels.train(clean_survey(tables.read_survey(spark, data_dir), maps), site)
+    models = ZoneModels.train(clean_survey(tables.read_survey(spark, data_dir), maps), site)
+    models.save(bundle)
+    return models
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,24 +126,24 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAC → user of its newest authenticated identity."""
-    return LogPipeline.from_tables(spark, data_dir).id_map
+    return ident.identity_map(LogPipeline.from_tables(spark, data_dir).events)
 
 
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACs seen with several users."""
     p = LogPipeline.from_tables(spark, data_dir)
-    return ident.identity_conflicts(p.events, p.id_map)
+    return ident.identity_conflicts(p.parsed, p.id_map)
 
 
 def resolve_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events with user id and member or visitor type."""
-    return LogPipeline.from_tables(spark, data_dir).resolved.select(
+    return LogPipeline.from_tables(spark, data_dir).resolve().select(
         "received_ns", "line", "timestamp", "ap_name", "type", "client_mac", "band", "rssi", "user_id", "user_type")
 
 
 def devices_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices, events and first and last sighting per user."""
-    return ident.devices_per_user(LogPipeline.from_tables(spark, data_dir).resolved)
+    return ident.devices_per_user(LogPipeline.from_tables(spark, data_dir).resolve())
 
 
 def debounce_associations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ def build_session(master: str | None = None, app_name: str = "footfall",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a private folder of its own, since there every
-    task shares the one machine's disk.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
+    a local-mode session without one gets a private folder of its own, since
+    there every task shares the one machine's disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -54,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="footfall-")
-        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -79,7 +78,14 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Later stages then start from stored files: a lost executor costs a
+    re-read, not a re-run of everything before, and a stage read by several
+    branches is computed once. Parquet keeps the copy compressed and lets
+    each reader load only its columns.
+    """
+    path = fresh_dir(df.sparkSession, "stages", name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

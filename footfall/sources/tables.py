@@ -23,11 +23,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer splits than cores.
+
+    A large table arrives in many splits and is left alone (no shuffle). A
+    table stored as a few unsplittable files would otherwise be parsed by a
+    handful of tasks; it is dealt round-robin to every core first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_syslog(spark: SparkSession, data_dir: str, job: str = RAW_JOB) -> DataFrame:
     """Rows of the AP event stream: ``received_ns, line, host``."""
-    return (read_table(spark, data_dir, "ap_syslog")
-            .filter(F.col("job") == F.lit(job))
-            .select("received_ns", "line", "host"))
+    return spread(read_table(spark, data_dir, "ap_syslog")
+                  .filter(F.col("job") == F.lit(job))
+                  .select("received_ns", "line", "host"))
 
 
 def read_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ def spark():
     session = build_session("local[4]", app_name="footfall-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="footfall-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-tests-"))
     yield session
 
 

@@ -9,7 +9,7 @@ from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.functions.formatting import duration_text, micros_between
 from footfall.functions.paths import collapse_runs, join_path
 from footfall.operators.events import PARSED_EVENTS_SQL
-from footfall.operators.sequences import SPIKED_EVENTS_SQL
+from footfall.operators.sequences import SPIKED_EVENTS_SQL, next_in_visit
 
 FLOW_COLUMNS = ["flow", "user_id", "start_time", "end_time", "user_type", "zone_flow", "inout_flow",
                 "duration", "duration_us"]
@@ -77,6 +77,19 @@ def build_flows(zoned: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
                         "duration_us", "zones")
 
 
+def zone_dwell(zoned: DataFrame) -> DataFrame:
+    """Time spent per zone: each event's zone holds until the visit's next event.
+
+    ``zoned`` holds non-spike flow events with ``zone``. The last event of a
+    visit adds nothing. Returns ``zone, dwell_seconds, visits, events``.
+    """
+    timed = next_in_visit(zoned, "us")
+    dwell = F.coalesce(F.col("next_us") - F.col("us"), F.lit(0)) / F.lit(1e6)
+    return (timed.groupBy("zone")
+            .agg(F.sum(dwell).alias("dwell_seconds"), F.count_distinct("flow").alias("visits"),
+                 F.count(F.lit(1)).alias("events")))
+
+
 # DuckDB statements over the stored tables for the zone-free visit queries.
 FLOW_SPANS_SQL = f"""
 SELECT user_id, flow, min("timestamp") AS start_time, max("timestamp") AS end_time

@@ -351,3 +351,27 @@ SELECT user_id, count(DISTINCT date) AS days, min(date) AS first_date, max(date)
        THEN 'visitor' ELSE 'member' END AS user_type
 FROM {_F} GROUP BY 1 HAVING count(DISTINCT date) >= 2
 """
+
+
+def hourly_occupancy(flows: DataFrame) -> DataFrame:
+    """Distinct people inside per local date and hour, counting every hour a visit overlaps.
+
+    Each visit is expanded to the hours from its start hour to its end hour,
+    so its rows grow with its length in hours, not with the table.
+    """
+    first = F.date_trunc("hour", F.col("start_time"))
+    last = F.date_trunc("hour", F.col("end_time"))
+    hours = F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
+    return (flows.filter(F.col("end_time") >= F.col("start_time"))
+            .select("user_id", F.explode(hours).alias("slot"))
+            .groupBy(F.to_date("slot").alias("date"), F.hour("slot").alias("hour"))
+            .agg(F.count_distinct("user_id").alias("people")))
+
+
+HOURLY_OCCUPANCY_SQL = """
+SELECT CAST(slot AS DATE) AS date, hour(slot) AS hour, count(DISTINCT user_id) AS people
+FROM (SELECT user_id, unnest(generate_series(date_trunc('hour', start_time), date_trunc('hour', end_time),
+                                             INTERVAL 1 HOUR)) AS slot
+      FROM flow_archive WHERE end_time >= start_time)
+GROUP BY 1, 2
+"""

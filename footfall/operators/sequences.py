@@ -186,6 +186,25 @@ def flag_spikes(attached: DataFrame, held: list | None = None) -> DataFrame:
     return df.withColumn("spike", spike).drop("_p", "_n", "_before", "_after")
 
 
+def next_in_visit(events: DataFrame, value: str) -> DataFrame:
+    """Add ``next_<value>``: the value of the next row of the same visit, or null for its last row.
+
+    Rows are ordered per user and chunk; the first row of the following chunk
+    supplies the neighbour of a chunk's last row.
+    """
+    edge = F.struct(*[F.col(c) for c in (*ORDER, "flow_no")], F.col(value).alias("v"))
+    heads = (events.groupBy(*KEYS).agg(F.min(edge).alias("_head"))
+             .withColumn("_after", F.lead("_head").over(_across_chunks()))
+             .select(*KEYS, "_after"))
+    here = F.struct(F.col("flow_no"), F.col(value).alias("v"))
+    nxt = F.coalesce(F.lead(here).over(_in_chunk()),
+                     F.struct(F.col("_after.flow_no").alias("flow_no"), F.col("_after.v").alias("v")))
+    return (events.join(heads, KEYS)
+            .withColumn("_n", nxt)
+            .withColumn(f"next_{value}", F.when(F.col("_n.flow_no") == F.col("flow_no"), F.col("_n.v")))
+            .drop("_n", "_after"))
+
+
 class FlowEvents(NamedTuple):
     debounced: DataFrame  # every strong association with ``kept``
     attached: DataFrame   # kept associations and other strong events, numbered into visits

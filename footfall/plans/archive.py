@@ -138,3 +138,8 @@ def user_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.returning_users(_flows(spark, data_dir))
+
+
+def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People inside per local date and hour, every overlapped hour counted."""
+    return rep.hourly_occupancy(tables.read_flow_archive(spark, data_dir))

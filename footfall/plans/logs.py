@@ -19,7 +19,7 @@ from footfall.operators import events as ev
 from footfall.operators import identity as ident
 from footfall.operators import sequences as seq
 from footfall.operators.catalog import CatalogMaps
-from footfall.operators.flows import FLOW_COLUMNS, build_flows, flow_spans
+from footfall.operators.flows import FLOW_COLUMNS, build_flows, flow_spans, zone_dwell
 from footfall.operators.reports import duration_distribution
 from footfall.operators.zones import ZonePredictor, classify_inout, predict_zones
 from footfall.session import cut_lineage, output_dir
@@ -220,3 +220,12 @@ def log_duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit lengths from the raw lines in the four report ranges."""
     spans = LogPipeline.from_tables(spark, data_dir).spans()
     return duration_distribution(spans.withColumn("duration_seconds", F.col("duration_us") / F.lit(1e6)))
+
+
+def zone_dwell_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time actually spent in each zone, from the raw lines and the trained zone models."""
+    p = LogPipeline.from_tables(spark, data_dir)
+    zoned = p.zoned(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
+    maps = CatalogMaps.load(tables.read_catalog(spark, data_dir))
+    return zone_dwell(zoned).select("zone", maps.label(F.col("zone")).alias("label"), "dwell_seconds", "visits",
+                                    "events")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.functions.formatting import flow_id, micros_since_epoch
+from footfall.operators.bursts import fold_long_bursts
 from footfall.operators.identity import RESOLVED_EVENTS_SQL
 
 ORDER = ["us", "received_ns", "line"]
@@ -73,8 +74,10 @@ def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE, held: list | Non
     A row is kept when it is more than the debounce interval after the last
     kept row of its user. That is a recurrence, so it is solved per burst: an
     association more than the interval after the previous raw one always
-    starts a burst and is always kept, and the rows of one burst are folded
-    in order. A burst holds only rows a few seconds apart.
+    starts a burst and is always kept. A burst inside one chunk is folded in
+    order in one group (it holds at most one user's rows of one chunk). A
+    burst that crosses chunk edges is solved segment by segment
+    (``operators.bursts``), so no group ever spans more than a chunk.
     """
     d = F.lit(site.debounce_us)
     w = _in_chunk()
@@ -88,12 +91,17 @@ def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE, held: list | Non
                .withColumn("_first_start", F.col("_prior_last").isNull() | (F.col("_first") - F.col("_prior_last") > d))
                .withColumn("_chunk_start", F.coalesce("_inner_last", F.when(F.col("_first_start"), F.col("_first"))))
                .withColumn("_prior_start", F.max("_chunk_start").over(wu.rowsBetween(UNBOUNDED, -1)))
-               .select(*KEYS, "_first", "_first_start", "_prior_start"))
+               .withColumn("_last_burst", F.coalesce("_chunk_start", "_prior_start"))
+               .withColumn("_cont_next", F.coalesce(~F.lead("_first_start").over(wu), F.lit(False)))
+               .select(*KEYS, "_first", "_first_start", "_prior_start", "_last_burst", "_cont_next"))
     burst = F.coalesce("_run", F.when(F.col("_first_start"), F.col("_first")), "_prior_start")
     payload = [c for c in a.columns if not c.startswith("_") and c not in ORDER and c != "user_id"]
+    joined = _shared(a.join(summary, KEYS).withColumn("_burst", burst), held)
+    crosses = ((F.col("_burst") < F.col("chunk") * F.lit(site.chunk_us))
+               | (F.col("_cont_next") & (F.col("_burst") == F.col("_last_burst"))))
     rows = F.array_sort(F.collect_list(F.struct(*ORDER, *payload)))
-    grouped = (a.join(summary, KEYS)
-               .groupBy("user_id", burst.alias("_burst"))
+    grouped = (joined.filter(~crosses)
+               .groupBy("user_id", "_burst")
                .agg(rows.alias("_rows")))
     zero = F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast("array<bigint>").alias("kept"))
 
@@ -107,8 +115,10 @@ def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE, held: list | Non
         F.col("_rows"),
         lambda x, i: x.withField("kept", F.array_contains(kept_times, x["us"])
                                  & ((i == 0) | (F.get(F.col("_rows"), i - 1)["us"] != x["us"]))))
-    return (grouped.select("user_id", F.explode(flagged).alias("_r"))
-            .select("user_id", "_r.*"))
+    short = (grouped.select("user_id", F.explode(flagged).alias("_r"))
+             .select("user_id", "_r.*"))
+    long = fold_long_bursts(joined.filter(crosses).select("user_id", "_burst", *ORDER, *payload), site)
+    return short.unionByName(long.select(*short.columns))
 
 
 def sessionize_and_attach(kept: DataFrame, others: DataFrame, site: SiteConfig = DEFAULT_SITE,

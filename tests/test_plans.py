@@ -9,10 +9,13 @@ def plan(df):
 
 def test_visit_pipeline_runs_in_the_jvm(spark, tiny):
     p = logs.LogPipeline.from_tables(spark, tiny)
-    text = plan(p.spans())
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
-        assert python_node not in text
-    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    for df in (p.resolve(), p._sequences.events, p.spans()):
+        text = plan(df)
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+            assert python_node not in text
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    # Grouped pandas appears only in the solver for bursts that cross chunk edges.
+    assert "FlatMapGroupsInPandas" not in plan(p.resolve())
 
 
 def test_scan_pushes_job_filter_and_prunes_columns(spark, tiny):

@@ -1,5 +1,8 @@
 """Properties of the visit rules on random made-up association times."""
 
+import random
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -47,3 +50,25 @@ def test_debounce_and_numbering_match_sequential_rules(spark, values, chunk):
     assert got == visits(values)
     gaps = [b - a for (a, _), (b, _) in zip(got, got[1:])]
     assert all(g > 7.5 for g in gaps)
+
+
+@pytest.mark.parametrize("pattern", ["periodic", "jittered"])
+def test_long_burst_across_many_chunks(spark, pattern):
+    # A made-up device associating every few seconds for over an hour: one burst over many chunks.
+    rng = random.Random(11)
+    if pattern == "periodic":
+        values = [i * 5.0 for i in range(900)]
+    else:
+        t, values = 0.0, []
+        while t < 4000:
+            values.append(round(t, 3))
+            t += rng.choice([0.0, 1.5, 2.0, 3.25, 4.0, 6.5, 7.5])
+    lines = [log_line(t, mac="02:00:00:00:00:0b") for t in values]
+    events = ev.parse_events(lines_frame(spark, lines).repartition(4))
+    resolved = ident.resolve_users(events, ident.identity_map(events))
+    fe = seq.flow_events(resolved, SiteConfig(chunk_seconds=60))
+    kept = sorted(r.us for r in fe.debounced.filter("kept").select("us").collect())
+    base = min(r.us for r in fe.debounced.select("us").collect())
+    got = [(u - base) / 1e6 for u in kept]
+    assert got == greedy(values)
+    assert fe.debounced.count() == len(values)

@@ -38,6 +38,9 @@ class SiteConfig:
     # Width in seconds of the time chunks that split one user's timeline
     # across tasks, so that a very busy device never lands in one task.
     chunk_seconds: int = 900
+    # Bursts up to this many rows are folded in one JVM group; longer ones are
+    # solved chunk segment by chunk segment.
+    burst_fold_rows: int = 2000
     # Names used for user types and sides in output columns.
     member: str = "member"
     visitor: str = "visitor"

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
+from footfall.session import ship_package
 
 ORDER = ["us", "received_ns", "line"]
 
@@ -114,6 +115,7 @@ def fold_long_bursts(rows: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFr
     ``rows`` carries ``user_id, _burst, chunk, us, received_ns, line`` and any
     other columns, which pass through. Returns those columns plus ``kept``.
     """
+    ship_package(rows.sparkSession)
     keys = ["user_id", "_burst", "chunk"]
     entries_schema = "user_id string, _burst bigint, chunk bigint, cand_t array<bigint>, cand_last array<bigint>"
     entries = (rows.select(*keys, *ORDER)

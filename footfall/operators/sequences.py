@@ -96,11 +96,18 @@ def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE, held: list | Non
                .select(*KEYS, "_first", "_first_start", "_prior_start", "_last_burst", "_cont_next"))
     burst = F.coalesce("_run", F.when(F.col("_first_start"), F.col("_first")), "_prior_start")
     payload = [c for c in a.columns if not c.startswith("_") and c not in ORDER and c != "user_id"]
-    joined = _shared(a.join(summary, KEYS).withColumn("_burst", burst), held)
     crosses = ((F.col("_burst") < F.col("chunk") * F.lit(site.chunk_us))
                | (F.col("_cont_next") & (F.col("_burst") == F.col("_last_burst"))))
+    segment_rows = F.count(F.lit(1)).over(Window.partitionBy(*KEYS, "_burst"))
+    joined = _shared(a.join(summary, KEYS).withColumn("_burst", burst)
+                     .withColumn("_crosses", crosses).withColumn("_n", segment_rows), held)
+    crossing = joined.filter("_crosses")
+    sizes = crossing.groupBy("user_id", "_burst").agg(F.count(F.lit(1)).alias("_total"))
+    sized = crossing.join(sizes, ["user_id", "_burst"]).drop("_n").withColumnRenamed("_total", "_n")
+    limit = F.lit(site.burst_fold_rows)
+    by_fold = joined.filter(~F.col("_crosses")).unionByName(sized)
     rows = F.array_sort(F.collect_list(F.struct(*ORDER, *payload)))
-    grouped = (joined.filter(~crosses)
+    grouped = (by_fold.filter(F.col("_n") <= limit)
                .groupBy("user_id", "_burst")
                .agg(rows.alias("_rows")))
     zero = F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast("array<bigint>").alias("kept"))
@@ -117,7 +124,7 @@ def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE, held: list | Non
                                  & ((i == 0) | (F.get(F.col("_rows"), i - 1)["us"] != x["us"]))))
     short = (grouped.select("user_id", F.explode(flagged).alias("_r"))
              .select("user_id", "_r.*"))
-    long = fold_long_bursts(joined.filter(crosses).select("user_id", "_burst", *ORDER, *payload), site)
+    long = fold_long_bursts(by_fold.filter(F.col("_n") > limit).select("user_id", "_burst", *ORDER, *payload), site)
     return short.unionByName(long.select(*short.columns))
 
 

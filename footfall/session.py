@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -23,6 +24,23 @@ SESSION_DEFAULTS = {
 }
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per context.
+
+    Grouped pandas operators pickle their functions by reference to this
+    package, so the workers need it too. The package is zipped on the driver
+    and handed to ``addPyFile``, which copies it to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_footfall_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="footfall-code-"), "footfall"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    sc._footfall_shipped = True
+
+
 def build_session(master: str | None = None, app_name: str = "footfall",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

@@ -218,3 +218,18 @@ def test_path_functions(spark):
     assert got == [["A", "H", "1"], [], [""], ["1", "A"]]
     arr = spark.createDataFrame([(["A", "A", None, "H", "A"],)], "a ARRAY<STRING>")
     assert arr.select(collapse_runs(F.col("a")).alias("c")).first().c == ["A", "H", "A"]
+
+
+@pytest.mark.parametrize("site", [SiteConfig(chunk_seconds=5, burst_fold_rows=1),
+                                  SiteConfig(chunk_seconds=60, burst_fold_rows=0)])
+def test_segment_solver_matches_sequential_walk(spark, tiny, site):
+    from footfall.operators.sequences import DEBOUNCE_ASSOCIATIONS_SQL, FLAG_SPIKES_SQL
+    from footfall.sources import tables
+    from tests.support import assert_same
+
+    events = ev.parse_events(tables.read_raw_syslog(spark, tiny))
+    resolved = ident.resolve_users(ev.valid_events(events), ident.identity_map(events), site)
+    fe = seq.flow_events(resolved, site)
+    assert_same(fe.debounced.select("received_ns", "line", "user_id", "timestamp", "kept"), tiny,
+                DEBOUNCE_ASSOCIATIONS_SQL)
+    assert_same(fe.events.select("received_ns", "line", "flow", "spike"), tiny, FLAG_SPIKES_SQL)

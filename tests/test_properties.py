@@ -52,8 +52,9 @@ def test_debounce_and_numbering_match_sequential_rules(spark, values, chunk):
     assert all(g > 7.5 for g in gaps)
 
 
+@pytest.mark.parametrize("fold_rows", [0, 2000])
 @pytest.mark.parametrize("pattern", ["periodic", "jittered"])
-def test_long_burst_across_many_chunks(spark, pattern):
+def test_long_burst_across_many_chunks(spark, pattern, fold_rows):
     # A made-up device associating every few seconds for over an hour: one burst over many chunks.
     rng = random.Random(11)
     if pattern == "periodic":
@@ -66,7 +67,7 @@ def test_long_burst_across_many_chunks(spark, pattern):
     lines = [log_line(t, mac="02:00:00:00:00:0b") for t in values]
     events = ev.parse_events(lines_frame(spark, lines).repartition(4))
     resolved = ident.resolve_users(events, ident.identity_map(events))
-    fe = seq.flow_events(resolved, SiteConfig(chunk_seconds=60))
+    fe = seq.flow_events(resolved, SiteConfig(chunk_seconds=60, burst_fold_rows=fold_rows))
     kept = sorted(r.us for r in fe.debounced.filter("kept").select("us").collect())
     base = min(r.us for r in fe.debounced.select("us").collect())
     got = [(u - base) / 1e6 for u in kept]

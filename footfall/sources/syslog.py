@@ -54,6 +54,16 @@ def write_line_table(lines: DataFrame, path: str, site: SiteConfig = DEFAULT_SIT
      .partitionBy("recv_date").parquet(path))
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines from plain-text log exports, one line per row.
+
+    Plain files carry no ingest time, so ``received_ns`` is null; the weekly
+    cut then has to use the event time of the parsed lines instead.
+    """
+    return spark.read.text(path, wholetext=False).select(
+        F.lit(None).cast("bigint").alias("received_ns"), F.col("value").alias("line"))
+
+
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines from CSV exports whose header has a ``Line`` column.
 

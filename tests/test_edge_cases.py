@@ -233,3 +233,12 @@ def test_segment_solver_matches_sequential_walk(spark, tiny, site):
     assert_same(fe.debounced.select("received_ns", "line", "user_id", "timestamp", "kept"), tiny,
                 DEBOUNCE_ASSOCIATIONS_SQL)
     assert_same(fe.events.select("received_ns", "line", "flow", "spike"), tiny, FLAG_SPIKES_SQL)
+
+
+def test_plain_log_files_parse(spark, tmp_path):
+    from footfall.sources.syslog import read_log_files
+
+    path = tmp_path / "export.log"
+    path.write_text(log_line(0) + "\n" + log_line(30, ap=2) + "\n")
+    events = ev.parse_events(read_log_files(spark, str(path)))
+    assert sorted(r.ap_name for r in events.collect()) == ["ap2", "ap4"]

@@ -1,5 +1,6 @@
 """Properties of the visit rules on random made-up association times."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -45,7 +46,7 @@ def test_debounce_and_numbering_match_sequential_rules(spark, values, chunk):
     fe = seq.flow_events(resolved, site)
     first = min(values)
     kept = fe.attached.filter("is_kept").select("timestamp", "flow_no").orderBy("timestamp").collect()
-    base = kept[0].timestamp - __import__("datetime").timedelta(seconds=first) if kept else None
+    base = kept[0].timestamp - dt.timedelta(seconds=first) if kept else None
     got = [((r.timestamp - base).total_seconds(), r.flow_no) for r in kept]
     assert got == visits(values)
     gaps = [b - a for (a, _), (b, _) in zip(got, got[1:])]

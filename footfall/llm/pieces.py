@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 #: Pre-token pattern of byte-level BPE vocabularies.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CUT = re.compile(r" (?=\S)")
-CAPACITY = 600_000  # remembered pieces, about 100 MB
+CAPACITY = 1_500_000  # remembered pieces, about 350 MB
 
 
 @lru_cache(maxsize=1)
@@ -42,6 +42,11 @@ def tokenizer_spec(path: str) -> str:
         return file.read()
 
 
+def pre_tokens(pattern: regex.Pattern, piece: str) -> list[str]:
+    """Pre-tokens of a piece. A space and letters, the usual case, need no search."""
+    return [piece] if piece[:1] == " " and piece[1:].isalpha() else pattern.findall(piece)
+
+
 class Memo(dict):
     def __init__(self, make):
         super().__init__()
@@ -71,6 +76,7 @@ class PieceEncoder:
         split = [s["pattern"]["Regex"] for s in before if s["type"] == "Split"]
         if not self.normal <= {"NFC", "Lowercase", "Replace"} or before[-1]["type"] != "ByteLevel":
             raise ValueError("only byte-level BPE tokenizers are supported")
+        self.drops_space = bool(split)
         self.pattern = regex.compile(split[0] if split else BYTE_LEVEL_PATTERN)
         self.words, self.pieces = Memo(self._word), Memo(lambda piece: self._piece(" " + piece))
 
@@ -86,7 +92,12 @@ class PieceEncoder:
             piece = unicodedata.normalize("NFC", piece)
         if "Lowercase" in self.normal:
             piece = piece.lower()
-        return b"".join(map(self.words.__getitem__, self.pattern.findall(piece)))
+        if self.drops_space:
+            piece = piece.lstrip(" ")
+            return self._word(piece) if piece.isalpha() else b"".join(
+                map(self.words.__getitem__, self.pattern.findall(piece)))
+        words = pre_tokens(self.pattern, piece)
+        return self._word(piece) if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         for memo in (self.words, self.pieces):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import map_batches
-from footfall.llm.pieces import BYTE_LEVEL_PATTERN, CAPACITY, CUT, Memo, byte_characters, tokenizer_spec
+from footfall.llm.pieces import BYTE_LEVEL_PATTERN, CAPACITY, CUT, Memo, byte_characters, pre_tokens, tokenizer_spec
 
 
 def read_ranks(spec: str) -> list[bytes]:
@@ -80,7 +80,7 @@ class RankCodec:
         return array("I", self.processor.encode(visible(word.encode()))).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, self.pattern.findall(piece)))
+        return b"".join(map(self.words.__getitem__, pre_tokens(self.pattern, piece)))
 
     def encode(self, text: str) -> array:
         for memo in (self.words, self.pieces):

@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import map_batches
-from footfall.llm.pieces import BYTE_LEVEL_PATTERN, CAPACITY, CUT, Memo, byte_characters, tokenizer_spec
+from footfall.llm.pieces import BYTE_LEVEL_PATTERN, CUT, Memo, byte_characters, pre_tokens, tokenizer_spec
 
 CHUNK = 1 << 16
 STATES = 400_000  # compiled transitions kept
+CAPACITY = 800_000  # remembered pieces
 
 
 class CountTransducer:
@@ -120,7 +121,7 @@ class TokenCounter:
         return self.transducer.count(word.encode().decode("latin-1").translate(byte_characters()))
 
     def _piece(self, piece: str) -> int:
-        return sum(map(self.words.__getitem__, self.pattern.findall(piece)))
+        return sum(map(self.words.__getitem__, pre_tokens(self.pattern, piece)))
 
     def read(self, text: str) -> Chunk:
         head, *rest = CUT.split(text)

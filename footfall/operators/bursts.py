@@ -1,129 +1,142 @@
-"""The debounce of bursts that cross chunk edges, solved a chunk at a time.
-
-A burst is a run of associations each within the debounce interval of the
-previous one; its kept rows are a greedy chain (each next kept row is the
-first one more than the interval after the last kept row). A burst that spans
-many chunks would otherwise have to be folded in one task. Instead:
-
-1. Per ``(user, burst, chunk)`` segment, the chain is walked from every row
-   that could be the segment's first kept row. Since the last kept row before
-   a chunk lies less than twice the interval before its start, those are the
-   rows in the chunk's first interval plus the next one. Chains that meet
-   follow one path from there, so each row is walked once.
-2. Per burst, the segments are taken in order: the last kept row of one
-   segment picks the entry of the next from step 1's table.
-3. Per segment, the chain is walked once more from its entry to mark rows.
-
-Every group holds one user's rows of one chunk at most.
+"""The debounce: which association times of each user are kept.
+
+A time is kept when it is more than the debounce interval after the last kept
+one of its user. Only distinct times matter, so nothing else of an event is
+read here. A user's timeline is cut into chunks that are worked on apart:
+
+1. For each chunk, the last time kept in it is found for every time at which
+   its chain can begin. Chains of many chunks are followed at once.
+2. Each user's chunks are taken in order, and the last time kept before each
+   one is looked up from step 1. This reads a few numbers per chunk.
+3. Each chunk's chain is followed from there, and its times are returned.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.session import ship_package
 
-ORDER = ["us", "received_ns", "line"]
-
-
-def _next_index(t: np.ndarray, d: int) -> np.ndarray:
-    """For each row, the index of the first row more than ``d`` after it."""
-    return np.searchsorted(t, t + d, side="right")
-
-
-def segment_entries(site: SiteConfig):
-    d, c = site.debounce_us, site.chunk_us
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ORDER, kind="mergesort")
-        t = pdf["us"].to_numpy(dtype=np.int64)
-        nxt = _next_index(t, d)
-        user, burst, chunk = pdf["user_id"].iat[0], int(pdf["_burst"].iat[0]), int(pdf["chunk"].iat[0])
-        if burst // c == chunk:
-            candidates = [0]
-        else:
-            start = chunk * c
-            within = int(np.searchsorted(t, start + d, side="right"))
-            candidates = list(range(min(within + 1, len(t))))
-        reach = np.full(len(t), -1, dtype=np.int64)
-        cand_t, cand_last = [], []
-        for first in candidates:
-            i, path = first, []
-            while i < len(t) and reach[i] < 0:
-                path.append(i)
-                i = nxt[i]
-            last = reach[i] if i < len(t) else t[path[-1]]
-            reach[path] = last
-            cand_t.append(int(t[first]))
-            cand_last.append(int(last))
-        return pd.DataFrame({"user_id": [user], "_burst": [burst], "chunk": [chunk],
-                             "cand_t": [cand_t], "cand_last": [cand_last]})
-
-    return run
-
-
-def stitch_segments(site: SiteConfig):
-    d, c = site.debounce_us, site.chunk_us
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
-        burst = int(pdf["_burst"].iat[0])
-        last_kept, entries = None, []
-        for chunk, cand_t, cand_last in zip(pdf["chunk"], pdf["cand_t"], pdf["cand_last"]):
-            cand_t, cand_last = list(cand_t), list(cand_last)
-            if int(chunk) == burst // c:
-                entry, last_kept = cand_t[0], cand_last[0]
-            else:
-                pick = next((k for k, v in enumerate(cand_t) if v > last_kept + d), None)
-                entry = None if pick is None else cand_t[pick]
-                if pick is not None:
-                    last_kept = cand_last[pick]
-            entries.append(entry)
-        return pd.DataFrame({"user_id": pdf["user_id"].to_numpy(), "_burst": pdf["_burst"].to_numpy(),
-                             "chunk": pdf["chunk"].to_numpy(), "_entry": pd.array(entries, dtype="Int64")})
-
-    return run
-
-
-def mark_segment(site: SiteConfig, columns: list[str]):
-    d = site.debounce_us
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
-        t = pdf["us"].to_numpy(dtype=np.int64)
-        kept = np.zeros(len(t), dtype=bool)
-        entry = pdf["_entry"].iat[0]
-        if not pd.isna(entry):
-            nxt = _next_index(t, d)
-            i = int(np.searchsorted(t, int(entry), side="left"))
-            while i < len(t):
-                kept[i] = True
-                i = nxt[i]
-        pdf["kept"] = kept
-        return pdf[columns + ["kept"]]
-
-    return run
-
-
-def fold_long_bursts(rows: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """Kept flags for associations of bursts that cross chunk edges.
-
-    ``rows`` carries ``user_id, _burst, chunk, us, received_ns, line`` and any
-    other columns, which pass through. Returns those columns plus ``kept``.
-    """
-    ship_package(rows.sparkSession)
-    keys = ["user_id", "_burst", "chunk"]
-    entries_schema = "user_id string, _burst bigint, chunk bigint, cand_t array<bigint>, cand_last array<bigint>"
-    entries = (rows.select(*keys, *ORDER)
-               .groupBy(*keys).applyInPandas(segment_entries(site), entries_schema)
-               .groupBy("user_id", "_burst")
-               .applyInPandas(stitch_segments(site), "user_id string, _burst bigint, chunk bigint, _entry bigint"))
-    columns = [c for c in rows.columns]
-    schema = rows.schema.add("kept", "boolean")
-    marked = (rows.join(entries, keys)
-              .groupBy(*keys).applyInPandas(mark_segment(site, columns), schema))
-    return marked.withColumn("kept", F.col("kept"))
+CHUNK = ["user_id", "chunk"]
+
+
+class _Chains:
+    """The times of whole chunks, sorted, and where each one's chain goes next."""
+
+    def __init__(self, rows: pa.Table, interval: int, width: int):
+        self.rows, self.times = rows, rows["us"].to_numpy()
+        chunk = rows["chunk"].to_numpy()
+        new = _starts(rows)
+        self.first = np.flatnonzero(new)
+        self.group = np.cumsum(new) - 1
+        # Places on one axis, on which chunks lie further apart than the interval.
+        self.interval, self.width, self.span = interval, width, width + interval + 1
+        self.places = self.group * self.span + self.times - chunk * width
+        self.next = self.after(self.places + interval, self.group)
+
+    def after(self, places: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """The first row of each group after a place, or -1."""
+        found = np.searchsorted(self.places, places, side="right")
+        inside = (found < len(self.places)) & (self.group[np.minimum(found, len(self.group) - 1)] == group)
+        return np.where(inside, found, -1)
+
+
+def _starts(rows: pa.Table) -> np.ndarray:
+    new = np.ones(len(rows), bool)
+    for name in CHUNK:
+        column = rows[name].combine_chunks()
+        changed = pc.not_equal(column.slice(1), column.slice(0, len(rows) - 1)).to_numpy(zero_copy_only=False)
+        new[1:] = changed if name == CHUNK[0] else new[1:] | changed
+    return new
+
+
+def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows, cut between chunks only."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if rest is None else pa.concat_tables([rest, rows])
+        if len(rows):
+            last = int(np.flatnonzero(_starts(rows))[-1])
+            if last:
+                yield rows.slice(0, last)
+            rest = rows.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def _last_kept(batches: Iterator[pa.RecordBatch], interval: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Per chunk, its last kept time for each range of times at which the chain can begin."""
+    for rows in _whole_chunks(batches):
+        c = _Chains(rows, interval, width)
+        end = np.where(c.next < 0, np.arange(len(c.next)), c.next)
+        while (end[end] != end).any():
+            end = end[end]
+        # The last time kept earlier lies before the chunk, so a chain begins within the interval or right after it.
+        offset = c.places - c.group * c.span
+        begins = np.concatenate([[True], (offset[:-1] < interval)]) | (offset < interval)
+        begins[c.first] = True
+        changes = np.concatenate([(end[1:] != end[:-1]) | ~begins[1:], [True]])
+        chosen = np.flatnonzero(begins & changes)
+        sizes = np.bincount(c.group[chosen], minlength=len(c.first))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [*(rows[name].combine_chunks().take(pa.array(c.first)) for name in CHUNK),
+             pa.ListArray.from_arrays(offsets, pa.array(c.times[chosen])),
+             pa.ListArray.from_arrays(offsets, pa.array(c.times[end[chosen]]))], names=[*CHUNK, "until", "last"])
+
+
+def _kept_before(batches: Iterator[pa.RecordBatch], interval: int) -> Iterator[pa.RecordBatch]:
+    """Per chunk, the last time kept before it; chunks come in order for each user."""
+    user = kept = None
+    for batch in batches:
+        before = []
+        for own, until, last in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), strict=True):
+            if own != user:
+                user, kept = own, None
+            before.append(kept)
+            begin = 0 if kept is None else bisect_right(until, kept + interval)
+            kept = last[begin] if begin < len(last) else kept
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(before, pa.int64())],
+                                         names=[*CHUNK, "before"])
+
+
+def _follow(batches: Iterator[pa.RecordBatch], interval: int, width: int) -> Iterator[pa.RecordBatch]:
+    """The kept times of each chunk."""
+    for rows in _whole_chunks(batches):
+        c = _Chains(rows, interval, width)
+        start = rows["chunk"].to_numpy()[c.first] * width
+        before = rows["before"].combine_chunks().take(pa.array(c.first)).fill_null(-2**62).to_numpy()
+        groups = np.arange(len(c.first))
+        at = c.after(groups * c.span + np.maximum(before + interval - start, -1), groups)
+        kept = np.zeros(len(c.times), bool)
+        while len(at := at[at >= 0]):
+            kept[at] = True
+            at = c.next[at]
+        yield rows.select(["user_id", "us"]).filter(pa.array(kept)).combine_chunks().to_batches()[0] if kept.any() \
+            else pa.RecordBatch.from_arrays([pa.array([], pa.string()), pa.array([], pa.int64())], names=["user_id", "us"])
+
+
+def kept_times(times: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Kept times ``user_id, us`` among distinct rows of ``user_id, chunk, us``."""
+    ship_package(times.sparkSession)
+    interval, width = site.debounce_us, site.chunk_us
+
+    def ordered(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*CHUNK).sortWithinPartitions(*CHUNK, "us")
+
+    last = ordered(times.select(*CHUNK, "us")).mapInArrow(
+        partial(_last_kept, interval=interval, width=width),
+        "user_id string, chunk bigint, until array<bigint>, last array<bigint>")
+    before = last.repartition("user_id").sortWithinPartitions(*CHUNK).mapInArrow(
+        partial(_kept_before, interval=interval), "user_id string, chunk bigint, before bigint")
+    return ordered(times.select(*CHUNK, "us").join(before, CHUNK)).mapInArrow(
+        partial(_follow, interval=interval, width=width), "user_id string, us bigint")

@@ -18,7 +18,3 @@ def bounded_broadcast(small: DataFrame, site: SiteConfig = DEFAULT_SITE) -> Data
         return F.broadcast(small)
     return small
 
-
-def code_map(catalog: DataFrame, value: str) -> DataFrame:
-    """One-row table holding ``zone → value`` of a catalog as a map column."""
-    return catalog.agg(F.map_from_entries(F.collect_list(F.struct("zone", value))).alias("m"))

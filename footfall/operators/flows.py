@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
@@ -46,15 +46,17 @@ def flow_spans(events: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
 def build_flows(zoned: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """One row per visit with its zone and inside/outside paths.
 
-    ``zoned`` holds non-spike flow events with ``zone`` and ``inout``. Paths
-    are built in two steps so no visit is ever collected whole: first per
-    ``(user_id, chunk, flow)`` (the events' existing partitioning, so no new
-    shuffle), collapsing repeats inside the chunk; then per visit, joining the
-    chunk pieces in order and collapsing again at the seams. Adds ``zones``
-    (the path as an array) to the columns of the flow table.
+    ``zoned`` holds non-spike flow events with ``zone`` and ``inout``. Only
+    rows where the zone or side changes are collected, first per ``(user_id,
+    chunk, flow)`` and then per visit, joining the chunk pieces in order and
+    collapsing again at the seams. Adds ``zones`` (the path as an array) to
+    the columns of the flow table.
     """
-    piece = F.array_sort(F.collect_list(F.struct("us", "received_ns", "line", "zone", "inout")))
-    pieces = (zoned.groupBy("user_id", "chunk", "flow")
+    place = F.struct("zone", "inout")
+    before = F.lag(place).over(Window.partitionBy("user_id", "chunk", "flow").orderBy("seq"))
+    piece = F.array_sort(F.collect_list(F.when(F.col("_changed"), F.struct("seq", "zone", "inout"))))
+    pieces = (zoned.withColumn("_changed", ~place.eqNullSafe(before))
+              .groupBy("user_id", "chunk", "flow")
               .agg(F.min("timestamp").alias("_start"), F.max("timestamp").alias("_end"), *_type_counts(site),
                    piece.alias("_rows"))
               .withColumn("_zones", collapse_runs(F.transform("_rows", lambda r: r["zone"])))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.functions.formatting import flow_id, micros_since_epoch
-from footfall.operators.bursts import fold_long_bursts
+from footfall.operators.bursts import kept_times
 from footfall.operators.identity import RESOLVED_EVENTS_SQL
 
 ORDER = ["us", "received_ns", "line"]
@@ -68,64 +68,19 @@ def _shared(df: DataFrame, held: list | None) -> DataFrame:
     return kept
 
 
-def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE, held: list | None = None) -> DataFrame:
+def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Mark each association ``kept`` or not.
 
     A row is kept when it is more than the debounce interval after the last
-    kept row of its user. That is a recurrence, so it is solved per burst: an
-    association more than the interval after the previous raw one always
-    starts a burst and is always kept. A burst inside one chunk is folded in
-    order in one group (it holds at most one user's rows of one chunk). A
-    burst that crosses chunk edges is solved segment by segment
-    (``operators.bursts``), so no group ever spans more than a chunk.
+    kept row of its user; of rows at one instant, the first is. The kept times
+    are found from distinct times alone (``operators.bursts``) and joined
+    back: there is at most one per user and interval.
     """
-    d = F.lit(site.debounce_us)
-    w = _in_chunk()
-    a = _shared(assoc.withColumn("_prev", F.lag("us").over(w))
-                .withColumn("_inner", F.when(F.col("us") - F.col("_prev") > d, F.col("us")))
-                .withColumn("_run", F.max("_inner").over(w.rowsBetween(UNBOUNDED, 0))), held)
-    wu = _across_chunks()
-    summary = (a.groupBy(*KEYS)
-               .agg(F.min("us").alias("_first"), F.max("us").alias("_last"), F.max("_inner").alias("_inner_last"))
-               .withColumn("_prior_last", F.lag("_last").over(wu))
-               .withColumn("_first_start", F.col("_prior_last").isNull() | (F.col("_first") - F.col("_prior_last") > d))
-               .withColumn("_chunk_start", F.coalesce("_inner_last", F.when(F.col("_first_start"), F.col("_first"))))
-               .withColumn("_prior_start", F.max("_chunk_start").over(wu.rowsBetween(UNBOUNDED, -1)))
-               .withColumn("_last_burst", F.coalesce("_chunk_start", "_prior_start"))
-               .withColumn("_cont_next", F.coalesce(~F.lead("_first_start").over(wu), F.lit(False)))
-               .select(*KEYS, "_first", "_first_start", "_prior_start", "_last_burst", "_cont_next"))
-    burst = F.coalesce("_run", F.when(F.col("_first_start"), F.col("_first")), "_prior_start")
-    payload = [c for c in a.columns if not c.startswith("_") and c not in ORDER and c != "user_id"]
-    crosses = ((F.col("_burst") < F.col("chunk") * F.lit(site.chunk_us))
-               | (F.col("_cont_next") & (F.col("_burst") == F.col("_last_burst"))))
-    segment_rows = F.count(F.lit(1)).over(Window.partitionBy(*KEYS, "_burst"))
-    joined = _shared(a.join(summary, KEYS).withColumn("_burst", burst)
-                     .withColumn("_crosses", crosses).withColumn("_n", segment_rows), held)
-    crossing = joined.filter("_crosses")
-    sizes = crossing.groupBy("user_id", "_burst").agg(F.count(F.lit(1)).alias("_total"))
-    sized = crossing.join(sizes, ["user_id", "_burst"]).drop("_n").withColumnRenamed("_total", "_n")
-    limit = F.lit(site.burst_fold_rows)
-    by_fold = joined.filter(~F.col("_crosses")).unionByName(sized)
-    rows = F.array_sort(F.collect_list(F.struct(*ORDER, *payload)))
-    grouped = (by_fold.filter(F.col("_n") <= limit)
-               .groupBy("user_id", "_burst")
-               .agg(rows.alias("_rows")))
-    zero = F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast("array<bigint>").alias("kept"))
-
-    def step(acc: Column, x: Column) -> Column:
-        keep = acc["last"].isNull() | (x["us"] - acc["last"] > d)
-        return F.when(keep, F.struct(x["us"].alias("last"), F.array_append(acc["kept"], x["us"]).alias("kept"))) \
-            .otherwise(acc)
-
-    kept_times = F.aggregate(F.col("_rows"), zero, step)["kept"]
-    flagged = F.transform(
-        F.col("_rows"),
-        lambda x, i: x.withField("kept", F.array_contains(kept_times, x["us"])
-                                 & ((i == 0) | (F.get(F.col("_rows"), i - 1)["us"] != x["us"]))))
-    short = (grouped.select("user_id", F.explode(flagged).alias("_r"))
-             .select("user_id", "_r.*"))
-    long = fold_long_bursts(by_fold.filter(F.col("_n") > limit).select("user_id", "_burst", *ORDER, *payload), site)
-    return short.unionByName(long.select(*short.columns))
+    kept = kept_times(assoc.select(*KEYS, "us").distinct(), site).withColumn("_kept", F.lit(True))
+    first = F.row_number().over(Window.partitionBy("user_id", "us").orderBy("received_ns", "line")) == 1
+    return (assoc.join(kept, ["user_id", "us"], "left")
+            .withColumn("kept", F.col("_kept").isNotNull() & first)
+            .drop("_kept"))
 
 
 def sessionize_and_attach(kept: DataFrame, others: DataFrame, site: SiteConfig = DEFAULT_SITE,
@@ -169,7 +124,7 @@ def sessionize_and_attach(kept: DataFrame, others: DataFrame, site: SiteConfig =
 
 
 def flag_spikes(attached: DataFrame, held: list | None = None) -> DataFrame:
-    """Add ``spike``: a one-row AP or band jump inside a visit.
+    """Add ``spike``, a one-row AP or band jump inside a visit, and ``seq``, the row's place in its chunk.
 
     A row with a previous and a next row of its visit is a spike when its AP
     differs from both neighbours while they share one, or likewise for the
@@ -200,21 +155,22 @@ def flag_spikes(attached: DataFrame, held: list | None = None) -> DataFrame:
     ap_jump = (F.col("ap_name") != p["ap_name"]) & (F.col("ap_name") != n["ap_name"]) & (p["ap_name"] == n["ap_name"])
     band_jump = (F.col("band") != p["band"]) & (F.col("band") != n["band"]) & (p["band"] == n["band"])
     spike = F.coalesce(inside & ~exempt & (ap_jump | band_jump), F.lit(False))
-    return df.withColumn("spike", spike).drop("_p", "_n", "_before", "_after")
+    return (df.withColumn("spike", spike).withColumn("seq", F.row_number().over(w))
+            .drop("_p", "_n", "_before", "_after"))
 
 
 def next_in_visit(events: DataFrame, value: str) -> DataFrame:
     """Add ``next_<value>``: the value of the next row of the same visit, or null for its last row.
 
-    Rows are ordered per user and chunk; the first row of the following chunk
-    supplies the neighbour of a chunk's last row.
+    Rows are ordered by ``seq`` per user and chunk; the first row of the
+    following chunk supplies the neighbour of a chunk's last row.
     """
-    edge = F.struct(*[F.col(c) for c in (*ORDER, "flow_no")], F.col(value).alias("v"))
+    edge = F.struct("seq", "flow_no", F.col(value).alias("v"))
     heads = (events.groupBy(*KEYS).agg(F.min(edge).alias("_head"))
              .withColumn("_after", F.lead("_head").over(_across_chunks()))
              .select(*KEYS, "_after"))
     here = F.struct(F.col("flow_no"), F.col(value).alias("v"))
-    nxt = F.coalesce(F.lead(here).over(_in_chunk()),
+    nxt = F.coalesce(F.lead(here).over(Window.partitionBy(*KEYS).orderBy("seq")),
                      F.struct(F.col("_after.flow_no").alias("flow_no"), F.col("_after.v").alias("v")))
     return (events.join(heads, KEYS)
             .withColumn("_n", nxt)
@@ -242,7 +198,7 @@ def flow_events(resolved: DataFrame, site: SiteConfig = DEFAULT_SITE, share: boo
     """
     held: list | None = [] if share else None
     strong = strong_events(resolved, site)
-    debounced = debounce(strong.filter(is_association(site)), site, held)
+    debounced = debounce(strong.filter(is_association(site)), site)
     kept = debounced.filter("kept").drop("kept")
     others = strong.filter(~is_association(site))
     attached = sessionize_and_attach(kept, others, site, held)

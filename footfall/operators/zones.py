@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.operators.common import bounded_broadcast
 from footfall.operators.events import PARSED_EVENTS_SQL
+from footfall.session import cut_lineage
 
 FEATURES = ["ap_name", "band", "rssi"]
 
@@ -38,40 +39,17 @@ class ZonePredictor(Protocol):
     def predict(self, features: DataFrame) -> DataFrame: ...
 
 
-class RuleZones:
-    """A deterministic zone rule from the AP number and signal.
-
-    Outside rows go to door ``1`` for APs 1-4 and door ``6`` otherwise; inside
-    rows take one of ten inside zones by AP number, shifted by one for strong
-    signals. It stands in for the trained forests where results must be exact.
-    """
-
-    inside_zones = ("A", "C", "E", "H", "I", "J", "K", "L", "M", "N")
-
-    def zone(self) -> Column:
-        a = F.regexp_extract(F.col("ap_name"), r"(\d+)$", 1).cast("int")
-        outside = F.when(a <= 4, F.lit("1")).otherwise(F.lit("6"))
-        shift = F.when(F.col("rssi") >= 45, 1).otherwise(0)
-        inside = F.element_at(F.array(*[F.lit(z) for z in self.inside_zones]),
-                              (F.pmod(a - 1 + shift, F.lit(len(self.inside_zones))) + 1).cast("int"))
-        return F.when(F.col("inout") == DEFAULT_SITE.outside, outside).otherwise(inside)
-
-    def predict(self, features: DataFrame) -> DataFrame:
-        return features.withColumn("zone", self.zone())
-
-
 def predict_zones(events: DataFrame, predictor: ZonePredictor) -> DataFrame:
     """Add ``zone`` to events that have an ``inout``.
 
-    The model scores each distinct ``(ap_name, band, rssi, inout)`` once and
-    the result is joined back. That table is bounded by the signal domain of
-    the site's APs, not by the number of events; AQE broadcasts it when its
-    runtime size is under the broadcast threshold.
+    The model scores each distinct ``(ap_name, band, rssi, inout)`` once. The
+    scored table is written first, so that its size is known: it is broadcast
+    unless it is large, and the events are then not shuffled for it.
     """
     keys = [*FEATURES, "inout"]
     distinct = events.filter(F.col("inout").isNotNull()).select(*keys).distinct()
-    scored = predictor.predict(distinct).select(*keys, "zone")
-    return events.join(scored, keys, "inner")
+    scored = cut_lineage(predictor.predict(distinct).select(*keys, "zone"), "scored_features")
+    return events.join(bounded_broadcast(scored), keys, "inner")
 
 
 # DuckDB statement over the stored tables, stating what classify_inout returns.

@@ -7,13 +7,15 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
-from footfall.ml.models import ZoneModels
+from footfall.ml.models import INSIDE_FOREST, OUTSIDE_FOREST, ZoneModels
 from footfall.ml.survey import clean_survey
 from footfall.operators import events as ev
 from footfall.operators import identity as ident
@@ -79,29 +81,44 @@ class LogPipeline:
         self._sequences.release()
         return written
 
+    @cached_property
+    def visit_events(self) -> DataFrame:
+        """The flow events without their log lines, for results per visit, place or day."""
+        written = cut_lineage(self._sequences.events.drop("line", "received_ns"), "visit_events")
+        self._sequences.release()
+        return written
+
     def kept_associations(self) -> DataFrame:
         """Kept associations numbered into visits."""
         return self.attached.filter(F.col("is_kept"))
 
-    def zoned(self, thresholds: DataFrame, predictor: ZonePredictor) -> DataFrame:
-        """Non-spike flow events with ``inout`` and ``zone``."""
-        clean = self.flow_events.filter(~F.col("spike"))
+    def zoned(self, thresholds: DataFrame, predictor: ZonePredictor, lines: bool = False) -> DataFrame:
+        """Non-spike flow events with ``inout`` and ``zone``, and with their log lines if asked for."""
+        clean = (self.flow_events if lines else self.visit_events).filter(~F.col("spike"))
         return predict_zones(classify_inout(clean, thresholds, self.site), predictor)
 
     def flows(self, thresholds: DataFrame, predictor: ZonePredictor) -> DataFrame:
         return build_flows(self.zoned(thresholds, predictor), self.site)
 
     def spans(self) -> DataFrame:
-        return flow_spans(self.flow_events, self.site)
+        return flow_spans(self.visit_events, self.site)
+
+
+def model_bundle(spark: SparkSession, data_dir: str, clean: DataFrame, site: SiteConfig = DEFAULT_SITE) -> str:
+    """The folder for models trained on exactly these readings with these settings."""
+    readings = clean.agg(F.count("*"), F.sum(F.xxhash64(*sorted(clean.columns)).cast("decimal(38,0)"))).first()
+    tag = hashlib.sha1(repr((tuple(readings), site, INSIDE_FOREST, OUTSIDE_FOREST)).encode()).hexdigest()[:16]
+    return os.path.join(output_dir(spark, "zone_models", data_dir), tag)
 
 
 def trained_models(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> ZoneModels:
-    """The site's zone models: the saved bundle if there is one, else fitted on the survey and saved."""
-    bundle = output_dir(spark, "zone_models", data_dir)
-    if ZoneModels.exists(spark, bundle):
-        return ZoneModels.load(bundle, site)
+    """The site's zone models: saved ones if the survey hasn't changed since, else fitted and saved."""
     maps = CatalogMaps.load(tables.read_catalog(spark, data_dir), site)
-    models = ZoneModels.train(clean_survey(tables.read_survey(spark, data_dir), maps), site)
+    clean = clean_survey(tables.read_survey(spark, data_dir), maps)
+    bundle = model_bundle(spark, data_dir, clean, site)
+    if saved := ZoneModels.find(spark, bundle):
+        return ZoneModels.load(saved, site)
+    models = ZoneModels.train(clean, site)
     models.save(bundle)
     return models
 
@@ -172,7 +189,7 @@ def flag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_rate_by_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of flow events per AP that are spikes."""
-    fe = LogPipeline.from_tables(spark, data_dir).flow_events
+    fe = LogPipeline.from_tables(spark, data_dir).visit_events
     return (fe.groupBy("ap_name")
             .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("spike").cast("long")).alias("spikes"))
             .withColumn("spike_share", F.col("spikes") / F.col("events")))
@@ -197,7 +214,7 @@ def ap_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_zones_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-spike flow events with the zone predicted by the trained models."""
     p = LogPipeline.from_tables(spark, data_dir)
-    zoned = p.zoned(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
+    zoned = p.zoned(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir), lines=True)
     return zoned.select("received_ns", "line", "flow", "inout", "zone")
 
 

@@ -79,8 +79,11 @@ def build_report(flows: DataFrame, maps: CatalogMaps, site: SiteConfig = DEFAULT
 
 
 def report_json(report: DataFrame) -> DataFrame:
-    """The report row as one JSON text column ``json``."""
-    return report.select(F.to_json(F.struct(*report.columns)).alias("json"))
+    """The report row as one JSON text column ``json``, with dates written like 2025-12-01."""
+    dated = F.map_from_entries(F.transform(F.map_entries("unique_users_by_date"), lambda e: F.struct(
+        F.date_format(e["key"], "yyyy-MM-dd").alias("key"), e["value"].alias("value"))))
+    dated = report.withColumn("unique_users_by_date", dated)
+    return dated.select(F.to_json(F.struct(*dated.columns)).alias("json"))
 
 
 def write_report_json(report: DataFrame, path: str) -> str:

@@ -65,20 +65,20 @@ def build_session(master: str | None = None, app_name: str = "footfall",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    a local-mode session without one gets a private folder of its own, since
-    there every task shares the one machine's disk.
+    It is ``spark.checkpoint.dir``, else the context's checkpoint folder. Only
+    a local session without either uses a fixed folder below the machine's
+    temporary one, since there every task shares the one disk. Each call
+    returns the same folder, so that a re-run finds what an earlier one wrote.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jsc_dir.get() if jsc_dir.isDefined() else None
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="footfall-")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if path:
+        return path
+    own = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if own.isDefined():
+        return own.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return os.path.join(tempfile.gettempdir(), "footfall-shared")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 # The part of a response body the entries come from.
 RESPONSE_SCHEMA = ("struct<status:string, data:struct<resultType:string, "
-                   "result:array<struct<stream:map<string,string>, values:array<array<string>>>>>>")
+                   "result:array<struct<stream:map<string,string>, values:array<string>>>>>")
 
 
 def mark_pages(pages: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the decoded body) and ``usable`` (status 200 with a result list)."""
-    parsed = F.from_json(F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
+    """Add ``parsed`` (the decoded body) and ``usable`` (status 200 with a result list).
+
+    The body is read as the only element of a list, so that text after the
+    response makes it invalid.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{RESPONSE_SCHEMA}>",
+                         {"mode": "PERMISSIVE"})
+    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     return (pages.withColumn("parsed", parsed)
             .withColumn("usable", F.coalesce((F.col("status") == 200) & F.col("parsed.data.result").isNotNull(),
                                              F.lit(False))))
@@ -23,6 +29,7 @@ def page_entries(marked: DataFrame) -> DataFrame:
     streams = (marked.filter("usable")
                .select("page_id", F.explode("parsed.data.result").alias("s")))
     return (streams.select("page_id", F.col("s.stream").alias("labels"), F.explode("s.values").alias("v"))
+            .withColumn("v", F.from_json("v", "array<string>"))
             .select("page_id",
                     F.try_element_at("v", F.lit(1)).try_cast("bigint").alias("received_ns"),
                     F.try_element_at("v", F.lit(2)).alias("line"),

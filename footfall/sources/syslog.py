@@ -15,7 +15,8 @@ EPOCH = dt.datetime(1970, 1, 1)
 
 def local_received_date(received_ns: Column, site: SiteConfig = DEFAULT_SITE) -> Column:
     """Local calendar date of an ingest time in epoch nanoseconds."""
-    seconds = F.floor(received_ns / F.lit(NS_PER_SECOND)) + F.lit(site.local_offset_hours * 3600)
+    whole = F.floor((received_ns - F.pmod(received_ns, F.lit(NS_PER_SECOND))) / F.lit(NS_PER_SECOND))
+    seconds = whole + F.lit(site.local_offset_hours * 3600)
     return F.to_date(F.timestamp_seconds(seconds))
 
 

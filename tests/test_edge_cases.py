@@ -220,9 +220,8 @@ def test_path_functions(spark):
     assert arr.select(collapse_runs(F.col("a")).alias("c")).first().c == ["A", "H", "A"]
 
 
-@pytest.mark.parametrize("site", [SiteConfig(chunk_seconds=5, burst_fold_rows=1),
-                                  SiteConfig(chunk_seconds=60, burst_fold_rows=0)])
-def test_segment_solver_matches_sequential_walk(spark, tiny, site):
+@pytest.mark.parametrize("site", [SiteConfig(chunk_seconds=5), SiteConfig(chunk_seconds=60)])
+def test_any_chunk_width_matches_the_sequential_walk(spark, tiny, site):
     from footfall.operators.sequences import DEBOUNCE_ASSOCIATIONS_SQL, FLAG_SPIKES_SQL
     from footfall.sources import tables
     from tests.support import assert_same
@@ -242,3 +241,43 @@ def test_plain_log_files_parse(spark, tmp_path):
     path.write_text(log_line(0) + "\n" + log_line(30, ap=2) + "\n")
     events = ev.parse_events(read_log_files(spark, str(path)))
     assert sorted(r.ap_name for r in events.collect()) == ["ap2", "ap4"]
+
+
+def test_path_of_a_visit_with_very_many_events(spark):
+    rows = [("u", 0, "u_flow01", at(i / 100), "member", i, "AB"[i // 2500 % 2], "inside") for i in range(10000)]
+    zoned = spark.createDataFrame(rows, "user_id STRING, chunk BIGINT, flow STRING, timestamp TIMESTAMP_NTZ, "
+                                        "user_type STRING, seq INT, zone STRING, inout STRING").repartition(5)
+    r = build_flows(zoned).first()
+    assert (r.zone_flow, r.inout_flow) == ("A → B → A → B", "inside")
+
+
+def test_received_date_to_the_nanosecond(spark):
+    from footfall.sources.syslog import local_midnight_ns, local_received_date
+
+    midnight = local_midnight_ns(dt.date(2025, 12, 1))
+    got = spark.createDataFrame([(midnight - 1,), (midnight,)], "ns BIGINT").select(
+        local_received_date(F.col("ns")).alias("d")).collect()
+    assert [r.d for r in got] == [dt.date(2025, 11, 30), dt.date(2025, 12, 1)]
+
+
+def test_store_pages_with_bad_parts(spark):
+    from footfall.sources.loki import mark_pages, page_entries
+
+    # Made-up responses: a good one, one with text behind it, and one with a malformed entry beside a good one.
+    def body(values):
+        return '{"status":"success","data":{"resultType":"streams","result":[{"stream":{"job":"j"},"values":[%s]}]}}' % values
+
+    pages = spark.createDataFrame([(1, 200, body('["1","a"]')), (2, 200, body('["2","b"]') + "<html>"),
+                                   (3, 200, body('{"x":1},["3","c"]')), (4, 502, "<html>")],
+                                  "page_id BIGINT, status INT, body STRING")
+    marked = mark_pages(pages)
+    assert {r.page_id for r in marked.filter("usable").collect()} == {1, 3}
+    assert {(r.page_id, r.received_ns, r.line) for r in page_entries(marked).collect() if r.line} == {
+        (1, 1, "a"), (3, 3, "c")}
+
+
+def test_shared_folder_stays_the_same(spark):
+    from footfall.session import output_dir, shared_dir
+
+    assert shared_dir(spark) == shared_dir(spark)
+    assert output_dir(spark, "x", "/data") == output_dir(spark, "x", "/data") != output_dir(spark, "x", "/other")

@@ -52,5 +52,7 @@ def test_report_is_one_json_document(spark, tiny):
     assert len(row) == 1
     doc = json.loads(row[0].json)
     assert len(doc) == 15 and doc["flow_count"] == tables.read_flow_archive(spark, tiny).count()
+    days = {f"{r.d}" for r in tables.read_flow_archive(spark, tiny).select(F.to_date("start_time").alias("d")).collect()}
+    assert set(doc["unique_users_by_date"]) == days
     files = [f for f in os.listdir(row[0].path) if f.startswith("part-")]
     assert len(files) == 1

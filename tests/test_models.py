@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.ml.balance import random_oversample, smote
 from footfall.ml.models import ZoneModels, holdout_split
+from footfall.plans.logs import model_bundle
 
 # A made-up survey: each zone is heard on its own AP, with clearly separated signal.
 SIZES = {"1": (1, 30), "6": (6, 12), "A": (2, 40), "C": (3, 15), "E": (4, 7)}
@@ -65,11 +66,20 @@ def test_models_learn_and_round_trip(spark, survey, tmp_path):
     assert scored.filter((F.col("inout") == "outside") & ~F.col("zone").isin("1", "6")).count() == 0
     assert scored.filter((F.col("inout") == "inside") & F.col("zone").isin("1", "6")).count() == 0
     path = str(tmp_path / "bundle")
+    models.inside_model.write().save(os.path.join(path, "interrupted", "inside"))
+    assert ZoneModels.find(spark, path) is None
     models.save(path)
-    reloaded = ZoneModels.load(path)
+    saved = ZoneModels.find(spark, path)
+    reloaded = ZoneModels.load(saved)
     again = reloaded.predict(features)
     assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, again.collect()))
     unseen = spark.createDataFrame([("ap99", 5, 30.0, "inside")], "ap_name STRING, band INT, rssi DOUBLE, "
                                                                    "inout STRING")
     assert reloaded.predict(unseen).first().zone in {"A", "C", "E"}
-    assert os.path.isdir(os.path.join(path, "encoder"))
+    assert not saved.endswith("interrupted")
+
+
+def test_a_changed_survey_gets_its_own_bundle(spark, survey):
+    bundle = model_bundle(spark, "/data", survey)
+    assert bundle == model_bundle(spark, "/data", survey.repartition(3))
+    assert bundle != model_bundle(spark, "/data", survey.withColumn("rssi", F.col("rssi") + (F.col("reading_id") == 1).cast("int")))

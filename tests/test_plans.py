@@ -7,15 +7,14 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_visit_pipeline_runs_in_the_jvm(spark, tiny):
+def test_visit_pipeline_has_no_row_or_group_python(spark, tiny):
     p = logs.LogPipeline.from_tables(spark, tiny)
     for df in (p.resolve(), p._sequences.events, p.spans()):
         text = plan(df)
-        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert python_node not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-    # Grouped pandas appears only in the solver for bursts that cross chunk edges.
-    assert "FlatMapGroupsInPandas" not in plan(p.resolve())
+    assert "line" not in p.visit_events.columns
 
 
 def test_scan_pushes_job_filter_and_prunes_columns(spark, tiny):

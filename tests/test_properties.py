@@ -53,13 +53,14 @@ def test_debounce_and_numbering_match_sequential_rules(spark, values, chunk):
     assert all(g > 7.5 for g in gaps)
 
 
-@pytest.mark.parametrize("fold_rows", [0, 2000])
-@pytest.mark.parametrize("pattern", ["periodic", "jittered"])
-def test_long_burst_across_many_chunks(spark, pattern, fold_rows):
+@pytest.mark.parametrize("pattern", ["periodic", "jittered", "dense"])
+def test_long_burst_across_many_chunks(spark, pattern):
     # A made-up device associating every few seconds for over an hour: one burst over many chunks.
     rng = random.Random(11)
     if pattern == "periodic":
         values = [i * 5.0 for i in range(900)]
+    elif pattern == "dense":  # many events in every second, some at one instant
+        values = [round(rng.random() * 200, 2) for _ in range(6000)]
     else:
         t, values = 0.0, []
         while t < 4000:
@@ -68,9 +69,9 @@ def test_long_burst_across_many_chunks(spark, pattern, fold_rows):
     lines = [log_line(t, mac="02:00:00:00:00:0b") for t in values]
     events = ev.parse_events(lines_frame(spark, lines).repartition(4))
     resolved = ident.resolve_users(events, ident.identity_map(events))
-    fe = seq.flow_events(resolved, SiteConfig(chunk_seconds=60, burst_fold_rows=fold_rows))
+    fe = seq.flow_events(resolved, SiteConfig(chunk_seconds=60))
     kept = sorted(r.us for r in fe.debounced.filter("kept").select("us").collect())
     base = min(r.us for r in fe.debounced.select("us").collect())
-    got = [(u - base) / 1e6 for u in kept]
-    assert got == greedy(values)
+    got = [u - base for u in kept]
+    assert got == [round((t - min(values)) * 1e6) for t in greedy(values)]
     assert fe.debounced.count() == len(values)

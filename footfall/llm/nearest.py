@@ -50,13 +50,13 @@ class Codes:
         codes = cls(mean, np.concatenate(parts, axis=1)[:, :bits])
         words = codes.encode(sample)
         asked = np.arange(0, len(sample), max(1, len(sample) // 200))
-        apart = [np.inf] if len(sample) < 2 else []
+        apart = [words.shape[1] * WORD] if len(sample) < 2 else []
         for i in asked if len(sample) > 1 else ():
             distance = ((sample - sample[i]) ** 2).sum(axis=1)
             distance[i] = np.inf
             near = np.argpartition(distance, min(k, len(sample) - 1) - 1)[:min(k, len(sample) - 1)]
             apart.extend(np.bitwise_count(words[near] ^ words[i]).sum(axis=1, dtype=np.int64))
-        codes.radius = int(min(np.quantile(apart, keep), words.shape[1] * WORD))
+        codes.radius = int(np.quantile(apart, keep))
         return codes
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:

@@ -85,8 +85,10 @@ class PieceEncoder:
         return array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        # The library lower-cases character by character, which differs for a final sigma only.
-        if any(s in piece for s in self.special) or ("Lowercase" in self.normal and "Σ" in piece):
+        # The library lower-cases character by character, which differs for a final sigma only. Letters beyond the basic
+        # plane are still being added, and libraries differ in which they know.
+        if any(s in piece for s in self.special) or max(piece, default="") > "\uffff" or (
+                "Lowercase" in self.normal and "Σ" in piece):
             return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if "NFC" in self.normal:
             piece = unicodedata.normalize("NFC", piece)

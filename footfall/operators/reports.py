@@ -223,6 +223,26 @@ def returning_users(flows: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFr
             .filter(F.col("days") >= 2))
 
 
+def zone_utilisation(visits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How much each catalog zone is used, zones without visits included.
+
+    ``visits`` holds one prepared row per visit. ``visit_share`` is of the visits that use any catalog zone,
+    ``idle_days`` counts the days of the span on which no visit to the zone starts, and ``use_rank`` is 1 for the least
+    used zone.
+    """
+    used = visits.select("user_id", "date", "start_time", F.explode(F.array_distinct("zones")).alias("zone")).join(
+        F.broadcast(catalog.select("zone")), "zone")
+    span = visits.agg(F.datediff(F.max("date"), F.min("date")) + 1).first()[0] or 0
+    any_zone = used.select("user_id", "start_time").distinct().count() or None
+    counts = used.groupBy("zone").agg(F.count("*").alias("visits"), F.count_distinct("user_id").alias("users"),
+                                      F.count_distinct("date").alias("_days"))
+    return (catalog.select("zone", "label").join(counts, "zone", "left").na.fill(0, ["visits", "users", "_days"])
+            .select("zone", "label", "visits", "users",
+                    (F.col("visits") / F.lit(any_zone).cast("double")).alias("visit_share"),
+                    (F.lit(span) - F.col("_days")).cast("bigint").alias("idle_days"),
+                    F.row_number().over(Window.orderBy("visits", "zone")).alias("use_rank")))
+
+
 # DuckDB statements over the stored tables, stating what the jobs above return.
 _F = f"({PREPARED_FLOWS_SQL})"
 _LABEL = "coalesce({labels}[{z}], {z})"
@@ -375,3 +395,18 @@ FROM (SELECT user_id, unnest(generate_series(date_trunc('hour', start_time), dat
       FROM flow_archive WHERE end_time >= start_time)
 GROUP BY 1, 2
 """
+
+ZONE_UTILISATION_SQL = f"""
+WITH v AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, start_time
+      ORDER BY exported_at DESC, end_time DESC, zone_flow DESC NULLS LAST) AS rn FROM ({PREPARED_FLOWS_SQL})) WHERE rn = 1),
+u AS (SELECT DISTINCT user_id, start_time, date, zone FROM (SELECT *, unnest(zones) AS zone FROM v)
+      WHERE zone IN (SELECT zone FROM zone_catalog)),
+n AS (SELECT zone, count(*) AS visits, count(DISTINCT user_id) AS users, count(DISTINCT date) AS days FROM u GROUP BY 1),
+t AS (SELECT (SELECT count(*) FROM (SELECT DISTINCT user_id, start_time FROM u)) AS visits,
+             (SELECT max(date) - min(date) + 1 FROM v) AS days)
+SELECT c.zone, c.label, coalesce(n.visits, 0) AS visits, coalesce(n.users, 0) AS users,
+  coalesce(n.visits, 0) / t.visits AS visit_share, t.days - coalesce(n.days, 0) AS idle_days,
+  CAST(row_number() OVER (ORDER BY coalesce(n.visits, 0), c.zone) AS INTEGER) AS use_rank
+FROM zone_catalog c LEFT JOIN n USING (zone), t
+"""

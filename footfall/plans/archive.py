@@ -143,3 +143,9 @@ def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """People inside per local date and hour, every overlapped hour counted."""
     return rep.hourly_occupancy(tables.read_flow_archive(spark, data_dir))
+
+
+def zone_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use of every zone of the site, from the latest export of each visit."""
+    visits = arc.prepare(arc.latest_versions(tables.read_flow_archive(spark, data_dir)))
+    return rep.zone_utilisation(visits, tables.read_catalog(spark, data_dir))

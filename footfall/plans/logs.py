@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 from functools import cached_property
@@ -23,7 +24,7 @@ from footfall.operators import sequences as seq
 from footfall.operators.catalog import CatalogMaps
 from footfall.operators.flows import FLOW_COLUMNS, build_flows, flow_spans, zone_dwell
 from footfall.operators.reports import duration_distribution
-from footfall.operators.zones import ZonePredictor, classify_inout, predict_zones
+from footfall.operators.zones import SurveyZones, ZonePredictor, classify_inout, predict_zones
 from footfall.session import cut_lineage, output_dir
 from footfall.sources import tables
 
@@ -40,8 +41,17 @@ class LogPipeline:
 
     def __init__(self, lines: DataFrame, site: SiteConfig = DEFAULT_SITE):
         self.site = site
+        if "received_ns" not in lines.columns:  # exports without an ingest time: equal times are ordered by line
+            lines = lines.withColumn("received_ns", F.lit(None).cast("bigint"))
         self.events = ev.parse_events(lines, site)
 
+    def during(self, as_of: dt.date, days: int) -> LogPipeline:
+        """Only the events of the ``days`` local days before ``as_of``, by event time, for lines without an ingest time."""
+        end = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")
+        self.events = self.events.filter((F.col("timestamp") >= end - F.expr(f"INTERVAL {days} DAYS"))
+                                         & (F.col("timestamp") < end))
+        return self
+
     @cached_property
     def parsed(self) -> DataFrame:
         """The parsed events, written once: the identity map and the events both read them."""
@@ -218,13 +228,25 @@ def predict_zones_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoned.select("received_ns", "line", "flow", "inout", "zone")
 
 
+def write_flows(flows: DataFrame, path: str) -> DataFrame:
+    """Write the flow table and read it back."""
+    flows.select(*FLOW_COLUMNS).write.mode("overwrite").parquet(path)
+    return flows.sparkSession.read.parquet(path)
+
+
 def visit_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per visit, with zone paths from the trained models; writes the flow table."""
     p = LogPipeline.from_tables(spark, data_dir)
     flows = p.flows(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
-    out = output_dir(spark, "flow_table", data_dir)
-    flows.select(*FLOW_COLUMNS).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return write_flows(flows, output_dir(spark, "flow_table", data_dir))
+
+
+def visit_flows_rule_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per visit, with zones by the fixed survey rule; writes the flow table."""
+    maps = CatalogMaps.load(tables.read_catalog(spark, data_dir))
+    rule = SurveyZones(clean_survey(tables.read_survey(spark, data_dir), maps), maps)
+    flows = LogPipeline.from_tables(spark, data_dir).flows(tables.read_thresholds(spark, data_dir), rule)
+    return write_flows(flows, output_dir(spark, "flow_table_rule_zones", data_dir))
 
 
 def log_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,10 @@ from footfall.ml.models import ZoneModels
 from footfall.operators import archive as arc
 from footfall.operators import reports as rep
 from footfall.operators.catalog import CatalogMaps
-from footfall.operators.flows import FLOW_COLUMNS
-from footfall.plans.logs import LogPipeline, trained_models
+from footfall.plans.logs import LogPipeline, trained_models, write_flows
 from footfall.session import output_dir
 from footfall.sources import tables
-from footfall.sources.syslog import weekly_window
+from footfall.sources.syslog import read_log_csv, weekly_window
 
 REPORT_COLUMNS = ["duration_distribution", "zone_avg_duration", "zone_hour_flow", "zone_peak_info",
                   "zone_first_visits", "zone_last_visits", "top_multi_flows", "zone_appearance", "hub_zones",
@@ -37,8 +36,8 @@ def _as_map(key: Column, value: Column) -> Column:
 def build_report(flows: DataFrame, maps: CatalogMaps, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Fold the fifteen metrics of a prepared flow table into one row.
 
-    ``flows`` should be persisted by the caller: every metric is a separate
-    aggregation over it. Each metric is reduced to a one-column, one-row
+    Every metric is a separate aggregation over ``flows``, which should be a
+    stored table; each reads only its own columns. Each metric is reduced to a one-column, one-row
     frame; the frames are stacked and collapsed with ``first(ignorenulls)``,
     so no join is needed to put them side by side.
     """
@@ -78,11 +77,16 @@ def build_report(flows: DataFrame, maps: CatalogMaps, site: SiteConfig = DEFAULT
         .withColumn("flow_count", F.coalesce("flow_count", F.lit(0)).cast("bigint"))
 
 
-def report_json(report: DataFrame) -> DataFrame:
-    """The report row as one JSON text column ``json``, with dates written like 2025-12-01."""
+def with_text_dates(report: DataFrame) -> DataFrame:
+    """The report with the keys of ``unique_users_by_date`` written like 2025-12-01."""
     dated = F.map_from_entries(F.transform(F.map_entries("unique_users_by_date"), lambda e: F.struct(
         F.date_format(e["key"], "yyyy-MM-dd").alias("key"), e["value"].alias("value"))))
-    dated = report.withColumn("unique_users_by_date", dated)
+    return report.withColumn("unique_users_by_date", dated)
+
+
+def report_json(report: DataFrame) -> DataFrame:
+    """The report row as one JSON text column ``json``, its dates as text."""
+    dated = with_text_dates(report)
     return dated.select(F.to_json(F.struct(*dated.columns)).alias("json"))
 
 
@@ -94,7 +98,7 @@ def write_report_json(report: DataFrame, path: str) -> str:
 
 def flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen-metric report over the exported flow table."""
-    flows = arc.prepare(tables.read_flow_archive(spark, data_dir)).cache()
+    flows = arc.prepare(tables.read_flow_archive(spark, data_dir))
     return build_report(flows, CatalogMaps.load(tables.read_catalog(spark, data_dir)))
 
 
@@ -116,9 +120,7 @@ def weekly_report(spark: SparkSession, data_dir: str, as_of: dt.date, models: Zo
     models = models or trained_models(spark, data_dir, site)
     flows = LogPipeline(lines, site).flows(tables.read_thresholds(spark, data_dir), models)
     week = as_of.isoformat()
-    flow_path = output_dir(spark, f"weekly_flows/{week}", data_dir)
-    flows.select(*FLOW_COLUMNS).write.mode("overwrite").parquet(flow_path)
-    prepared = arc.prepare(spark.read.parquet(flow_path)).cache()
+    prepared = arc.prepare(write_flows(flows, output_dir(spark, f"weekly_flows/{week}", data_dir)))
     maps = CatalogMaps.load(tables.read_catalog(spark, data_dir), site)
     report = build_report(prepared, maps, site).select(F.lit(as_of).alias("as_of"), *REPORT_COLUMNS)
     report_path = output_dir(spark, f"weekly_report/{week}", data_dir)
@@ -129,3 +131,20 @@ def weekly_report(spark: SparkSession, data_dir: str, as_of: dt.date, models: Zo
 def weekly_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly report for the week ending 2025-12-07."""
     return weekly_report(spark, data_dir, dt.date(2025, 12, 7))
+
+
+def csv_report(spark: SparkSession, csv_path: str, data_dir: str, as_of: dt.date | None = None,
+               site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """The offline run: a CSV export of raw lines → visits → report, with its dates as text.
+
+    All lines count, or with ``as_of`` those of the report's days before it, by event time. Writes the flow table and
+    the JSON document.
+    """
+    pipeline = LogPipeline(read_log_csv(spark, csv_path), site)
+    if as_of:
+        pipeline = pipeline.during(as_of, site.report_days)
+    flows = pipeline.flows(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir, site))
+    written = write_flows(flows, output_dir(spark, "csv_flows", csv_path))
+    report = build_report(arc.prepare(written), CatalogMaps.load(tables.read_catalog(spark, data_dir), site), site)
+    write_report_json(report, output_dir(spark, "csv_report", csv_path))
+    return with_text_dates(report)

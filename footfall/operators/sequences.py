@@ -4,8 +4,8 @@ Every step needs a user's events in time order. A plain window partitioned by
 user would put one busy device (a lobby sign sends a tenth of all lines) into
 one task, so each user's timeline is cut into fixed time chunks and the
 windows run per ``(user_id, chunk)``. What a chunk needs from earlier or later
-chunks (the last association, the open burst, the number of visits so far,
-the neighbouring rows) comes from a small per-chunk summary table, whose size
+chunks (the last association, the number of visits so far, the neighbouring
+rows) comes from a small per-chunk summary table, whose size
 is bounded by the time span rather than by the number of rows. All windows
 share the ``(user_id, chunk)`` partitioning, so the events are shuffled once
 and the summaries are the only other exchanges.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import map_batches
-from footfall.llm.pieces import encoder, tokenizer_spec
+from footfall.llm.pieces import CAPACITY, encoder, tokenizer_spec
 from footfall.session import cut_lineage
 
 COLUMNS = ("start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset", "open")
@@ -63,11 +63,12 @@ class _Packer:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, size: int, open_sequences: int,
-          least_cut: int) -> Iterator[pa.RecordBatch]:
+          least_cut: int, capacity: int) -> Iterator[pa.RecordBatch]:
     """Pieces of every document. The last rows name the sequences left open, with their fill as length and null ids."""
-    encode, end = encoder(spec).encode, np.uint32(end_id).tobytes()
+    own_encoder = encoder(spec, capacity)
+    encode, end = own_encoder.encode, np.uint32(end_id).tobytes()
     packer = _Packer(size, open_sequences, least_cut, TaskContext.get().partitionId() * SEQUENCES)
-    narrow = encoder(spec).tokenizer.get_vocab_size() <= 1 << 16
+    narrow = own_encoder.tokenizer.get_vocab_size() <= 1 << 16
     schema = None
 
     def rows(ids: pa.Array, found: list[tuple]) -> pa.RecordBatch:
@@ -107,19 +108,20 @@ def _merge(table: pa.Table, size: int) -> pa.Table:
 
 
 def pack(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text: str = "text", end_id: int = 0,
-         size: int = 1024, open_sequences: int = 32, least_cut: int = 16) -> DataFrame:
+         size: int = 1024, open_sequences: int = 32, least_cut: int = 16, capacity: int = CAPACITY) -> DataFrame:
     """Pack every document into sequences of at most ``size`` tokens; one row per piece of a document.
 
     Returns the id column, ``start`` (tokens of the document before the piece), ``length``, ``ids`` (little-endian token
     ids, 16 bits each if the vocabulary allows, else 32), ``ids_crc32`` (of the ids at 32 bits), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (tokens before the piece in its sequence, without gaps). Each document is followed by
     ``end_id``, so a null or empty text is one token. Repeated rows and null ids are packed like any other row.
+    ``capacity`` is the number of encoded pieces that a worker remembers: fewer take less memory and more time.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     placed = cut_lineage(map_batches(
         docs.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text")),
         partial(_pack, spec=tokenizer_spec(tokenizer_file), end_id=end_id, size=size, open_sequences=open_sequences,
-                least_cut=least_cut),
+                least_cut=least_cut, capacity=capacity),
         f"id {kind}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, "
         "offset long, open boolean"), "packed")
 

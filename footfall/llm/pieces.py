@@ -64,7 +64,8 @@ class PieceEncoder:
     ids as bytes.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, capacity: int = CAPACITY):
+        self.capacity = capacity
         self.tokenizer = Tokenizer.from_str(spec)
         self.model = self.tokenizer.model
         config = json.loads(spec)
@@ -103,13 +104,13 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         for memo in (self.words, self.pieces):
-            if len(memo) > CAPACITY:
+            if len(memo) > self.capacity:
                 memo.clear()
         first, *rest = CUT.split(text)
         return self._piece(first) + b"".join(map(self.pieces.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
-def encoder(spec: str) -> PieceEncoder:
+def encoder(spec: str, capacity: int = CAPACITY) -> PieceEncoder:
     """One encoder per worker process, kept with its memory from task to task."""
-    return PieceEncoder(spec)
+    return PieceEncoder(spec, capacity)

@@ -5,9 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from footfall.operators.events import parse_events
+from footfall.operators.identity import identity_map
 from footfall.streaming.congestion import congestion_table, start_ap_congestion
 from footfall.streaming.ingest import start_event_ingest
-from tests.support import log_line
+from footfall.streaming.zone_activity import start_zone_activity, zone_activity_table
+from tests.support import RuleZones, lines_frame, log_line
 
 
 def drop_file(spark, folder, name, lines, first_ns):
@@ -55,3 +57,24 @@ def test_congestion_counts_on_time_rows(spark, tmp_path):
               for r in congestion_table(spark, os.path.join(root, "out")).collect()}
     assert counts["09:20"] == 6 and counts["09:25"] == 5 and counts["10:00"] == 1
     assert 5 <= counts["09:00"] <= 6
+
+
+def test_zone_activity_counts_people_once(spark, tmp_path):
+    root = str(tmp_path)
+    os.makedirs(os.path.join(root, "in"))
+    macs = [f"02:00:00:00:00:0{i}" for i in range(5)]
+    # Two devices of one made-up person, one device without a login, and a weak signal at the door.
+    first = [log_line(0, mac=macs[0], identity="kim@example"), log_line(10, mac=macs[1], identity="kim@example"),
+             log_line(20, mac=macs[0]), log_line(30, mac=macs[2]), log_line(40, mac=macs[3], rssi="12"),
+             log_line(50, mac=macs[3], rssi="5"), log_line(60, mac=macs[3], rssi=None)]
+    # The second file holds a new hour, and two rows that are an hour late: a known person and a new one.
+    second = [log_line(3600, mac=macs[2]), log_line(70, mac=macs[1]), log_line(80, mac=macs[4])]
+    id_map = identity_map(parse_events(lines_frame(spark, first + second)))
+    thresholds = spark.createDataFrame([("ap4", 5, 20.0)], "ap_name STRING, band INT, max_outside_rssi DOUBLE")
+    for name, lines, ns in (("a", first, 0), ("b", second, 100)):
+        drop_file(spark, root, name, lines, ns)
+        start_zone_activity(spark, os.path.join(root, "in"), id_map, thresholds, RuleZones(),
+                            os.path.join(root, "out"), os.path.join(root, "ck")).awaitTermination()
+    got = {(r.window_start.strftime("%H:%M"), r.zone): (r.events, r.people)
+           for r in zone_activity_table(spark, os.path.join(root, "out")).collect()}
+    assert got == {("09:00", "H"): (6, 3), ("09:00", "1"): (1, 1), ("10:00", "H"): (1, 1)}

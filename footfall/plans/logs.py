@@ -45,6 +45,13 @@ class LogPipeline:
             lines = lines.withColumn("received_ns", F.lit(None).cast("bigint"))
         self.events = ev.parse_events(lines, site)
 
+    @staticmethod
+    def of_events(events: DataFrame, site: SiteConfig = DEFAULT_SITE) -> LogPipeline:
+        """The stages over parsed events that are stored already, and so aren't written again."""
+        pipeline = LogPipeline(events.select("received_ns", "line"), site)
+        pipeline.events = pipeline.parsed = events
+        return pipeline
+
     def during(self, as_of: dt.date, days: int) -> LogPipeline:
         """Only the events of the ``days`` local days before ``as_of``, by event time, for lines without an ingest time."""
         end = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")

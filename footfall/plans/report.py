@@ -13,7 +13,7 @@ from footfall.operators import archive as arc
 from footfall.operators import reports as rep
 from footfall.operators.catalog import CatalogMaps
 from footfall.plans.logs import LogPipeline, trained_models, write_flows
-from footfall.session import output_dir
+from footfall.session import cut_lineage, fresh_dir, output_dir
 from footfall.sources import tables
 from footfall.sources.syslog import read_log_csv, weekly_window
 
@@ -133,6 +133,18 @@ def weekly_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_report(spark, data_dir, dt.date(2025, 12, 7))
 
 
+def _report_visits(pipeline: LogPipeline, models: ZoneModels, csv_path: str, data_dir: str,
+                   as_of: str | None = None) -> DataFrame:
+    """Visits of an export's lines → flow table → report → JSON document. Each ``as_of`` has its own files."""
+    spark, site, part = pipeline.events.sparkSession, pipeline.site, as_of or "all"
+    flows = pipeline.flows(tables.read_thresholds(spark, data_dir), models)
+    written = write_flows(flows, output_dir(spark, f"csv_flows/{part}", csv_path))
+    report = build_report(arc.prepare(written), CatalogMaps.load(tables.read_catalog(spark, data_dir), site), site)
+    report = cut_lineage(report, "csv_report")
+    write_report_json(report, output_dir(spark, f"csv_report/{part}", csv_path))
+    return with_text_dates(report)
+
+
 def csv_report(spark: SparkSession, csv_path: str, data_dir: str, as_of: dt.date | None = None,
                site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """The offline run: a CSV export of raw lines → visits → report, with its dates as text.
@@ -143,8 +155,27 @@ def csv_report(spark: SparkSession, csv_path: str, data_dir: str, as_of: dt.date
     pipeline = LogPipeline(read_log_csv(spark, csv_path), site)
     if as_of:
         pipeline = pipeline.during(as_of, site.report_days)
-    flows = pipeline.flows(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir, site))
-    written = write_flows(flows, output_dir(spark, "csv_flows", csv_path))
-    report = build_report(arc.prepare(written), CatalogMaps.load(tables.read_catalog(spark, data_dir), site), site)
-    write_report_json(report, output_dir(spark, "csv_report", csv_path))
-    return with_text_dates(report)
+    return _report_visits(pipeline, trained_models(spark, data_dir, site), csv_path, data_dir,
+                          as_of.isoformat() if as_of else None)
+
+
+def backfill_reports(spark: SparkSession, csv_path: str, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """The report of every past week of a CSV archive, one row per ``as_of`` (the Sunday after the week) with visits.
+
+    Lines belong to a week by event time; undated ones to none. Each week stands alone: its users and visits come from
+    its own lines only. The archive is parsed once and stored by week, and the weeks are then worked one after another.
+    """
+    ends = F.next_day(F.to_date("timestamp"), "Sunday").cast("string")
+    events = LogPipeline(read_log_csv(spark, csv_path), site).events.withColumn("as_of", ends)
+    path = fresh_dir(spark, "stages", "archive_weeks")
+    events.filter("as_of is not null").write.partitionBy("as_of").parquet(path)
+    stored = spark.read.schema(events.schema).parquet(path)
+    weeks = [r.as_of for r in stored.select("as_of").distinct().orderBy("as_of").collect()]
+    models = trained_models(spark, data_dir, site)
+    reports = None
+    for as_of in weeks or ["1970-01-04"]:  # an archive without dated lines gives an empty table
+        week = LogPipeline.of_events(stored.filter(F.col("as_of") == as_of).drop("as_of"), site)
+        row = _report_visits(week, models, csv_path, data_dir, as_of).select(
+            F.lit(as_of).cast("date").alias("as_of"), *REPORT_COLUMNS)
+        reports = row if reports is None else reports.unionByName(row)
+    return reports.filter("flow_count > 0")

@@ -1,10 +1,12 @@
 """The fifteen-metric report on a small worked example (flows made up for the test)."""
 
+import csv
 import datetime as dt
 
 from footfall.operators import archive as arc
 from footfall.operators.catalog import CatalogMaps
-from footfall.plans.report import build_report, report_json
+from footfall.plans.report import backfill_reports, build_report, report_json
+from tests.support import log_line
 
 CATALOG = [("1", "Door one", "Door one", "outside"), ("6", "Door six", "Door six", "outside"),
            ("L", "Lounge", "Door six", "inside"), ("A", "Area A", "other", "inside"),
@@ -52,3 +54,15 @@ def test_empty_report(spark):
                                                            "side STRING"))
     r = build_report(flows(spark).limit(0), maps).first()
     assert r.flow_count == 0 and r.avg_duration is None and r.duration_distribution == [0, 0, 0, 0]
+
+
+def test_backfill_splits_a_visit_at_the_end_of_the_week(spark, tiny, tmp_path):
+    midnight = 5 * 86400 + 15 * 3600  # from the first made-up line, Monday 09:00 local, to Sunday 00:00
+    lines = [log_line(midnight + s) for s in range(-300, 301, 60)] + ["-- MARK --", log_line(midnight + 30 * 86400)]
+    with open(tmp_path / "lines.csv", "w", newline="") as f:
+        csv.writer(f).writerows([["Line"], *([text] for text in lines)])
+    rows = backfill_reports(spark, str(tmp_path / "lines.csv"), tiny).orderBy("as_of").collect()
+    # The lone line of a later week makes no visit, so that week has no row.
+    assert [(str(r.as_of), r.flow_count, r.max_duration) for r in rows] == \
+        [("2025-05-18", 1, 240.0), ("2025-05-25", 1, 300.0)]
+    assert rows[0].unique_users_by_date == {"2025-05-17": 1}

@@ -32,7 +32,7 @@ DEPTH = 3
 
 
 def host_of(url: Column) -> Column:
-    host = F.regexp_extract(url, r"^.*?://([^/?#]*)", 1)
+    host = F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1)
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 

@@ -48,6 +48,7 @@ def test_urls_by_rule_and_by_learned_template(spark):
     known = {"http://a.net/x": ("a.net", "/x", "net/", "block"), "https://WWW.Example.NET/en/1?q=/de/": (
         "www.example.net", "/en/1", "example.net/en/", "allow"), "http://net": ("net", "", None, "allow"),
         "http://xnet/": ("xnet", "/", None, "allow"), "no url": ("", "", None, "allow"), None: ("", "", None, "allow"),
+        "\nhttp://Odd.net/a": ("odd.net", "/a", "net/", "block"),
         "http://notexample.net/en/1": ("notexample.net", "/en/1", "net/", "block"),
         # A page beside the blocked ones, which no rule covers, shares their template.
         "http://shop.com//ads/77": ("shop.com", "//ads/77", None, "block"),

@@ -43,42 +43,56 @@ def flow_spans(events: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
                         duration_text(F.col("duration_us")).alias("duration"))
 
 
-def build_flows(zoned: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """One row per visit with its zone and inside/outside paths.
+def visit_pieces(zoned: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """What each time chunk holds of each visit: its first and last time, user type counts and paths.
 
-    ``zoned`` holds non-spike flow events with ``zone`` and ``inout``. Only
-    rows where the zone or side changes are collected, first per ``(user_id,
-    chunk, flow)`` and then per visit, joining the chunk pieces in order and
-    collapsing again at the seams. Adds ``zones`` (the path as an array) to
-    the columns of the flow table.
+    ``zoned`` holds non-spike flow events with ``zone`` and ``inout``. Only rows where the zone or side changes are
+    collected.
     """
     place = F.struct("zone", "inout")
     before = F.lag(place).over(Window.partitionBy("user_id", "chunk", "flow").orderBy("seq"))
     piece = F.array_sort(F.collect_list(F.when(F.col("_changed"), F.struct("seq", "zone", "inout"))))
-    pieces = (zoned.withColumn("_changed", ~place.eqNullSafe(before))
-              .groupBy("user_id", "chunk", "flow")
-              .agg(F.min("timestamp").alias("_start"), F.max("timestamp").alias("_end"), *_type_counts(site),
-                   piece.alias("_rows"))
-              .withColumn("_zones", collapse_runs(F.transform("_rows", lambda r: r["zone"])))
-              .withColumn("_inout", collapse_runs(F.transform("_rows", lambda r: r["inout"])))
-              .drop("_rows"))
-    ordered = F.array_sort(F.collect_list(F.struct("chunk", "_zones", "_inout")))
-    flows = (pieces.groupBy("user_id", "flow")
-             .agg(F.min("_start").alias("start_time"), F.max("_end").alias("end_time"),
-                  F.sum("_members").alias("_members"), F.sum("_visitors").alias("_visitors"),
-                  ordered.alias("_pieces"))
-             .withColumn("zones", collapse_runs(F.flatten(F.transform("_pieces", lambda p: p["_zones"]))))
-             .withColumn("_inouts", collapse_runs(F.flatten(F.transform("_pieces", lambda p: p["_inout"]))))
-             .withColumn("user_type", _majority_type(site))
+    return (zoned.withColumn("_changed", ~place.eqNullSafe(before))
+            .groupBy("user_id", "chunk", "flow")
+            .agg(F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"), *_type_counts(site),
+                 piece.alias("_rows"))
+            .withColumn("zones", collapse_runs(F.transform("_rows", lambda r: r["zone"])))
+            .withColumn("inouts", collapse_runs(F.transform("_rows", lambda r: r["inout"])))
+            .drop("_rows", "chunk"))
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """One piece per visit from pieces that don't overlap in time, with paths collapsed again at the seams."""
+    ordered = F.array_sort(F.collect_list(F.struct("start_time", "zones", "inouts")))
+    return (pieces.groupBy("user_id", "flow")
+            .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+                 F.sum("_members").alias("_members"), F.sum("_visitors").alias("_visitors"),
+                 ordered.alias("_pieces"))
+            .withColumn("zones", collapse_runs(F.flatten(F.transform("_pieces", lambda p: p["zones"]))))
+            .withColumn("inouts", collapse_runs(F.flatten(F.transform("_pieces", lambda p: p["inouts"]))))
+            .drop("_pieces"))
+
+
+def summarise_visits(pieces: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """The flow table's row for each whole visit of positive length, and ``zones``, its path as an array."""
+    flows = (pieces.withColumn("user_type", _majority_type(site))
              .withColumn("duration_us", micros_between(F.col("start_time"), F.col("end_time")))
              .filter(F.col("duration_us") > 0))
     return flows.select("flow", "user_id", "start_time", "end_time", "user_type",
                         join_path(F.col("zones"), site).alias("zone_flow"),
-                        join_path(F.col("_inouts"), site).alias("inout_flow"),
+                        join_path(F.col("inouts"), site).alias("inout_flow"),
                         duration_text(F.col("duration_us")).alias("duration"),
                         "duration_us", "zones")
 
 
+def build_flows(zoned: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """One row per visit with its zone and inside/outside paths, from non-spike flow events with ``zone`` and ``inout``.
+
+    Paths are built per time chunk and then per visit, so a long visit's rows never gather in one task.
+    """
+    return summarise_visits(join_pieces(visit_pieces(zoned, site)), site)
+
+
 def zone_dwell(zoned: DataFrame) -> DataFrame:
     """Time spent per zone: each event's zone holds until the visit's next event.
 

@@ -1,12 +1,17 @@
 """Streaming jobs over made-up syslog files, stopped and restarted between arrivals."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
+from footfall.operators.arrival import mark_late
 from footfall.operators.events import parse_events
+from footfall.operators.flows import FLOW_COLUMNS
 from footfall.operators.identity import identity_map
+from footfall.plans.logs import LogPipeline
 from footfall.streaming.congestion import congestion_table, start_ap_congestion
+from footfall.streaming.flows import closed_visits, settled_visits, start_stream_flows
 from footfall.streaming.ingest import start_event_ingest
 from footfall.streaming.zone_activity import start_zone_activity, zone_activity_table
 from tests.support import RuleZones, lines_frame, log_line
@@ -78,3 +83,79 @@ def test_zone_activity_counts_people_once(spark, tmp_path):
     got = {(r.window_start.strftime("%H:%M"), r.zone): (r.events, r.people)
            for r in zone_activity_table(spark, os.path.join(root, "out")).collect()}
     assert got == {("09:00", "H"): (6, 3), ("09:00", "1"): (1, 1), ("10:00", "H"): (1, 1)}
+
+
+def wandering_lines(seed, n=260):
+    """Made-up lines of four devices over some hours, in time order, as (seconds, line)."""
+    draw, at, made = random.Random(seed), 0.0, []
+    for _ in range(n):
+        at += draw.choice([0, 1, 2, 5, 8, 40, 200, 420])
+        made.append((at, log_line(at, ap=draw.choice([1, 1, 2, 5]), kind=draw.choice(["association", "association", "wpa_auth"]),
+                                  mac=f"02:00:00:00:00:0{draw.choice([0, 0, 0, 1, 2, 3])}", band=draw.choice(["2", "5", "5"]),
+                                  rssi=draw.choice(["5", "15", "35", "60"]), vap=draw.choice("01"))))
+    return made
+
+
+def stream_in_parts(spark, root, parts, thresholds, **options):
+    """Live visits over the parts, with a stop and restart after each."""
+    os.makedirs(os.path.join(root, "in"))
+    id_map = identity_map(parse_events(lines_frame(spark, [text for part in parts for text in part])))
+    for i, part in enumerate(parts):
+        drop_file(spark, root, f"f{i}", part, 1000 * i)
+        start_stream_flows(spark, os.path.join(root, "in"), id_map, thresholds, RuleZones(), os.path.join(root, "visits"),
+                           os.path.join(root, "ck"), **options).awaitTermination()
+    return os.path.join(root, "visits")
+
+
+def batch_visits(spark, parts, thresholds):
+    rows = [(1000 * i + j, text) for i, part in enumerate(parts) for j, text in enumerate(part)]
+    lines = spark.createDataFrame(rows, "received_ns BIGINT, line STRING")
+    return LogPipeline(lines).flows(thresholds, RuleZones()).select(*FLOW_COLUMNS)
+
+
+def test_visits_of_punctual_rows_equal_the_batch(spark, tmp_path):
+    thresholds = spark.createDataFrame([("ap1", 5, 20.0)], "ap_name STRING, band INT, max_outside_rssi DOUBLE")
+    made = wandering_lines(1)
+    texts = [text for _, text in made]
+    # The last line is of no device; it is dated days later and closes the visits that are still open.
+    parts = [texts[:70], texts[70:75], texts[75:180], texts[180:], [log_line(made[-1][0] + 9 * 86400, mac=None)]]
+    table = stream_in_parts(spark, str(tmp_path), parts, thresholds, idle_seconds=86400 * 5)
+    live = closed_visits(spark, table).drop("flow")
+    want = batch_visits(spark, parts, thresholds)
+    assert want.count() > 10
+    assert sorted(map(str, live.collect())) == sorted(map(str, want.drop("flow").collect()))
+    assert spark.read.parquet(os.path.join(table, "rows", "batch_id=4")).count() <= 1
+    settled = settled_visits(spark, table, thresholds, RuleZones())
+    assert settled.filter("not on_time").count() == 0
+
+
+def test_settled_visits_hold_late_rows(spark, tmp_path):
+    thresholds = spark.createDataFrame([("ap1", 5, 20.0)], "ap_name STRING, band INT, max_outside_rssi DOUBLE")
+    made = wandering_lines(2, 120)
+    late = made[10::40]
+    order = [row for row in made if row not in late] + late
+    texts = [text for _, text in order]
+    parts = [texts[:60], texts[60:]]
+    table = stream_in_parts(spark, str(tmp_path), parts, thresholds)
+    settled = settled_visits(spark, table, thresholds, RuleZones())
+    got = {r.flow: r for r in settled.collect()}
+    want = {r.flow: r for r in batch_visits(spark, parts, thresholds).collect()}
+    assert {f: r[:-1] for f, r in got.items()} == {f: tuple(r) for f, r in want.items()}
+    # Late by definition: more than ten minutes behind the latest row before it.
+    behind = {text for i, (at, text) in enumerate(order) if at + 600 < max([t for t, _ in order[:i]], default=0)}
+    rows = [(1000 * i + j, text) for i, part in enumerate(parts) for j, text in enumerate(part)]
+    events = LogPipeline(spark.createDataFrame(rows, "received_ns BIGINT, line STRING")).flow_events
+    tardy = {r.flow for r in events.collect() if r.line in behind}
+    assert {f for f, r in got.items() if not r.on_time} == tardy & got.keys()
+    assert tardy & got.keys()
+
+
+def test_late_rows_across_seconds_and_hours(spark):
+    draw = random.Random(5)
+    rows = [(draw.randrange(0, 3 * 3600) * 10**9 + draw.randrange(3), log_line(draw.randrange(0, 5000))) for _ in range(300)]
+    events = parse_events(spark.createDataFrame(rows, "received_ns BIGINT, line STRING"))
+    got = {(r.received_ns, r.line): r.late for r in mark_late(events).collect()}
+    times = {(r.received_ns, r.line): r.timestamp for r in events.collect()}
+    for (ns, line), at in times.items():
+        earlier = [t for (n, _), t in times.items() if n < ns]
+        assert got[ns, line] == (bool(earlier) and (max(earlier) - at).total_seconds() > 600)

@@ -117,34 +117,36 @@ FROM e, {CATALOG_ROW_SQL}
 """
 
 
+def _newest_dates(spark: SparkSession, history: str) -> tuple[int, dict[str, str]]:
+    """Number of the last finished merge (-1 without one), and the folder that holds the newest rows of each start date."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(history).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = [done.getPath().getParent() for done in fs.globStatus(path(f"{history}/merge=*/_SUCCESS")) or []]
+    last, newest = -1, {}
+    for merge in sorted(finished, key=lambda folder: folder.getName()):
+        last = int(merge.getName().removeprefix("merge="))
+        for date in fs.globStatus(path(f"{merge.toString()}/start_date=*")) or []:
+            newest[date.getPath().getName()] = date.getPath().toString()
+    return last, newest
 
-def newest_version(spark: SparkSession, history: str) -> str | None:
-    """The folder of the newest committed version of a history table, or None."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(history)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(root)]
-    committed = sorted(n for n in names if n.startswith("v=") and fs.exists(
-        jvm.org.apache.hadoop.fs.Path(f"{history}/{n}/_SUCCESS")))
-    return f"{history}/{committed[-1]}" if committed else None
 
+def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """The latest version of every visit merged so far."""
+    return spark.read.parquet(*_newest_dates(spark, history)[1].values()).select(*HISTORY_COLUMNS)
 
-def merge_history(spark: SparkSession, history: str, batch: DataFrame) -> str:
+
+def merge_history(spark: SparkSession, history: str, batch: DataFrame) -> None:
     """Merge a batch of exported flows into the history table at ``history``.
 
-    The table is a folder of versions ``v=<n>``. A merge reads the newest
-    committed version, keeps the latest export of each visit from it and the
-    batch, and writes the next version; readers only use versions whose write
-    finished, and merging the same batch again gives the same rows. Returns
-    the folder of the new version.
+    Each merge writes a folder ``merge=<n>`` with whole start dates, and only those that the batch has visits of; all other
+    dates stay where an earlier merge wrote them. Readers use finished merges alone, and merging the same batch again gives
+    the same rows.
     """
-    current = newest_version(spark, history)
+    date = F.coalesce(F.to_date("start_time").cast("string"), F.lit("unknown"))
+    last, newest = _newest_dates(spark, history)
+    touched = {f"start_date={row.date}" for row in batch.select(date.alias("date")).distinct().collect()}
     rows = batch.select(*HISTORY_COLUMNS)
-    if current is not None:
-        rows = spark.read.parquet(current).select(*HISTORY_COLUMNS).unionByName(rows)
-    number = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
-    target = f"{history}/v={number:06d}"
-    latest_versions(rows).write.mode("overwrite").parquet(target)
-    return target
+    if kept := [folder for name, folder in newest.items() if name in touched]:
+        rows = spark.read.parquet(*kept).select(*HISTORY_COLUMNS).unionByName(rows)
+    (latest_versions(rows).withColumn("start_date", date).hint("rebalance", "start_date")
+     .write.mode("overwrite").partitionBy("start_date").parquet(f"{history}/merge={last + 1:06d}"))

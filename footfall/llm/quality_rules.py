@@ -122,6 +122,7 @@ def measure_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """The base measures and verdict of every row: id, the counts, ``base_failed``, ``kept`` and ``failed_rule``.
 
     A null or empty text has no words and fails. Every row is judged alone, so repeated rows get equal results.
+    ``failed_rule`` is the first rule to fail in the measured order, so it can differ between runs; the rest can't.
     """
     metrics = measures(F.col("text"))
     counted = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).select(

@@ -55,9 +55,11 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule measures of every document, and whether all quality rules keep it."""
-    return quality_rules.measure_documents(texts(spark, data_dir)).select(
-        "doc_id", *quality_rules.BASE, "base_failed", "kept", "failed_rule")
+    """Rule measures of every document, and whether all quality rules keep it.
+
+    Which of several failed rules came first follows from measured costs and can change between runs, so it is left out.
+    """
+    return quality_rules.measure_documents(texts(spark, data_dir)).drop("failed_rule")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

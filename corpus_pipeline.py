@@ -32,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts; documents without any other word go."""
-    cut = substring_dedup.remove_repeats(docs)
+    """Cut all but the first copy of each repeated passage out of the texts; documents without any other word go."""
+    cut = substring_dedup.remove_repeats(docs, keep_first=True)
     return cut.filter("n_removed = 0 or n_removed < n_words").withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -14,6 +14,9 @@ build whole, so it is split by prefixes and only the parts that can hold a deep
 
 A passage in very many texts doesn't gather in one task: each map task decides the repeats that it sees itself and
 sends on one witness for them, so a key has at most a few rows from each map task.
+
+To keep the first copy of each passage, rows of a node are also ordered by id. A map task then decides all copies but its
+first, and the node's first row overall is the copy that stays.
 """
 
 from __future__ import annotations
@@ -24,12 +27,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import WordSpans, byte_texts, map_batches
 
-ROW, SPANS = "__row", "__spans"
+ROW, SPANS, COPY = "__row", "__spans", "__copy"
 NODE_SCHEMA = f"prefix long, rest long, {ROW} long, start int, n int"
 SPAN_SCHEMA = f"{ROW} long, start int, n int"
 
@@ -42,6 +45,24 @@ def _picked(spans: WordSpans, n_words: int, length: int, prefix: int) -> np.ndar
     return windows.argmin(axis=1) + np.arange(len(windows))
 
 
+def _suffixes(spans: WordSpans, picked: np.ndarray, wanted: list[dict[str, int]], length: int,
+              prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both parts of the key and the first word of each suffix that starts in the wanted spans."""
+    start = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in wanted]))
+    cut = picked[start] + prefix
+    return spans.hashes(start, cut), spans.hashes(cut, start + length), start
+
+
+def _runs(known: np.ndarray, row: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Known windows that follow each other in a text as one span: the first window of each, and its size."""
+    if not len(known):
+        return known, np.zeros(0, n.dtype)
+    new = np.concatenate([[True], (row[known][1:] != row[known][:-1])
+                          | (start[known][1:] != (start[known] + n[known])[:-1])])
+    heads = np.flatnonzero(new)
+    return known[heads], np.add.reduceat(n[known], heads)
+
+
 def _settle(prefix: np.ndarray, rest: np.ndarray, row: np.ndarray, start: np.ndarray,
             n: np.ndarray) -> pa.RecordBatch:
     """Decide the nodes that repeat inside one batch, and keep one witness of each for the other tasks.
@@ -56,15 +77,7 @@ def _settle(prefix: np.ndarray, rest: np.ndarray, row: np.ndarray, start: np.nda
     first = np.zeros(len(order), bool)
     first[order[np.concatenate([[True], ~same])[:len(order)]]] = True
     witness, known, open_ = np.flatnonzero(repeated & first), np.flatnonzero(repeated), np.flatnonzero(~repeated)
-    # Known windows that follow each other in a text become one span.
-    if len(known):
-        new = np.concatenate([[True], (row[known][1:] != row[known][:-1])
-                              | (start[known][1:] != (start[known] + n[known])[:-1])])
-        heads = np.flatnonzero(new)
-        total = np.add.reduceat(n[known], heads)
-        known = known[heads]
-    else:
-        total = np.zeros(0, n.dtype)
+    known, total = _runs(known, row, start, n)
     take = np.concatenate([open_, known, witness])
     size = np.concatenate([n[open_], -total, np.zeros(len(witness), n.dtype)])
     return pa.RecordBatch.from_arrays(
@@ -91,19 +104,66 @@ def _nodes(batches: Iterator[pa.RecordBatch], text: str, length: int, prefix: in
                 n = np.diff(np.concatenate([start, [len(picked)]]))
                 key, rest = spans.hashes(picked[start], picked[start] + prefix), np.zeros(len(start), np.uint64)
             else:
-                start = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in spans_of]))
+                key, rest, start = _suffixes(spans, picked, spans_of, length, prefix)
                 n = np.ones(len(start), np.int64)
-                cut = picked[start] + prefix
-                key, rest = spans.hashes(start, cut), spans.hashes(cut, start + length)
             parts.append((key, rest, np.full(len(start), row, np.int64), start, n))
         if parts:
             yield _settle(*(np.concatenate(column) for column in zip(*parts, strict=True)))
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans whose node has two or more suffixes, from rows sorted by node."""
+def _ordered_nodes(batches: Iterator[pa.RecordBatch], id_column: str, text: str, length: int,
+                   prefix: int) -> Iterator[pa.RecordBatch]:
+    """Nodes of the suffixes in candidate spans, with the id that orders the copies of a passage.
+
+    Rows of the result: the first copy in its batch (n = 1, or 2 if the batch has more), later copies (n < 0), and
+    witnesses (n = 0) from rows that repeat an equal row, which never hold a first copy.
+    """
+    for batch in batches:
+        again = pc.greater(batch.column(COPY), 1)
+        order = pc.sort_indices(pa.table([again, batch.column(id_column), batch.column(ROW)], ["again", "id", "row"]),
+                                [("again", "ascending"), ("id", "ascending"), ("row", "ascending")],
+                                null_placement="at_end").to_numpy()
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        parts = []
+        for i, (body, wanted) in enumerate(zip(byte_texts(batch.column(text)), batch.column(SPANS).to_pylist(),
+                                               strict=True)):
+            words = body.split()
+            spans = WordSpans(words)
+            found = _suffixes(spans, _picked(spans, len(words), length, prefix), wanted, length, prefix)
+            parts.append((*found, np.full(len(found[0]), i)))
+        if not parts:
+            continue
+        key, rest, start, at = (np.concatenate(column) for column in zip(*parts, strict=True))
+        row, real = batch.column(ROW).to_numpy()[at], ~again.to_numpy(zero_copy_only=False)[at]
+        order = np.lexsort((start, place[at], rest, key))
+        same = (key[order][1:] == key[order][:-1]) & (rest[order][1:] == rest[order][:-1])
+        later, n = np.zeros(len(order), bool), np.ones(len(order), np.int64)
+        later[order[1:][same]] = True
+        known, total = _runs(np.flatnonzero(later & real), row, start, n)
+        n[order[:-1][same]] = 2
+        n[~real] = 0
+        first = np.flatnonzero(~later)
+        take = np.concatenate([first, known])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key[take].view(np.int64)), pa.array(rest[take].view(np.int64)), pa.array(row[take]),
+             pa.array(start[take].astype(np.int32)), pa.array(np.concatenate([n[first], -total]).astype(np.int32)),
+             batch.column(id_column).take(pa.array(at[take]))], names=["prefix", "rest", ROW, "start", "n", "id"])
+
+
+def _repeats(batches: Iterator[pa.RecordBatch], ordered: bool = False) -> Iterator[pa.RecordBatch]:
+    """Spans whose node has two or more suffixes, from rows sorted by node.
+
+    If the rows of a node are ordered, its first one gets a negative size.
+    """
     held: tuple[np.ndarray, ...] | None = None  # the last row, whose next neighbour isn't known yet
-    repeated_before = False
+    later_before = False
+
+    def found(columns: list[np.ndarray], later: np.ndarray, followed: np.ndarray) -> pa.RecordBatch:
+        _, _, row, start, n = columns
+        # A witness stands for repeats that are decided already, so one beside it is enough.
+        take = (later | followed | (ordered & (n == 2))) & (n > 0)
+        return spans(row[take], start[take], np.where(later, 1, -1)[take] if ordered else n[take])
 
     def spans(row: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(row), pa.array(start.astype(np.int32)),
@@ -117,51 +177,59 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [c[~decided] for c in columns]
         if held is not None:
             columns = [np.concatenate([a, b]) for a, b in zip(held, columns, strict=True)]
-        prefix, rest, row, start, n = columns
+        prefix, rest = columns[:2]
         if not len(prefix):
             continue
         same = (prefix[1:] == prefix[:-1]) & (rest[1:] == rest[:-1])
-        # A witness stands for repeats that are decided already, so one beside it is enough.
-        repeated = np.concatenate([[repeated_before], same]) | np.concatenate([same, [False]])
-        held, repeated_before = tuple(c[-1:] for c in columns), bool(repeated[-1])
-        found = repeated[:-1] & (n[:-1] > 0)
-        yield spans(row[:-1][found], start[:-1][found], n[:-1][found])
-    if held is not None and repeated_before and held[4][0] > 0:
-        yield spans(*held[2:])
-
-
-def _by_text(nodes: DataFrame) -> DataFrame:
-    """The repeated spans of each text that has any."""
-    found = map_batches(nodes.repartition("prefix", "rest").sortWithinPartitions("prefix", "rest"), _repeats,
-                        SPAN_SCHEMA)
+        later = np.concatenate([[later_before], same])
+        yield found([c[:-1] for c in columns], later[:-1], same)
+        held, later_before = tuple(c[-1:] for c in columns), bool(later[-1])
+    if held is not None:
+        yield found(held, np.array([later_before]), np.array([False]))
+
+
+def _by_text(nodes: DataFrame, *order: Column) -> DataFrame:
+    """The repeated spans of each text that has any; with an order, the first of each node has a negative size."""
+    found = map_batches(nodes.repartition("prefix", "rest").sortWithinPartitions("prefix", "rest", *order),
+                        partial(_repeats, ordered=bool(order)), SPAN_SCHEMA)
     return found.groupBy(ROW).agg(F.collect_list(F.struct("start", "n")).alias(SPANS))
 
 
+def _covered(n_words: int, start: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
+    """Whether each word lies in one of the windows."""
+    edges = np.zeros(n_words + 1, np.int64)
+    np.add.at(edges, start, 1)
+    np.add.at(edges, start + n + length - 1, -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
 def _cut(batches: Iterator[pa.RecordBatch], text: str, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, counts, removed = [], [], []
-        for body, spans in zip(byte_texts(batch.column(text)), batch.column(SPANS).to_pylist(), strict=True):
+        copies = batch.column(COPY).to_pylist() if COPY in batch.schema.names else [1] * batch.num_rows
+        for body, spans, copy in zip(byte_texts(batch.column(text)), batch.column(SPANS).to_pylist(), copies, strict=True):
             words = body.split()
             counts.append(len(words))
-            if spans:
-                edges = np.zeros(len(words) + 1, np.int64)
-                first = np.array([s["start"] for s in spans])
-                np.add.at(edges, first, 1)
-                np.add.at(edges, first + np.array([s["n"] for s in spans]) + length - 1, -1)
-                words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
+            if spans and copy > 1:
+                words = []  # an equal row comes before this one
+            elif spans:
+                start, n = np.array([s["start"] for s in spans]), np.array([s["n"] for s in spans])
+                gone = _covered(len(words), start[n > 0], n[n > 0], length)
+                gone &= ~_covered(len(words), start[n < 0], -n[n < 0], length)
+                words = [words[i] for i in np.flatnonzero(~gone).tolist()]
             removed.append(counts[-1] - len(words))
-            kept.append(b" ".join(words) if spans else None)
+            kept.append(b" ".join(words) if removed[-1] else None)
         # A text without repeats stays as it is, null included.
         old = batch.column(text)
         new = pa.array(kept, pa.binary()).cast(pa.string())
-        result = {name: batch.column(name) for name in batch.schema.names if name not in (ROW, SPANS)}
+        result = {name: batch.column(name) for name in batch.schema.names if name not in (ROW, SPANS, COPY)}
         result[text] = pc.coalesce(new, old.cast(pa.string()))
         yield pa.RecordBatch.from_pydict(result | {"n_words": pa.array(counts, pa.int64()),
                                                    "n_removed": pa.array(removed, pa.int64())})
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 35,
-                   prefix: int = 12) -> DataFrame:
+                   prefix: int = 12, keep_first: bool = False) -> DataFrame:
     """Remove every word covered by a run of ``length`` words that also starts anywhere else in the corpus.
 
     Words are runs of characters other than ASCII white space, compared exactly. All copies of a repeated passage go,
@@ -169,6 +237,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     ``n_removed`` (both long; input columns of these names are replaced). A text that loses words keeps the others joined
     by single spaces; any other text is returned unchanged, and a null or empty one has no words. Rows may repeat and ids
     may be null or repeated: each row counts as a text of its own. An empty table gives an empty result.
+
+    With ``keep_first``, the first copy of each repeated run stays whole: the one with the smallest id (null comes last),
+    then the earliest start. So every passage is still in the corpus, and a word goes only if no first copy covers it.
     """
     if not 0 < prefix < length:
         raise ValueError("prefix must be shorter than length")
@@ -178,6 +249,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     nodes = partial(_nodes, text=text, length=length, prefix=prefix)
     candidates = _by_text(map_batches(keyed.select(ROW, text), nodes, NODE_SCHEMA))
     # Both joins take the same columns, so that Spark shuffles the texts once and reads them twice.
-    repeats = _by_text(map_batches(keyed.join(candidates, ROW), nodes, NODE_SCHEMA))
+    if keep_first:
+        # Equal rows have equal texts, so it doesn't matter which of them gets which number.
+        keyed = keyed.withColumn(COPY, F.row_number().over(Window.partitionBy(ROW).orderBy(ROW)))
+        ordered = partial(_ordered_nodes, id_column=id_column, text=text, length=length, prefix=prefix)
+        found = map_batches(keyed.join(candidates, ROW), ordered,
+                            f"{NODE_SCHEMA}, id {docs.schema[id_column].dataType.simpleString()}")
+        repeats = _by_text(found, F.col("n") == 0, F.asc_nulls_last("id"), F.col(ROW), F.col("start"))
+    else:
+        repeats = _by_text(map_batches(keyed.join(candidates, ROW), nodes, NODE_SCHEMA))
     return map_batches(keyed.join(repeats, ROW, "left"), partial(_cut, text=text, length=length),
                        f"{schema}, n_words long, n_removed long")

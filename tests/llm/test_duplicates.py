@@ -23,6 +23,26 @@ def test_every_repeated_window_goes(odd_docs, odd_rows, length, prefix):
     assert Counter((r.doc_id, r.text, r.n_words, r.n_removed) for r in got.collect()) == want
 
 
+@pytest.mark.parametrize(("length", "prefix"), [(35, 12), (6, 2)])
+def test_first_copy_of_every_window_stays(odd_docs, odd_rows, length, prefix):
+    rows = sorted(odd_rows, key=lambda r: (r[0] is None, r[0] or 0))
+    # The two rows with id 5 are told apart by their texts, which share nothing.
+    words = [(r[1] or "").encode().split() for r in rows]
+    windows = [[tuple(w[i:i + length]) for i in range(len(w) - length + 1)] for w in words]
+    seen, met, want = Counter(x for ws in windows for x in ws), set(), Counter()
+    for row, w, ws in zip(rows, words, windows, strict=True):
+        gone, stays = set(), set()
+        for i, x in enumerate(ws):
+            if seen[x] > 1:
+                (gone if x in met else stays).update(range(i, i + length))
+                met.add(x)
+        gone -= stays
+        left = b" ".join(x for j, x in enumerate(w) if j not in gone).decode() if gone else row[1]
+        want[row[0], left, len(w), len(gone)] += 1
+    got = remove_repeats(odd_docs, length=length, prefix=prefix, keep_first=True).collect()
+    assert Counter((r.doc_id, r.text, r.n_words, r.n_removed) for r in got) == want
+
+
 def components(prints, distance=4):
     """Smallest reachable id of each row, by comparing all pairs."""
     root = list(range(len(prints)))

@@ -6,8 +6,8 @@ templates for each host, which judges the pages that no rule covers:
 * Digits in a path segment are a wildcard from the start, so ``/en/7817`` and ``/en/12`` share the template ``/en/#``.
 * Level by level, a branch stays apart only if enough pages take it and its share of blocked pages differs from its
   parent's by more than chance. All other branches are alike and merge into one wildcard branch.
-* A template's purity is its share of blocked pages, smoothed towards its parent's. Templates above a threshold are
-  blocked. Pages without a label count as not blocked, so a template needs labels of its own to be rejected.
+* A template's purity is its share of blocked pages, smoothed towards its parent's. One that holds all pages of its
+  parent keeps the parent's purity, so no page counts twice. Templates above a threshold are blocked. Pages without a label count as not blocked, so a template needs labels of its own to be rejected.
 
 Pages are counted per template before any join, so a host with very many pages is a few rows.
 """
@@ -58,17 +58,19 @@ def templates(counts: DataFrame, least_pages: int = 5, smoothing: float = 5.0, d
     for level in range(depth):
         tree = tree.withColumn("part", F.coalesce(F.get("parts", F.lit(level)), F.lit("")))
         branch = tree.groupBy("host", "template", "part").agg(
-            F.sum("pages").alias("n"), F.sum("blocked").alias("bad"), F.first("purity").alias("parent"))
+            F.sum("pages").alias("n"), F.sum("blocked").alias("bad"), F.first("purity").alias("parent"),
+            F.first("above").alias("above"))
         share, error = F.col("bad") / F.col("n"), F.sqrt(F.greatest(F.col("parent") * (1 - F.col("parent")), F.lit(0.01))
                                                          / F.col("n"))
         branch = branch.withColumn("next", F.when((F.col("n") >= least_pages) & (F.abs(share - F.col("parent")) > 2 * error),
                                                   F.col("part")).otherwise("*"))
         merged = branch.groupBy("host", "template", "next").agg(
-            ((F.sum("bad") + smoothing * F.first("parent")) / (F.sum("n") + smoothing)).alias("smooth"))
+            F.sum("n").alias("held"), F.when(F.sum("n") == F.first("above"), F.first("parent")).otherwise(
+                (F.sum("bad") + smoothing * F.first("parent")) / (F.sum("n") + smoothing)).alias("smooth"))
         known = branch.select("host", "template", "part", "next").join(merged, ["host", "template", "next"])
         tree = cut_lineage(tree.join(known, ["host", "template", "part"]).select(
             "host", "parts", "pages", "blocked", F.concat("template", F.lit("/"), "next").alias("template"),
-            F.col("smooth").alias("purity")), "templates")
+            F.col("held").alias("above"), F.col("smooth").alias("purity")), "templates")
     return tree.select("host", "parts", "template", "purity")
 
 

@@ -61,3 +61,11 @@ def test_urls_by_rule_and_by_learned_template(spark):
     assert [got[i] for i in range(len(known))] == list(known.values())
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert judged.filter(F.col("host").isNull() | F.col("path").isNull() | F.col("verdict").isNull()).count() == 0
+
+
+def test_merged_branches_keep_the_purity_of_their_parent(spark):
+    pages = spark.createDataFrame([(0, "http://a.com/de/1"), (1, "http://a.com/de/2"), (2, "http://a.com/en/3")],
+                                  "page_id BIGINT, url STRING")
+    judged = {r.page_id: r for r in judge_urls(pages, [Rule("block", "a.com", "/de/")]).collect()}
+    assert [judged[i].verdict for i in range(3)] == ["block", "block", "allow"]
+    assert {r.purity for r in judged.values()} == {2 / 8}

@@ -69,3 +69,12 @@ def test_merged_branches_keep_the_purity_of_their_parent(spark):
     judged = {r.page_id: r for r in judge_urls(pages, [Rule("block", "a.com", "/de/")]).collect()}
     assert [judged[i].verdict for i in range(3)] == ["block", "block", "allow"]
     assert {r.purity for r in judged.values()} == {2 / 8}
+
+
+def test_templates_reach_as_deep_as_the_paths(spark):
+    urls = ["http://a.com//x/y/z/ads/77", "http://a.com/x/y/z/news/77", *(f"http://a.com/x/y/z/ads/{i}" for i in range(20)),
+            *(f"http://a.com/x/y/z/news/{i}" for i in range(30))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id BIGINT, url STRING")
+    judged = {r.page_id: r for r in judge_urls(pages, [Rule("block", "a.com", "/x/y/z/ads/")]).collect()}
+    assert len(judged) == len(urls)
+    assert (judged[0].rule, judged[0].verdict, judged[1].verdict) == (None, "block", "allow")

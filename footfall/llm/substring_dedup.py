@@ -1,16 +1,14 @@
 """Removal of passages that occur more than once in a corpus.
 
-The repeats of a corpus are the deep internal nodes of the suffix tree of all its texts. The tree is far too large to
-build whole, so it is split by prefixes and only the parts that can hold a deep node are built:
+Repeats are found by sorting hashes of word windows, not by building suffix trees: only one depth matters, ``length``
+words, and windows with equal hashes are what a tree would hold below one node of that depth.
 
-1. **Short prefixes.** Each window of ``length`` words picks one ``prefix`` words long piece of itself by its smallest
-   hash. Equal windows pick equal pieces, so a window whose piece is unique in the corpus is a leaf and is dropped.
+1. **Picked pieces.** Each window of ``length`` words picks one ``prefix`` words long piece of itself by its smallest
+   hash. Equal windows pick equal pieces, so a window whose piece is unique in the corpus is unique too and is dropped.
    Neighbouring windows share a piece, so about one row in twelve words is shuffled.
-2. **Subtrees.** Each suffix left over is keyed by the prefix that ends with its picked piece (of variable length, from
-   ``prefix`` to ``length`` words) and by the rest up to ``length`` words. The key spreads suffixes into partitions
-   that Spark sorts, and a sorted partition is a walk through its subtrees: neighbours with equal keys share a node at
-   least ``length`` words deep.
-3. **Spans.** Overlapping deep suffixes of one text merge into maximal repeats, and their words are removed.
+2. **Nodes.** Each window left over is keyed by two hashes: of its words up to the end of its picked piece, and of the
+   rest. The key spreads windows into partitions that Spark sorts, so equal windows become neighbours.
+3. **Spans.** Overlapping repeated windows of one text merge into maximal repeats, and their words are removed.
 
 A passage in very many texts doesn't gather in one task: each map task decides the repeats that it sees itself and
 sends on one witness for them, so a key has at most a few rows from each map task.

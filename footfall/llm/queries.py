@@ -5,11 +5,13 @@ Vocabulary files are read from the folder that the environment variable TOKENIZE
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import (nearest, packing, quality_classifier, quality_rules, sentencepiece_bpe, simhash,
-                          substring_dedup, token_counts, token_file, url_templates)
+                          substring_dedup, token_counts, token_file, url_templates, vector_codes, word_index)
 from footfall.llm.pieces import tokenizer_path
 from footfall.llm.url_templates import Rule
 from footfall.session import fresh_dir
@@ -86,3 +88,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1,024 tokens."""
     return packing.pack(texts(spark, data_dir), tokenizer_path("byte_bpe_50k.json")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how many other items they come near to."""
+    found = word_index.find_passages(texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), slop=2)
+
+    def items(exact: bool) -> Column:
+        matches = F.filter("matches", lambda m: m["exact"] == exact)
+        return F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["item"].cast("string"))))
+
+    return found.select("doc_id", "n_words", "n_hit", F.size(items(True)).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items(True), ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size(items(False)).cast("long").alias("n_near_items"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-byte code for every vector, its error, the error of all vectors of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    per_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(per_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("entry")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -33,9 +33,11 @@ class SiteConfig:
     duration_edges: tuple[int, ...] = (0, 300, 900, 1800)
     # Group name for zones outside every entrance group.
     other_group: str = "other"
-    # Width in seconds of the time chunks that split one user's timeline
-    # across tasks, so that a very busy device never lands in one task.
+    # Longest time chunk. Chunks split one user's timeline across tasks, so
+    # that a very busy device never lands in one task.
     chunk_seconds: int = 900
+    # Most rows in a time chunk; busier ones are split where their rows lie.
+    chunk_rows: int = 1_000_000
     # Names used for user types and sides in output columns.
     member: str = "member"
     visitor: str = "visitor"

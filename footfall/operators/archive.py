@@ -55,6 +55,8 @@ def archive_failures(checked: DataFrame) -> DataFrame:
 HISTORY_KEY = ["user_id", "start_time"]
 HISTORY_COLUMNS = ["user_id", "start_time", "flow", "end_time", "user_type", "zone_flow", "inout_flow",
                    "duration", "exported_at"]
+HISTORY_SCHEMA = ("user_id string, start_time timestamp_ntz, flow string, end_time timestamp_ntz, user_type string, "
+                  "zone_flow string, inout_flow string, duration string, exported_at timestamp")
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -131,8 +133,9 @@ def _newest_dates(spark: SparkSession, history: str) -> tuple[int, dict[str, str
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """The latest version of every visit merged so far."""
-    return spark.read.parquet(*_newest_dates(spark, history)[1].values()).select(*HISTORY_COLUMNS)
+    """The latest version of every visit merged so far; an empty table if there is none."""
+    folders = _newest_dates(spark, history)[1].values()
+    return spark.read.parquet(*folders).select(*HISTORY_COLUMNS) if folders else spark.createDataFrame([], HISTORY_SCHEMA)
 
 
 def merge_history(spark: SparkSession, history: str, batch: DataFrame) -> None:

@@ -33,13 +33,13 @@ class _Chains:
 
     def __init__(self, rows: pa.Table, interval: int, width: int):
         self.rows, self.times = rows, rows["us"].to_numpy()
-        chunk = rows["chunk"].to_numpy()
         new = _starts(rows)
         self.first = np.flatnonzero(new)
         self.group = np.cumsum(new) - 1
+        self.begin = self.times[self.first]
         # Places on one axis, on which chunks lie further apart than the interval.
-        self.interval, self.width, self.span = interval, width, width + interval + 1
-        self.places = self.group * self.span + self.times - chunk * width
+        self.span = width + interval + 1
+        self.places = self.group * self.span + self.times - self.begin[self.group]
         self.next = self.after(self.places + interval, self.group)
 
     def after(self, places: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ def _last_kept(batches: Iterator[pa.RecordBatch], interval: int, width: int) ->
         end = np.where(c.next < 0, np.arange(len(c.next)), c.next)
         while (end[end] != end).any():
             end = end[end]
-        # The last time kept earlier lies before the chunk, so a chain begins within the interval or right after it.
+        # The last time kept earlier lies before the first one here, so a chain begins within the interval or right after it.
         offset = c.places - c.group * c.span
         begins = np.concatenate([[True], (offset[:-1] < interval)]) | (offset < interval)
         begins[c.first] = True
@@ -113,10 +113,9 @@ def _follow(batches: Iterator[pa.RecordBatch], interval: int, width: int) -> Ite
     """The kept times of each chunk."""
     for rows in _whole_chunks(batches):
         c = _Chains(rows, interval, width)
-        start = rows["chunk"].to_numpy()[c.first] * width
         before = rows["before"].combine_chunks().take(pa.array(c.first)).fill_null(-2**62).to_numpy()
         groups = np.arange(len(c.first))
-        at = c.after(groups * c.span + np.maximum(before + interval - start, -1), groups)
+        at = c.after(groups * c.span + np.maximum(before + interval - c.begin, -1), groups)
         kept = np.zeros(len(c.times), bool)
         while len(at := at[at >= 0]):
             kept[at] = True

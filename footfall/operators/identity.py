@@ -7,38 +7,53 @@ in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.functions.formatting import micros_since_epoch
 from footfall.functions.parsing import strip_realm
 from footfall.operators.events import PARSED_EVENTS_SQL
+from footfall.session import cut_lineage
 
 
 def _identified(events: DataFrame) -> DataFrame:
     return events.filter(F.col("client_mac").isNotNull() & F.col("identity").isNotNull())
 
 
-def identity_map(events: DataFrame) -> DataFrame:
+# More than any received_ns, so that time and ingest time fit into one decimal side by side.
+_NS_RANGE = Decimal(2**64)
+
+
+def identity_map(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``client_mac, mapped_user``: the user of each MAC's newest identified line.
 
     Reads every parsed line, before any validity or signal filter. Newest means
     latest timestamp (null times rank below all others), then the smallest
-    ``received_ns``, then the smallest line.
+    ``received_ns`` (null first), then the smallest line. With ``by``, each
+    value of those columns has a map of its own.
+
+    The largest time of each MAC and user is a hash aggregate of one number. So
+    lines are read, shuffled and compared only where two users of a MAC tie.
     """
-    micros = micros_since_epoch(F.col("timestamp"))
-    rank = F.struct(
-        F.col("timestamp").isNull().alias("no_time"),
-        (-micros).alias("newest"),
-        F.col("received_ns").alias("received_ns"),
-        F.col("line").alias("line"),
-        F.col("identity").alias("identity"),
-    )
-    return (_identified(events)
-            .groupBy("client_mac")
-            .agg(F.min(rank).alias("best"))
-            .select("client_mac", strip_realm(F.col("best.identity")).alias("mapped_user")))
+    key = [*by, "client_mac"]
+    no_time = -(2**62)
+    time = F.coalesce(micros_since_epoch(F.col("timestamp")), F.lit(no_time)).cast("decimal(38,0)")
+    earlier = F.coalesce(F.col("received_ns"), F.lit(-(2**63))).cast("decimal(38,0)")
+    seen = _identified(events).withColumn("mapped_user", strip_realm(F.col("identity"))).withColumn(
+        "_newest", (time * F.lit(_NS_RANGE) - earlier).cast("decimal(38,0)"))
+    newest = seen.groupBy(*key, "mapped_user").agg(F.max("_newest").alias("_newest"))
+    first = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_newest")))
+    leading = cut_lineage(newest.withColumn("_rank", first).filter("_rank = 1").groupBy(*key, "_newest").agg(
+        F.count(F.lit(1)).alias("_users"), F.min("mapped_user").alias("mapped_user")), "newest_identities")
+    alone, ties = leading.filter("_users = 1").select(*key, "mapped_user"), leading.filter("_users > 1")
+    if ties.isEmpty():
+        return alone
+    lines = (seen.select(*key, "_newest", "line", "mapped_user").join(ties.select(*key, "_newest"), [*key, "_newest"])
+             .groupBy(*key).agg(F.min(F.struct("line", "mapped_user")).alias("_first")))
+    return alone.unionByName(lines.select(*key, F.col("_first.mapped_user").alias("mapped_user")))
 
 
 def identity_conflicts(events: DataFrame, id_map: DataFrame | None = None) -> DataFrame:
@@ -59,17 +74,19 @@ def user_type(vap: F.Column, site: SiteConfig = DEFAULT_SITE) -> F.Column:
     return F.when(vap.eqNullSafe(F.lit(site.visitor_vap)), F.lit(site.visitor)).otherwise(F.lit(site.member))
 
 
-def resolve_users(valid: DataFrame, id_map: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+def resolve_users(valid: DataFrame, id_map: DataFrame, site: SiteConfig = DEFAULT_SITE,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Give each valid event a ``user_id`` and ``user_type``.
 
     The user is the event's own identity without realm, else the MAC's mapped
     user, else the MAC itself. Placeholder identities count as missing. Rows
     with no user at all are dropped. The map is joined without a broadcast
     hint: it grows with the number of devices, so AQE picks the join from its
-    runtime size and splits a hot MAC's partition when it is skewed.
+    runtime size and splits a hot MAC's partition when it is skewed. ``by`` are
+    the columns that the map was made by.
     """
     own = F.when(~F.col("identity").isin(*site.placeholder_identities), strip_realm(F.col("identity")))
-    return (valid.join(id_map, "client_mac", "left")
+    return (valid.join(id_map, [*by, "client_mac"], "left")
             .withColumn("user_id", F.coalesce(own, F.col("mapped_user"), F.col("client_mac")))
             .filter(F.col("user_id").isNotNull())
             .withColumn("user_type", user_type(F.col("vap"), site))

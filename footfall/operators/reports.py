@@ -16,6 +16,7 @@ from footfall.functions.formatting import round2
 from footfall.functions.paths import join_path, label_path, path_first, path_interior, path_last, path_ngrams
 from footfall.operators.archive import CATALOG_ROW_SQL, GROUPS_SQL, LABELS_SQL, PREPARED_FLOWS_SQL
 from footfall.operators.catalog import CatalogMaps
+from footfall.operators.common import bounded_broadcast
 
 
 def duration_buckets(spark: SparkSession, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
@@ -231,7 +232,7 @@ def zone_utilisation(visits: DataFrame, catalog: DataFrame) -> DataFrame:
     used zone.
     """
     used = visits.select("user_id", "date", "start_time", F.explode(F.array_distinct("zones")).alias("zone")).join(
-        F.broadcast(catalog.select("zone")), "zone")
+        bounded_broadcast(catalog.select("zone")), "zone")
     span = visits.agg(F.datediff(F.max("date"), F.min("date")) + 1).first()[0] or 0
     any_zone = used.select("user_id", "start_time").distinct().count() or None
     counts = used.groupBy("zone").agg(F.count("*").alias("visits"), F.count_distinct("user_id").alias("users"),

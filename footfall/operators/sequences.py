@@ -2,15 +2,17 @@
 
 Every step needs a user's events in time order. A plain window partitioned by
 user would put one busy device (a lobby sign sends a tenth of all lines) into
-one task, so each user's timeline is cut into fixed time chunks and the
-windows run per ``(user_id, chunk)``. What a chunk needs from earlier or later
-chunks (the last association, the number of visits so far, the neighbouring
-rows) comes from a small per-chunk summary table, whose size
-is bounded by the time span rather than by the number of rows. All windows
-share the ``(user_id, chunk)`` partitioning, so the events are shuffled once
-and the summaries are the only other exchanges.
-
-Order within a user is ``timestamp``, then ``received_ns``, then ``line``.
+one task, so each user's timeline is cut into time chunks and the windows run
+per ``(user_id, chunk)``. Chunks are fixed slices of time, and slices with too
+many rows are split where their rows lie, so no chunk grows with the data.
+What a chunk needs from earlier or later chunks (the last association, the
+number of visits so far, the neighbouring rows) comes from a small per-chunk
+summary table. All windows share the ``(user_id, chunk)`` partitioning, so the
+events are shuffled once and the summaries are the only other exchanges.
+
+Order within a user is ``timestamp``, then ``received_ns``, then ``line``. It
+is settled once: from then on ``seq``, a row's place in its chunk, stands for
+the last two.
 """
 
 from __future__ import annotations
@@ -24,17 +26,49 @@ from pyspark.sql import functions as F
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.functions.formatting import flow_id, micros_since_epoch
 from footfall.operators.bursts import kept_times
+from footfall.operators.common import bounded_broadcast
 from footfall.operators.identity import RESOLVED_EVENTS_SQL
+from footfall.session import cut_lineage
 
-ORDER = ["us", "received_ns", "line"]
+ORDER = ["us", "seq"]
 KEYS = ["user_id", "chunk"]
 UNBOUNDED = Window.unboundedPreceding
 
 
-def with_time_keys(events: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """Add ``us`` (microseconds of the local timestamp) and its time ``chunk``."""
-    us = micros_since_epoch(F.col("timestamp"))
-    return events.withColumn("us", us).withColumn("chunk", F.floor(F.col("us") / F.lit(site.chunk_us)))
+def strong_events(resolved: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Events at or above the signal floor, with ``us``, the microseconds of their local time."""
+    return resolved.filter(F.col("rssi") >= F.lit(site.signal_floor)).withColumn("us", micros_since_epoch(F.col("timestamp")))
+
+
+def with_chunks(events: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Add ``chunk``, which grows with time for each user and has at most ``site.chunk_rows`` rows.
+
+    A chunk is a slice of ``site.chunk_seconds``. Of slices with more rows, a quantile sketch of the times gives the
+    edges at which they are split further. Only rows at one instant always share a chunk. ``events`` are read twice, the
+    first time for few columns.
+    """
+    piece = F.floor(F.col("us") / F.lit(site.chunk_us))
+    sliced = events.withColumn("chunk", piece)
+    busy = cut_lineage(sliced.groupBy(*KEYS).count().filter(F.col("count") > site.chunk_rows), "busy_slices")
+    most = busy.agg(F.max("count")).first()[0]
+    if most is None:
+        return sliced
+    parts = -(-2 * most // site.chunk_rows)
+    shares = [i / parts for i in range(1, parts)]
+    edges = bounded_broadcast(cut_lineage(
+        sliced.join(bounded_broadcast(busy.select(*KEYS), site), KEYS, "left_semi").groupBy(*KEYS)
+        .agg(F.percentile_approx("us", shares, max(10_000, 16 * parts)).alias("_edges")), "chunk_edges"), site)
+    within = F.size(F.filter("_edges", lambda edge: edge <= F.col("us")))
+    return (sliced.join(edges, KEYS, "left")
+            .withColumn("chunk", F.col("chunk") * F.lit(parts) + F.when(F.col("_edges").isNull(), 0).otherwise(within))
+            .drop("_edges"))
+
+
+def in_order(strong: DataFrame, lines: bool = True, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Strong events with ``chunk`` and ``seq``, and without their log lines if no later step returns them."""
+    placed = with_chunks(strong, site).withColumn("seq", F.row_number().over(
+        Window.partitionBy(*KEYS).orderBy("us", "received_ns", "line")))
+    return placed if lines else placed.drop("received_ns", "line")
 
 
 def _in_chunk() -> Window:
@@ -45,11 +79,6 @@ def _across_chunks() -> Window:
     return Window.partitionBy("user_id").orderBy("chunk")
 
 
-def strong_events(resolved: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """Events at or above the signal floor, with time keys."""
-    return with_time_keys(resolved.filter(F.col("rssi") >= F.lit(site.signal_floor)), site)
-
-
 def is_association(site: SiteConfig = DEFAULT_SITE) -> Column:
     return F.col("type").eqNullSafe(F.lit(site.association_type))
 
@@ -77,7 +106,7 @@ def debounce(assoc: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     back: there is at most one per user and interval.
     """
     kept = kept_times(assoc.select(*KEYS, "us").distinct(), site).withColumn("_kept", F.lit(True))
-    first = F.row_number().over(Window.partitionBy("user_id", "us").orderBy("received_ns", "line")) == 1
+    first = F.row_number().over(Window.partitionBy(*KEYS, "us").orderBy("seq")) == 1
     return (assoc.join(kept, ["user_id", "us"], "left")
             .withColumn("kept", F.col("_kept").isNotNull() & first)
             .drop("_kept"))
@@ -124,7 +153,7 @@ def sessionize_and_attach(kept: DataFrame, others: DataFrame, site: SiteConfig =
 
 
 def flag_spikes(attached: DataFrame, held: list | None = None) -> DataFrame:
-    """Add ``spike``, a one-row AP or band jump inside a visit, and ``seq``, the row's place in its chunk.
+    """Add ``spike``, a one-row AP or band jump inside a visit.
 
     A row with a previous and a next row of its visit is a spike when its AP
     differs from both neighbours while they share one, or likewise for the
@@ -155,8 +184,7 @@ def flag_spikes(attached: DataFrame, held: list | None = None) -> DataFrame:
     ap_jump = (F.col("ap_name") != p["ap_name"]) & (F.col("ap_name") != n["ap_name"]) & (p["ap_name"] == n["ap_name"])
     band_jump = (F.col("band") != p["band"]) & (F.col("band") != n["band"]) & (p["band"] == n["band"])
     spike = F.coalesce(inside & ~exempt & (ap_jump | band_jump), F.lit(False))
-    return (df.withColumn("spike", spike).withColumn("seq", F.row_number().over(w))
-            .drop("_p", "_n", "_before", "_after"))
+    return df.withColumn("spike", spike).drop("_p", "_n", "_before", "_after")
 
 
 def next_in_visit(events: DataFrame, value: str) -> DataFrame:
@@ -191,13 +219,13 @@ class FlowEvents(NamedTuple):
 
 
 def flow_events(resolved: DataFrame, site: SiteConfig = DEFAULT_SITE, share: bool = True) -> FlowEvents:
-    """Run debounce, sessionize, attach and spike flags over resolved events.
+    """Run debounce, sessionize, attach and spike flags over resolved events, or over strong ones in order.
 
     With ``share``, intermediates read by two branches are persisted; call
     ``release()`` after writing the results.
     """
     held: list | None = [] if share else None
-    strong = strong_events(resolved, site)
+    strong = resolved if "seq" in resolved.columns else in_order(strong_events(resolved, site), site=site)
     debounced = debounce(strong.filter(is_association(site)), site)
     kept = debounced.filter("kept").drop("kept")
     others = strong.filter(~is_association(site))

@@ -25,20 +25,23 @@ from footfall.operators.catalog import CatalogMaps
 from footfall.operators.flows import FLOW_COLUMNS, build_flows, flow_spans, zone_dwell
 from footfall.operators.reports import duration_distribution
 from footfall.operators.zones import SurveyZones, ZonePredictor, classify_inout, predict_zones
-from footfall.session import cut_lineage, output_dir
+from footfall.session import cut_lineage, output_dir, temporary_stages
 from footfall.sources import tables
 
 
 class LogPipeline:
     """The stages from raw lines to visits, built once and shared by the jobs.
 
-    Two stages are written to the shared checkpoint folder the first time
-    they are used, because several later stages read them: the resolved
-    events (read by the debounce, the attach step and the summaries) and the
-    flow events (read by zone scoring and the visit aggregation). This parses
-    every line once per job and keeps the lineage of later stages short.
+    Stages that several later ones read are written to the shared checkpoint
+    folder the first time they are used: the parsed events, each user's strong
+    events in order, and the flow events. This parses every line once per job
+    and keeps the lineage of later stages short. Once events are in order, a
+    number stands for the line that settled ties, so jobs that don't return
+    lines carry them no further.
     """
 
+    by: tuple[str, ...] = ()
+
     def __init__(self, lines: DataFrame, site: SiteConfig = DEFAULT_SITE):
         self.site = site
         if "received_ns" not in lines.columns:  # exports without an ingest time: equal times are ordered by line
@@ -59,6 +62,16 @@ class LogPipeline:
                                          & (F.col("timestamp") < end))
         return self
 
+    def each_week(self) -> LogPipeline:
+        """All weeks at once, each from its own lines only; undated lines belong to none.
+
+        ``user_id`` and ``flow`` then begin with the week's ``as_of``, the Sunday after it, so that nobody is the same user
+        in two weeks. ``split_weeks`` takes them apart again.
+        """
+        as_of = F.date_format(F.next_day(F.to_date("timestamp"), "Sunday"), "yyyy-MM-dd")
+        self.events, self.by = self.events.withColumn("as_of", as_of).filter("as_of is not null"), ("as_of",)
+        return self
+
     @cached_property
     def parsed(self) -> DataFrame:
         """The parsed events, written once: the identity map and the events both read them."""
@@ -66,7 +79,7 @@ class LogPipeline:
 
     @cached_property
     def id_map(self) -> DataFrame:
-        return ident.identity_map(self.parsed)
+        return ident.identity_map(self.parsed, self.by)
 
     @staticmethod
     def from_tables(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> "LogPipeline":
@@ -74,35 +87,37 @@ class LogPipeline:
 
     def resolve(self) -> DataFrame:
         """Valid events with user id and type, not materialised."""
-        return ident.resolve_users(ev.valid_events(self.parsed), self.id_map, self.site)
+        resolved = ident.resolve_users(ev.valid_events(self.parsed), self.id_map, self.site, self.by)
+        return resolved.withColumn("user_id", F.concat(*self.by, "user_id")).drop(*self.by) if self.by else resolved
 
-    @cached_property
-    def resolved(self) -> DataFrame:
-        return cut_lineage(self.resolve(), "resolved_events")
+    def _flow_events(self, lines: bool) -> seq.FlowEvents:
+        ordered = seq.in_order(seq.strong_events(self.resolve(), self.site), lines, self.site)
+        return seq.flow_events(cut_lineage(ordered, "ordered_events"), self.site)
 
     @cached_property
-    def _sequences(self) -> seq.FlowEvents:
-        return seq.flow_events(self.resolved, self.site)
+    def sequences(self) -> seq.FlowEvents:
+        return self._flow_events(lines=True)
 
     @property
     def debounced(self) -> DataFrame:
-        return self._sequences.debounced
+        return self.sequences.debounced
 
     @property
     def attached(self) -> DataFrame:
-        return self._sequences.attached
+        return self.sequences.attached
 
     @cached_property
     def flow_events(self) -> DataFrame:
-        written = cut_lineage(self._sequences.events, "flow_events")
-        self._sequences.release()
+        written = cut_lineage(self.sequences.events, "flow_events")
+        self.sequences.release()
         return written
 
     @cached_property
     def visit_events(self) -> DataFrame:
         """The flow events without their log lines, for results per visit, place or day."""
-        written = cut_lineage(self._sequences.events.drop("line", "received_ns"), "visit_events")
-        self._sequences.release()
+        sequences = self._flow_events(lines=False)
+        written = cut_lineage(sequences.events, "visit_events")
+        sequences.release()
         return written
 
     def kept_associations(self) -> DataFrame:
@@ -121,6 +136,12 @@ class LogPipeline:
         return flow_spans(self.visit_events, self.site)
 
 
+def split_weeks(flows: DataFrame) -> DataFrame:
+    """Visits of ``LogPipeline.each_week`` with ``as_of`` as a column of its own."""
+    return flows.withColumn("as_of", F.substring("user_id", 1, 10).cast("date")).withColumns(
+        {name: F.expr(f"substring({name}, 11)") for name in ("user_id", "flow")})
+
+
 def model_bundle(spark: SparkSession, data_dir: str, clean: DataFrame, site: SiteConfig = DEFAULT_SITE) -> str:
     """The folder for models trained on exactly these readings with these settings."""
     readings = clean.agg(F.count("*"), F.sum(F.xxhash64(*sorted(clean.columns)).cast("decimal(38,0)"))).first()
@@ -188,8 +209,11 @@ def debounce_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept associations numbered into visits."""
-    return LogPipeline.from_tables(spark, data_dir).kept_associations().select(
-        "received_ns", "line", "user_id", "timestamp", "flow_no", "flow")
+    p = LogPipeline.from_tables(spark, data_dir)
+    with temporary_stages() as keep:
+        numbered = keep(p.kept_associations().select("received_ns", "line", "user_id", "timestamp", "flow_no", "flow"))
+        p.sequences.release()
+    return numbered
 
 
 def attach_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,10 +230,11 @@ def flag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_rate_by_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of flow events per AP that are spikes."""
-    fe = LogPipeline.from_tables(spark, data_dir).visit_events
-    return (fe.groupBy("ap_name")
-            .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("spike").cast("long")).alias("spikes"))
-            .withColumn("spike_share", F.col("spikes") / F.col("events")))
+    with temporary_stages() as keep:
+        fe = LogPipeline.from_tables(spark, data_dir).visit_events
+        return keep(fe.groupBy("ap_name")
+                    .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("spike").cast("long")).alias("spikes"))
+                    .withColumn("spike_share", F.col("spikes") / F.col("events")))
 
 
 def classify_inout_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,35 +268,40 @@ def write_flows(flows: DataFrame, path: str) -> DataFrame:
 
 def visit_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per visit, with zone paths from the trained models; writes the flow table."""
-    p = LogPipeline.from_tables(spark, data_dir)
-    flows = p.flows(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
-    return write_flows(flows, output_dir(spark, "flow_table", data_dir))
+    with temporary_stages():
+        p = LogPipeline.from_tables(spark, data_dir)
+        flows = p.flows(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
+        return write_flows(flows, output_dir(spark, "flow_table", data_dir))
 
 
 def visit_flows_rule_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per visit, with zones by the fixed survey rule; writes the flow table."""
     maps = CatalogMaps.load(tables.read_catalog(spark, data_dir))
     rule = SurveyZones(clean_survey(tables.read_survey(spark, data_dir), maps), maps)
-    flows = LogPipeline.from_tables(spark, data_dir).flows(tables.read_thresholds(spark, data_dir), rule)
-    return write_flows(flows, output_dir(spark, "flow_table_rule_zones", data_dir))
+    with temporary_stages():
+        flows = LogPipeline.from_tables(spark, data_dir).flows(tables.read_thresholds(spark, data_dir), rule)
+        return write_flows(flows, output_dir(spark, "flow_table_rule_zones", data_dir))
 
 
 def log_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors per local day, from the raw lines without zone models."""
-    spans = LogPipeline.from_tables(spark, data_dir).spans()
-    return spans.groupBy(F.to_date("start_time").alias("date")).agg(F.count_distinct("user_id").alias("users"))
+    with temporary_stages() as keep:
+        spans = LogPipeline.from_tables(spark, data_dir).spans()
+        return keep(spans.groupBy(F.to_date("start_time").alias("date")).agg(F.count_distinct("user_id").alias("users")))
 
 
 def log_duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit lengths from the raw lines in the four report ranges."""
-    spans = LogPipeline.from_tables(spark, data_dir).spans()
-    return duration_distribution(spans.withColumn("duration_seconds", F.col("duration_us") / F.lit(1e6)))
+    with temporary_stages() as keep:
+        spans = LogPipeline.from_tables(spark, data_dir).spans()
+        return keep(duration_distribution(spans.withColumn("duration_seconds", F.col("duration_us") / F.lit(1e6))))
 
 
 def zone_dwell_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time actually spent in each zone, from the raw lines and the trained zone models."""
-    p = LogPipeline.from_tables(spark, data_dir)
-    zoned = p.zoned(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
     maps = CatalogMaps.load(tables.read_catalog(spark, data_dir))
-    return zone_dwell(zoned).select("zone", maps.label(F.col("zone")).alias("label"), "dwell_seconds", "visits",
-                                    "events")
+    with temporary_stages() as keep:
+        p = LogPipeline.from_tables(spark, data_dir)
+        zoned = p.zoned(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
+        return keep(zone_dwell(zoned).select("zone", maps.label(F.col("zone")).alias("label"), "dwell_seconds", "visits",
+                                             "events"))

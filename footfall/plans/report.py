@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.ml.models import ZoneModels
 from footfall.operators import archive as arc
-from footfall.operators import reports as rep
 from footfall.operators.catalog import CatalogMaps
-from footfall.plans.logs import LogPipeline, trained_models, write_flows
-from footfall.session import cut_lineage, fresh_dir, output_dir
+from footfall.operators.flows import FLOW_COLUMNS
+from footfall.operators.summary import summarise
+from footfall.plans.logs import LogPipeline, split_weeks, trained_models, write_flows
+from footfall.session import output_dir, temporary_stages
 from footfall.sources import tables
 from footfall.sources.syslog import read_log_csv, weekly_window
 
@@ -22,61 +23,6 @@ REPORT_COLUMNS = ["duration_distribution", "zone_avg_duration", "zone_hour_flow"
                   "subflows_2", "subflows_3", "unique_users_by_date", "avg_duration", "max_duration", "flow_count"]
 
 
-def _ordered_list(order: list[str], fields: list[str]) -> Column:
-    """All rows of a small metric as one array of structs, in the given order."""
-    keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(order)]
-    rows = F.array_sort(F.collect_list(F.struct(*keys, *[F.col(c) for c in fields])))
-    return F.transform(rows, lambda r: F.struct(*[r[c].alias(c) for c in fields]))
-
-
-def _as_map(key: Column, value: Column) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct(key, value)))
-
-
-def build_report(flows: DataFrame, maps: CatalogMaps, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """Fold the fifteen metrics of a prepared flow table into one row.
-
-    Every metric is a separate aggregation over ``flows``, which should be a
-    stored table; each reads only its own columns. Each metric is reduced to a one-column, one-row
-    frame; the frames are stacked and collapsed with ``first(ignorenulls)``,
-    so no join is needed to put them side by side.
-    """
-    grid = rep.zone_hour_flow(flows, maps)
-    totals = rep.flow_totals(flows)
-    parts = [
-        rep.duration_distribution(flows, site).agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("bucket", "flows"))), lambda r: r["flows"])
-            .alias("duration_distribution")),
-        rep.zone_avg_duration(flows, maps).agg(_as_map(F.col("label"), F.col("avg_duration_s"))
-                                               .alias("zone_avg_duration")),
-        grid.agg(_ordered_list(["zone", "hour"], ["zone", "hour", "flows"]).alias("zone_hour_flow")),
-        rep.zone_peak_info(grid).withColumn("_neg", -F.col("peak")).agg(
-            _ordered_list(["_neg", "zone"], ["zone", "peak", "peak_hour"]).alias("zone_peak_info")),
-        rep.zone_first_visits(flows, maps).agg(_as_map(F.col("zone"), F.col("first_visit_count"))
-                                               .alias("zone_first_visits")),
-        rep.zone_last_visits(flows, maps).agg(_as_map(F.col("zone"), F.col("last_visit_count"))
-                                              .alias("zone_last_visits")),
-        rep.top_multi_flows(flows, maps, 5, site).agg(
-            _ordered_list(["rank"], ["path", "flows"]).alias("top_multi_flows")),
-        rep.zone_appearance(flows, maps, 5).agg(
-            _ordered_list(["rank"], ["zone", "appearances"]).alias("zone_appearance")),
-        rep.hub_zones(flows, maps, 3).agg(_ordered_list(["rank"], ["zone", "appearances"]).alias("hub_zones")),
-        rep.top_subpaths(flows, maps, 2, 5, site).agg(
-            _ordered_list(["rank"], ["subpath", "occurrences"]).alias("subflows_2")),
-        rep.top_subpaths(flows, maps, 3, 5, site).agg(
-            _ordered_list(["rank"], ["subpath", "occurrences"]).alias("subflows_3")),
-        rep.unique_users_by_date(flows).agg(_as_map(F.col("date"), F.col("users")).alias("unique_users_by_date")),
-        totals.select("avg_duration"),
-        totals.select("max_duration"),
-        totals.select("flow_count"),
-    ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in REPORT_COLUMNS]) \
-        .withColumn("flow_count", F.coalesce("flow_count", F.lit(0)).cast("bigint"))
-
-
 def with_text_dates(report: DataFrame) -> DataFrame:
     """The report with the keys of ``unique_users_by_date`` written like 2025-12-01."""
     dated = F.map_from_entries(F.transform(F.map_entries("unique_users_by_date"), lambda e: F.struct(
@@ -99,7 +45,8 @@ def write_report_json(report: DataFrame, path: str) -> str:
 def flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen-metric report over the exported flow table."""
     flows = arc.prepare(tables.read_flow_archive(spark, data_dir))
-    return build_report(flows, CatalogMaps.load(tables.read_catalog(spark, data_dir)))
+    with temporary_stages() as keep:
+        return keep(summarise(flows, CatalogMaps.load(tables.read_catalog(spark, data_dir))))
 
 
 def publish_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +64,14 @@ def weekly_report(spark: SparkSession, data_dir: str, as_of: dt.date, models: Zo
     computed from that written table, which also cuts the long lineage.
     """
     lines = weekly_window(tables.read_raw_syslog(spark, data_dir), as_of, site.report_days, site)
-    models = models or trained_models(spark, data_dir, site)
-    flows = LogPipeline(lines, site).flows(tables.read_thresholds(spark, data_dir), models)
-    week = as_of.isoformat()
-    prepared = arc.prepare(write_flows(flows, output_dir(spark, f"weekly_flows/{week}", data_dir)))
     maps = CatalogMaps.load(tables.read_catalog(spark, data_dir), site)
-    report = build_report(prepared, maps, site).select(F.lit(as_of).alias("as_of"), *REPORT_COLUMNS)
-    report_path = output_dir(spark, f"weekly_report/{week}", data_dir)
-    write_report_json(report, report_path)
+    week = as_of.isoformat()
+    with temporary_stages() as keep:
+        models = models or trained_models(spark, data_dir, site)
+        flows = LogPipeline(lines, site).flows(tables.read_thresholds(spark, data_dir), models)
+        written = write_flows(flows, output_dir(spark, f"weekly_flows/{week}", data_dir))
+        report = keep(summarise(arc.prepare(written), maps, site).select(F.lit(as_of).alias("as_of"), *REPORT_COLUMNS))
+    write_report_json(report, output_dir(spark, f"weekly_report/{week}", data_dir))
     return report
 
 
@@ -133,18 +80,6 @@ def weekly_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_report(spark, data_dir, dt.date(2025, 12, 7))
 
 
-def _report_visits(pipeline: LogPipeline, models: ZoneModels, csv_path: str, data_dir: str,
-                   as_of: str | None = None) -> DataFrame:
-    """Visits of an export's lines → flow table → report → JSON document. Each ``as_of`` has its own files."""
-    spark, site, part = pipeline.events.sparkSession, pipeline.site, as_of or "all"
-    flows = pipeline.flows(tables.read_thresholds(spark, data_dir), models)
-    written = write_flows(flows, output_dir(spark, f"csv_flows/{part}", csv_path))
-    report = build_report(arc.prepare(written), CatalogMaps.load(tables.read_catalog(spark, data_dir), site), site)
-    report = cut_lineage(report, "csv_report")
-    write_report_json(report, output_dir(spark, f"csv_report/{part}", csv_path))
-    return with_text_dates(report)
-
-
 def csv_report(spark: SparkSession, csv_path: str, data_dir: str, as_of: dt.date | None = None,
                site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """The offline run: a CSV export of raw lines → visits → report, with its dates as text.
@@ -152,30 +87,35 @@ def csv_report(spark: SparkSession, csv_path: str, data_dir: str, as_of: dt.date
     All lines count, or with ``as_of`` those of the report's days before it, by event time. Writes the flow table and
     the JSON document.
     """
-    pipeline = LogPipeline(read_log_csv(spark, csv_path), site)
-    if as_of:
-        pipeline = pipeline.during(as_of, site.report_days)
-    return _report_visits(pipeline, trained_models(spark, data_dir, site), csv_path, data_dir,
-                          as_of.isoformat() if as_of else None)
+    part = as_of.isoformat() if as_of else "all"
+    maps = CatalogMaps.load(tables.read_catalog(spark, data_dir), site)
+    with temporary_stages() as keep:
+        pipeline = LogPipeline(read_log_csv(spark, csv_path), site)
+        if as_of:
+            pipeline = pipeline.during(as_of, site.report_days)
+        flows = pipeline.flows(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir, site))
+        written = write_flows(flows, output_dir(spark, f"csv_flows/{part}", csv_path))
+        report = keep(summarise(arc.prepare(written), maps, site))
+    write_report_json(report, output_dir(spark, f"csv_report/{part}", csv_path))
+    return with_text_dates(report)
 
 
 def backfill_reports(spark: SparkSession, csv_path: str, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """The report of every past week of a CSV archive, one row per ``as_of`` (the Sunday after the week) with visits.
 
     Lines belong to a week by event time; undated ones to none. Each week stands alone: its users and visits come from
-    its own lines only. The archive is parsed once and stored by week, and the weeks are then worked one after another.
+    its own lines only. The week is a key of every step, so all weeks go through the same jobs, however many there are.
+    Writes the flow table and the JSON documents, both by week.
     """
-    ends = F.next_day(F.to_date("timestamp"), "Sunday").cast("string")
-    events = LogPipeline(read_log_csv(spark, csv_path), site).events.withColumn("as_of", ends)
-    path = fresh_dir(spark, "stages", "archive_weeks")
-    events.filter("as_of is not null").write.partitionBy("as_of").parquet(path)
-    stored = spark.read.schema(events.schema).parquet(path)
-    weeks = [r.as_of for r in stored.select("as_of").distinct().orderBy("as_of").collect()]
-    models = trained_models(spark, data_dir, site)
-    reports = None
-    for as_of in weeks or ["1970-01-04"]:  # an archive without dated lines gives an empty table
-        week = LogPipeline.of_events(stored.filter(F.col("as_of") == as_of).drop("as_of"), site)
-        row = _report_visits(week, models, csv_path, data_dir, as_of).select(
-            F.lit(as_of).cast("date").alias("as_of"), *REPORT_COLUMNS)
-        reports = row if reports is None else reports.unionByName(row)
-    return reports.filter("flow_count > 0")
+    maps = CatalogMaps.load(tables.read_catalog(spark, data_dir), site)
+    with temporary_stages() as keep:
+        pipeline = LogPipeline(read_log_csv(spark, csv_path), site).each_week()
+        flows = split_weeks(pipeline.flows(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir, site)))
+        out = output_dir(spark, "csv_weekly_flows", csv_path)
+        weekly = flows.select(*FLOW_COLUMNS, "as_of")
+        weekly.hint("rebalance", "as_of").write.mode("overwrite").partitionBy("as_of").parquet(out)
+        written = spark.read.schema(weekly.schema).parquet(out)
+        reports = with_text_dates(keep(summarise(arc.prepare(written), maps, site, ("as_of",))))
+    (reports.select("as_of", F.to_json(F.struct(*REPORT_COLUMNS)).alias("json"))
+     .write.mode("overwrite").partitionBy("as_of").text(output_dir(spark, "csv_weekly_reports", csv_path)))
+    return reports.select("as_of", *REPORT_COLUMNS)

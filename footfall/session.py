@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
+import re
 import shutil
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins from runtime sizes (a
@@ -90,9 +96,11 @@ def output_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder a job writes ``name`` to for a given input folder.
 
     The same job on the same input always writes to the same folder, so a
-    re-run replaces its earlier output instead of adding to it.
+    re-run replaces its earlier output instead of adding to it. A path with a
+    scheme (``s3a://…``) is taken as it is.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    full = source if re.match(r"[A-Za-z][\w+.-]*:", source) else os.path.abspath(source)
+    tag = hashlib.sha1(full.encode()).hexdigest()[:12]
     return job_dir(spark, name, tag)
 
 
@@ -101,14 +109,59 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
+# Stages of this run that are still there: the thread that wrote each folder, and a function that removes it.
+_stages: dict[str, tuple[int, Callable[[], object]]] = {}
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back.
 
     Later stages then start from stored files: a lost executor costs a
     re-read, not a re-run of everything before, and a stage read by several
     branches is computed once. Parquet keeps the copy compressed and lets
-    each reader load only its columns.
+    each reader load only its columns. The folder is removed at the end of the
+    ``temporary_stages`` block around it, else when Python ends.
     """
-    path = fresh_dir(df.sparkSession, "stages", name)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stages", name)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    _stages[path] = threading.get_ident(), lambda: files.delete(folder, True)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _own_stages() -> set[str]:
+    """Stages of this thread; streams write theirs from others."""
+    return {path for path, (thread, _) in list(_stages.items()) if thread == threading.get_ident()}
+
+
+def remove_stages(paths: set[str]) -> None:
+    """Remove stages that no later step reads."""
+    for path in paths & _stages.keys():
+        with suppress(Py4JError, OSError):  # the session may have ended before its files were removed
+            _stages.pop(path)[1]()
+
+
+@contextmanager
+def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the stages written inside the block when it ends.
+
+    The block's result must not read them any more. It is either written elsewhere, or stored by the function that the
+    block is given.
+    """
+    before, results = _own_stages(), set()
+
+    def keep(result: DataFrame) -> DataFrame:
+        known = _own_stages()
+        stored = cut_lineage(result, "result")
+        results.update(_own_stages() - known)
+        return stored
+
+    try:
+        yield keep
+    finally:
+        remove_stages(_own_stages() - before - results)
+
+
+atexit.register(lambda: remove_stages(set(_stages)))

@@ -4,6 +4,7 @@ All log lines here are made up for the tests.
 """
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -261,19 +262,21 @@ def test_received_date_to_the_nanosecond(spark):
 
 
 def test_store_pages_with_bad_parts(spark):
-    from footfall.sources.loki import mark_pages, page_entries
+    from footfall.sources.loki import mark_pages, page_entries, quarantined_pages
 
-    # Made-up responses: a good one, one with text behind it, and one with a malformed entry beside a good one.
+    # Made-up responses: a good one, one with text behind it, one with a malformed entry beside a good one, and two that
+    # only lenient readers take for JSON.
     def body(values):
         return '{"status":"success","data":{"resultType":"streams","result":[{"stream":{"job":"j"},"values":[%s]}]}}' % values
 
     pages = spark.createDataFrame([(1, 200, body('["1","a"]')), (2, 200, body('["2","b"]') + "<html>"),
-                                   (3, 200, body('{"x":1},["3","c"]')), (4, 502, "<html>")],
+                                   (3, 200, body('{"x":1},["3","c"]')), (4, 502, "<html>"),
+                                   (5, 200, body('["5","e"]').replace('"', "'")), (6, 200, body('["6","f"],NaN'))],
                                   "page_id BIGINT, status INT, body STRING")
     marked = mark_pages(pages)
     assert {r.page_id for r in marked.filter("usable").collect()} == {1, 3}
-    assert {(r.page_id, r.received_ns, r.line) for r in page_entries(marked).collect() if r.line} == {
-        (1, 1, "a"), (3, 3, "c")}
+    assert {(r.page_id, r.received_ns, r.line) for r in page_entries(marked).collect()} == {(1, 1, "a"), (3, 3, "c")}
+    assert sorted(map(tuple, quarantined_pages(marked).collect())) == [(2, 200), (3, 200), (4, 502), (5, 200), (6, 200)]
 
 
 def test_shared_folder_stays_the_same(spark):
@@ -281,3 +284,37 @@ def test_shared_folder_stays_the_same(spark):
 
     assert shared_dir(spark) == shared_dir(spark)
     assert output_dir(spark, "x", "/data") == output_dir(spark, "x", "/data") != output_dir(spark, "x", "/other")
+
+
+def test_outputs_of_remote_tables_do_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
+    from footfall.session import output_dir
+
+    here = output_dir(spark, "x", "s3a://bucket/tables")
+    monkeypatch.chdir(tmp_path)
+    assert output_dir(spark, "x", "s3a://bucket/tables") == here
+
+
+def test_stages_are_removed_but_for_results(spark):
+    from footfall.session import cut_lineage, temporary_stages
+
+    outside = cut_lineage(spark.range(3), "outside")
+    with temporary_stages() as keep:
+        stage = cut_lineage(spark.range(5), "inside")
+        result = keep(stage.filter("id > 1"))
+        folders = [os.path.dirname(df.inputFiles()[0].removeprefix("file://")) for df in (outside, stage, result)]
+        assert all(map(os.path.isdir, folders))
+    assert [os.path.isdir(f) for f in folders] == [True, False, True]
+    assert (outside.count(), result.count()) == (3, 3)
+
+
+def test_ties_between_users_of_a_device_go_to_the_smallest_line(spark):
+    # Two made-up logins at one instant, one of them a later copy, and a third user whose line is older.
+    lines = [log_line(9, identity="b@x"), log_line(9, identity="a@x"), log_line(1, identity="c@x"),
+             log_line(3, mac="02:00:00:00:00:09", identity="d@x")]
+    rows = [(5, lines[0]), (5, lines[1]), (1, lines[2]), (1, lines[3])]
+    events = ev.parse_events(spark.createDataFrame(rows, "received_ns BIGINT, line STRING"))
+    users = {r.client_mac[-2:]: r.mapped_user for r in ident.identity_map(events).collect()}
+    assert users == {"01": "a", "09": "d"}
+    weekly = events.withColumn("week", F.col("timestamp") > F.lit("2025-05-12 09:00:02").cast("timestamp_ntz"))
+    users = {(r.week, r.client_mac[-2:]): r.mapped_user for r in ident.identity_map(weekly, ("week",)).collect()}
+    assert users == {(False, "01"): "c", (True, "01"): "a", (True, "09"): "d"}

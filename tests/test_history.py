@@ -45,3 +45,10 @@ def test_unfinished_merge_is_ignored(spark, tmp_path):
     assert minutes(spark, history) == [("u", 1, 5)]
     merge_history(spark, history, exported(spark, ("u", 1, 6, 2)))
     assert minutes(spark, history) == [("u", 1, 6)]
+
+
+def test_history_of_nothing_is_empty(spark, tmp_path):
+    history = str(tmp_path / "history")
+    merge_history(spark, history, exported(spark, ("u", 1, 5, 1)).limit(0))
+    found = read_history(spark, history)
+    assert found.count() == 0 and found.dtypes == exported(spark, ("u", 1, 5, 1)).dtypes

@@ -57,6 +57,15 @@ def test_holdout_split_is_exact(survey):
     assert train.join(test, "reading_id").count() == 0
 
 
+def test_small_zones_share_the_test_rows_of_their_side(spark):
+    # Five made-up zones of a few readings each: rounding each zone alone would test 5 of 19.
+    rows = [(i, zone, "inside") for i, zone in enumerate("AAABBBCCCDDDEEEEEEE")]
+    clean = spark.createDataFrame(rows, "reading_id BIGINT, zone STRING, side STRING")
+    train, test = holdout_split(clean)
+    assert (train.count(), test.count()) == (15, 4)
+    assert max(counts(test).values()) <= 2
+
+
 def test_models_learn_and_round_trip(spark, survey, tmp_path):
     models = ZoneModels.train(survey)
     features = survey.select("ap_name", "band", "rssi", F.col("side").alias("inout"), F.col("zone").alias("truth"))

@@ -9,7 +9,7 @@ def plan(df):
 
 def test_visit_pipeline_has_no_row_or_group_python(spark, tiny):
     p = logs.LogPipeline.from_tables(spark, tiny)
-    for df in (p.resolve(), p._sequences.events, p.spans()):
+    for df in (p.resolve(), p.sequences.events, p.spans()):
         text = plan(df)
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert python_node not in text

@@ -37,12 +37,12 @@ def visits(values, gap=600):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(times, st.sampled_from([1, 7, 900]))
-def test_debounce_and_numbering_match_sequential_rules(spark, values, chunk):
+@given(times, st.sampled_from([1, 7, 900]), st.sampled_from([3, 1_000_000]))
+def test_debounce_and_numbering_match_sequential_rules(spark, values, chunk, rows):
     lines = [log_line(t, mac="02:00:00:00:00:0a") for t in values]
     events = ev.parse_events(lines_frame(spark, lines).repartition(3))
     resolved = ident.resolve_users(events, ident.identity_map(events))
-    site = SiteConfig(chunk_seconds=chunk)
+    site = SiteConfig(chunk_seconds=chunk, chunk_rows=rows)
     fe = seq.flow_events(resolved, site)
     first = min(values)
     kept = fe.attached.filter("is_kept").select("timestamp", "flow_no").orderBy("timestamp").collect()
@@ -53,8 +53,8 @@ def test_debounce_and_numbering_match_sequential_rules(spark, values, chunk):
     assert all(g > 7.5 for g in gaps)
 
 
-@pytest.mark.parametrize("pattern", ["periodic", "jittered", "dense"])
-def test_long_burst_across_many_chunks(spark, pattern):
+@pytest.mark.parametrize(("pattern", "rows"), [("periodic", 1_000_000), ("jittered", 20), ("dense", 1_000_000), ("dense", 100)])
+def test_long_burst_across_many_chunks(spark, pattern, rows):
     # A made-up device associating every few seconds for over an hour: one burst over many chunks.
     rng = random.Random(11)
     if pattern == "periodic":
@@ -69,9 +69,23 @@ def test_long_burst_across_many_chunks(spark, pattern):
     lines = [log_line(t, mac="02:00:00:00:00:0b") for t in values]
     events = ev.parse_events(lines_frame(spark, lines).repartition(4))
     resolved = ident.resolve_users(events, ident.identity_map(events))
-    fe = seq.flow_events(resolved, SiteConfig(chunk_seconds=60))
+    fe = seq.flow_events(resolved, SiteConfig(chunk_seconds=60, chunk_rows=rows))
     kept = sorted(r.us for r in fe.debounced.filter("kept").select("us").collect())
     base = min(r.us for r in fe.debounced.select("us").collect())
     got = [u - base for u in kept]
     assert got == [round((t - min(values)) * 1e6) for t in greedy(values)]
     assert fe.debounced.count() == len(values)
+
+
+def test_chunks_follow_a_busy_device(spark):
+    # A made-up device sends most rows, nearly all of them within one minute.
+    rng = random.Random(3)
+    busy = [round(rng.gauss(300, 10), 3) for _ in range(5000)]
+    lines = [log_line(t, mac="02:00:00:00:00:0b") for t in busy] + [log_line(t) for t in range(0, 900, 90)]
+    events = ev.parse_events(lines_frame(spark, lines))
+    strong = seq.strong_events(ident.resolve_users(events, ident.identity_map(events)))
+    placed = seq.in_order(strong, site=SiteConfig(chunk_rows=400)).cache()
+    sizes = [r["count"] for r in placed.groupBy("user_id", "chunk").count().collect()]
+    assert max(sizes) <= 400 and len(sizes) >= 5000 / 400 and sum(sizes) == len(lines)
+    rows = placed.orderBy("user_id", "chunk", "seq").select("user_id", "us").collect()
+    assert rows == sorted(rows)

@@ -5,7 +5,8 @@ import datetime as dt
 
 from footfall.operators import archive as arc
 from footfall.operators.catalog import CatalogMaps
-from footfall.plans.report import backfill_reports, build_report, report_json
+from footfall.operators.summary import summarise
+from footfall.plans.report import backfill_reports, report_json
 from tests.support import log_line
 
 CATALOG = [("1", "Door one", "Door one", "outside"), ("6", "Door six", "Door six", "outside"),
@@ -27,7 +28,7 @@ def flows(spark):
 def test_report(spark):
     maps = CatalogMaps.load(spark.createDataFrame(CATALOG, "zone STRING, label STRING, entrance_group STRING, "
                                                            "side STRING"))
-    r = build_report(flows(spark), maps).first()
+    r = summarise(flows(spark), maps).first()
     assert r.duration_distribution == [1, 1, 0, 1]
     assert r.zone_avg_duration == {"Door one": 300.0, "Area A": 1800.0, "Lounge": 60.0}
     grid = {(x.zone, x.hour): x.flows for x in r.zone_hour_flow}
@@ -46,13 +47,32 @@ def test_report(spark):
         [("1 → A → H", 1), ("A → H → A", 1), ("H → A → 1", 1)]
     assert r.unique_users_by_date == {dt.date(2025, 5, 12): 2, dt.date(2025, 5, 13): 1}
     assert (r.avg_duration, r.max_duration, r.flow_count) == (720.0, 1800.0, 3)
-    assert '"flow_count":3' in report_json(build_report(flows(spark), maps)).first().json
+    assert '"flow_count":3' in report_json(summarise(flows(spark), maps)).first().json
+
+
+def test_zones_of_one_label_count_together(spark):
+    twins = [(zone, "Hall" if zone in "AL" else label, group, side) for zone, label, group, side in CATALOG]
+    maps = CatalogMaps.load(spark.createDataFrame(twins, "zone STRING, label STRING, entrance_group STRING, side STRING"))
+    r = summarise(flows(spark), maps).first()
+    assert r.zone_avg_duration == {"Door one": 300.0, "Hall": 930.0}
+    assert [x.zone for x in r.zone_appearance] == ["1", "A", "H", "L"]
+
+
+def test_reports_of_several_weeks_equal_those_of_each(spark):
+    maps = CatalogMaps.load(spark.createDataFrame(CATALOG, "zone STRING, label STRING, entrance_group STRING, "
+                                                           "side STRING"))
+    weekly = flows(spark).selectExpr("*", "user_id = 'u1' as week")
+    reports = {r.week: r.asDict(recursive=True) for r in summarise(weekly, maps, by=("week",)).collect()}
+    assert reports.keys() == {False, True}
+    for week, report in reports.items():
+        alone = summarise(weekly.filter(f"week = {week}").drop("week"), maps).first().asDict(recursive=True)
+        assert report == {"week": week} | alone
 
 
 def test_empty_report(spark):
     maps = CatalogMaps.load(spark.createDataFrame(CATALOG, "zone STRING, label STRING, entrance_group STRING, "
                                                            "side STRING"))
-    r = build_report(flows(spark).limit(0), maps).first()
+    r = summarise(flows(spark).limit(0), maps).first()
     assert r.flow_count == 0 and r.avg_duration is None and r.duration_distribution == [0, 0, 0, 0]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SITE, SiteConfig
+from footfall.sources.csv_records import read_column
 
 NS_PER_SECOND = 1_000_000_000
 EPOCH = dt.datetime(1970, 1, 1)
@@ -70,15 +71,9 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
 
     RFC 4180 quoting (doubled quotes, quoted commas and line breaks); text is
     kept exactly, and an empty field stays an empty string. Other columns are
-    ignored.
+    ignored. A large file is read by many tasks.
     """
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "\u0000").option("emptyValue", "")
-            .option("inferSchema", False).option("enforceSchema", False)
-            .csv(path)
-            .select(F.col("Line").alias("line")))
+    return read_column(spark, path, "Line").withColumnRenamed("Line", "line")
 
 
 # DuckDB statements over the stored tables, stating what the jobs above return.

@@ -43,7 +43,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Executors have grown over the earlier stages, so workers remember fewer pieces here than in a job of its own.
     """
-    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), capacity=500_000)
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), capacity=100 << 20)
 
 
 STAGES = [

@@ -109,6 +109,13 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or ())
+
+
 # Stages of this run that are still there: the thread that wrote each folder, and a function that removes it.
 _stages: dict[str, tuple[int, Callable[[], object]]] = {}
 
@@ -143,6 +150,12 @@ def remove_stages(paths: set[str]) -> None:
             _stages.pop(path)[1]()
 
 
+def drop_stage(stage: DataFrame) -> None:
+    """Remove a stage that a newer one replaces."""
+    names = {os.path.basename(os.path.dirname(file)) for file in stage.inputFiles()[:1]}
+    remove_stages({path for path in _own_stages() if os.path.basename(path) in names})
+
+
 @contextmanager
 def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the stages written inside the block when it ends.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.session import ship_package
+from footfall.session import cut_lineage, ship_package
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
@@ -21,6 +23,29 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
+PASS_BLOCKS = 16
+
+
+def search_in_blocks(rows: DataFrame, asked: DataFrame, key: list[str], blocks: int, name: str,
+                     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str,
+                     how: str = "left") -> DataFrame:
+    """Run ``function`` on each row beside every block of a query set, whose rows are in the array ``name``.
+
+    ``asked`` is dealt over ``blocks`` by ``key``, so that a block stays small. Blocks are broadcast, and rows are never
+    shuffled for them. At most ``PASS_BLOCKS`` are broadcast at once; with more, each pass over the rows is written.
+    """
+    dealt = asked.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
+    found = []
+    for first in range(0, blocks, PASS_BLOCKS):
+        last = min(first + PASS_BLOCKS, blocks) - 1
+        grouped = dealt.filter(F.col("block").between(first, last)).groupBy("block").agg(
+            F.collect_list(F.struct(*asked.columns)).alias(name))
+        beside = rows.withColumn("block", F.explode(F.sequence(F.lit(first), F.lit(last)))).join(F.broadcast(grouped), "block", how)
+        part = map_batches(beside, function, schema)
+        found.append(part if blocks <= PASS_BLOCKS else cut_lineage(part, "block_results"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def byte_texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column; null reads as the empty text."""
     return column.cast(pa.binary()).fill_null(b"").to_pylist()

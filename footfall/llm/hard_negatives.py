@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import map_batches
+from footfall.llm.batches import map_batches, search_in_blocks
 from footfall.llm.vectors import finite_vectors, scaled
 from footfall.session import cut_lineage
 
@@ -163,11 +163,9 @@ def mine(vectors: DataFrame, is_anchor: Callable[[Column], Column], id_column: s
 
     def candidates(asked: DataFrame, pick: Callable, negative: bool) -> DataFrame:
         """Each chunk beside every block of anchors."""
-        block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
-        grouped = asked.groupBy(block).agg(F.collect_list(F.struct(*asked.columns)).alias("anchors"))
-        beside = chunks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-        return map_batches(beside.join(grouped, "block"), partial(_candidates, size=size, scale=scale, pick=pick, negative=negative),
-                           "anchor long, score long, id long, key binary")
+        return search_in_blocks(chunks, asked, ["id"], blocks, "anchors", partial(
+            _candidates, size=size, scale=scale, pick=pick, negative=negative), "anchor long, score long, id long, key binary",
+            how="inner")
 
     best = Window.partitionBy("anchor").orderBy(F.desc("score"), "id")
     near = cut_lineage(candidates(anchors, partial(_first, n=positives), False).withColumn("place", F.row_number().over(best))

@@ -115,7 +115,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text:
     ids, 16 bits each if the vocabulary allows, else 32), ``ids_crc32`` (of the ids at 32 bits), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (tokens before the piece in its sequence, without gaps). Each document is followed by
     ``end_id``, so a null or empty text is one token. Repeated rows and null ids are packed like any other row.
-    ``capacity`` is the number of encoded pieces that a worker remembers: fewer take less memory and more time.
+    ``capacity`` is how many bytes of encoded pieces a worker remembers: fewer take less memory and more time.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     placed = cut_lineage(map_batches(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import unicodedata
 from array import array
 from functools import lru_cache
@@ -20,7 +21,12 @@ from tokenizers import Tokenizer
 #: Pre-token pattern of byte-level BPE vocabularies.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CUT = re.compile(r" (?=\S)")
-CAPACITY = 1_500_000  # remembered pieces, about 350 MB
+CAPACITY = 300 << 20  # bytes of remembered pieces
+ENTRY_BYTES = 100  # what a dictionary takes for an entry, apart from its key and value
+LONGEST = 256  # longer pieces hardly ever repeat and aren't remembered
+# Characters that came after version 3.2 of Unicode: Python and the library may know different ones.
+NEWER = re.compile("[" + "".join(re.escape(chr(c)) for c in range(0x80, 0xD800) if unicodedata.ucd_3_2_0.category(chr(c)) == "Cn")
+                   + "\ue000-\U0010ffff]")
 
 
 @lru_cache(maxsize=1)
@@ -48,14 +54,25 @@ def pre_tokens(pattern: regex.Pattern, piece: str) -> list[str]:
 
 
 class Memo(dict):
+    """Remembers what it made for each text, up to a number of bytes."""
+
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.bytes = make, 0
 
     def __missing__(self, key):
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) <= LONGEST:
+            self[key] = value
+            self.bytes += sys.getsizeof(key) + sys.getsizeof(value) + ENTRY_BYTES
         return value
 
+    def keep_within(self, capacity: int) -> None:
+        """Forget everything if it takes more than ``capacity`` bytes."""
+        if self.bytes > capacity:
+            self.clear()
+            self.bytes = 0
+
 
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer of the tokenizers library, without added special tokens.
@@ -86,9 +103,8 @@ class PieceEncoder:
         return array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        # The library lower-cases character by character, which differs for a final sigma only. Letters beyond the basic
-        # plane are still being added, and libraries differ in which they know.
-        if any(s in piece for s in self.special) or max(piece, default="") > "\uffff" or (
+        # The library lower-cases character by character, which differs for a final sigma only.
+        if any(s in piece for s in self.special) or (not piece.isascii() and NEWER.search(piece)) or (
                 "Lowercase" in self.normal and "Σ" in piece):
             return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if "NFC" in self.normal:
@@ -104,8 +120,7 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         for memo in (self.words, self.pieces):
-            if len(memo) > self.capacity:
-                memo.clear()
+            memo.keep_within(self.capacity)
         first, *rest = CUT.split(text)
         return self._piece(first) + b"".join(map(self.pieces.__getitem__, rest))
 

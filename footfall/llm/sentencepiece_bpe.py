@@ -84,8 +84,7 @@ class RankCodec:
 
     def encode(self, text: str) -> array:
         for memo in (self.words, self.pieces):
-            if len(memo) > CAPACITY:
-                memo.clear()
+            memo.keep_within(CAPACITY)
         first, *rest = CUT.split(text)
         return array("I", self._piece(first) + b"".join(map(self.pieces.__getitem__, rest)))
 

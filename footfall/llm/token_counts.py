@@ -31,7 +31,7 @@ from footfall.llm.pieces import BYTE_LEVEL_PATTERN, CUT, Memo, byte_characters,
 
 CHUNK = 1 << 16
 STATES = 400_000  # compiled transitions kept
-CAPACITY = 800_000  # remembered pieces
+CAPACITY = 160 << 20  # bytes of remembered pieces
 
 
 class CountTransducer:
@@ -145,8 +145,7 @@ class TokenCounter:
 
     def count(self, text: str) -> int:
         for memo in (self.words, self.pieces, self.transducer.fits):
-            if len(memo) > CAPACITY:
-                memo.clear()
+            memo.keep_within(CAPACITY)
         parts = self.special.split(text)
         total = len(parts) - 1
         for part in parts:

@@ -9,6 +9,7 @@ file of sequences, one of ``id, start, length`` says where its documents lie.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,11 @@ from footfall.llm.pieces import encoder, tokenizer_spec
 ROWS = 256  # sequences in a record batch
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder or file as Spark names it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _write(batches: Iterator[pa.RecordBatch], folder: str, spec: str, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
     """Write one task's documents; returns one row that names the files.
 
@@ -35,7 +41,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, spec: str, end_id: in
     encode, end = encoder(spec).encode, np.uint32(end_id).tobytes()
     kind = np.uint16 if encoder(spec).tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
     schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.bool_(), length)})
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = file_system(folder)
     name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
     room, total, index = length * ROWS, 0, None
     waiting = np.zeros(0, kind)
@@ -79,7 +85,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_column: s
     Returns the files in order: ``file``, ``tokens`` and ``start`` (tokens in earlier files). A null or empty text is one
     token. Rows with equal ids are ordered by their texts, and null ids come first.
     """
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = file_system(folder)
     store.create_dir(path)
     ordered = (docs.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id", "text"))
@@ -96,7 +102,7 @@ class Sequences:
     """Random access to the sequences of one file, as views of the mapped file where it is local."""
 
     def __init__(self, file: str):
-        self.store, path = fs.FileSystem.from_uri(file)
+        self.store, path = file_system(file)
         local = isinstance(self.store, fs.LocalFileSystem)
         self.source = pa.memory_map(f"{path}.arrow") if local else self.store.open_input_file(f"{path}.arrow")
         self.batches = list(pa.ipc.open_stream(self.source))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import map_batches
 from footfall.llm.vectors import finite_vectors, scaled
-from footfall.session import cut_lineage
+from footfall.session import cut_lineage, drop_stage
 
 STATE = "whole binary, entry binary, near binary, low binary, error long, sums array<long>, depth array<long>"
 SLICE = 4096
@@ -176,7 +176,9 @@ def compress(vectors: DataFrame, id_column: str = "vec_id", vector: str = "embed
     state, moved = kept, None
     for turn in range(rounds + 1):
         step = partial(_round, books=books, b=b, before=before, moved=moved, scale=scale)
-        state = cut_lineage(map_batches(state, step, f"{columns}, {STATE}"), "vector_codes")
+        older, state = state, cut_lineage(map_batches(state, step, f"{columns}, {STATE}"), "vector_codes")
+        if turn:
+            drop_stage(older)
         rows = state.filter("sums is null")
         if turn == rounds:
             break

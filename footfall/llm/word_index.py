@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import byte_texts, map_batches
+from footfall.llm.batches import byte_texts, map_batches, search_in_blocks
 from footfall.session import cut_lineage
 
 SHARD_BYTES = 8 << 20
@@ -201,14 +201,10 @@ def find_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     index = build_index(docs, id_column, text)
     known = items.select(F.col(item_column).alias("item"), F.col(item_text).cast("string").alias("text"))
     blocks = -(-(known.agg(F.sum(F.length("text"))).first()[0] or 1) // BLOCK_CHARS)
-    grouped = known.groupBy(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("item", "text")).alias("items"))
-    beside = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(
-        grouped, "block", "left")
-    match = f"struct<item:{items.schema[item_column].dataType.simpleString()},start:int,end:int,exact:boolean>"
-    found = map_batches(beside, partial(_search, length=window, slop=slop),
-                        f"shard long, at int, id {docs.schema[id_column].dataType.simpleString()}, n_words long, "
-                        f"matches array<{match}>")
+    kind, item_kind = (t.dataType.simpleString() for t in (docs.schema[id_column], items.schema[item_column]))
+    found = search_in_blocks(index, known, known.columns, blocks, "items", partial(_search, length=window, slop=slop),
+                             f"shard long, at int, id {kind}, n_words long, "
+                             f"matches array<struct<item:{item_kind},start:int,end:int,exact:boolean>>")
     if blocks > 1:
         found = found.groupBy("shard", "at").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"),
                                                  F.flatten(F.collect_list("matches")).alias("matches"))

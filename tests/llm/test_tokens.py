@@ -15,7 +15,7 @@ from footfall.llm.packing import pack
 from footfall.llm.pieces import BYTE_LEVEL_PATTERN, PieceEncoder, tokenizer_path, tokenizer_spec
 from footfall.llm.sentencepiece_bpe import RankCodec, encode_documents
 from footfall.llm.token_counts import TokenCounter, count_tokens
-from footfall.llm.token_file import Sequences, read_documents, write_tokens
+from footfall.llm.token_file import Sequences, file_system, read_documents, write_tokens
 from footfall.session import fresh_dir
 
 BYTES, WORDS, RANKS = map(tokenizer_path, ("byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"))
@@ -47,6 +47,30 @@ def test_pieces_give_the_ids_of_whole_texts(libraries, text):
     assert libraries["codec"].decode(ids) == text.encode()
 
 
+def test_every_character_is_encoded_as_by_the_library(libraries):
+    own, library = libraries[WORDS]
+    texts = [f"a{chr(c)}b {chr(c)}1" for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    found = library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, f in zip(texts, found) if np.frombuffer(own.encode(t), np.uint32).tolist() != f.ids] == []
+
+
+def test_remembered_pieces_are_bounded_by_their_bytes():
+    # Made-up text without spaces, and many long pieces that never repeat.
+    own = PieceEncoder(tokenizer_spec(BYTES), capacity=200_000)
+    library = Tokenizer.from_file(BYTES)
+    for text in ("日本語" * 30_000, " ".join("日" * 90 + str(i) for i in range(900)), "x" * 3000, " ".join(map(str, range(3000)))):
+        assert np.frombuffer(own.encode(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+        own.encode("")
+        for memo in (own.words, own.pieces):
+            assert memo.bytes <= 200_000 and sum(len(k) + len(v) for k, v in memo.items()) <= memo.bytes
+
+
+def test_folders_are_named_as_spark_names_them(tmp_path):
+    assert file_system(str(tmp_path))[1] == str(tmp_path)
+    store, path = file_system("s3a://bucket/tokens?region=us-east-1")
+    assert (store.type_name, path) == ("s3", "bucket/tokens")
+
+
 def test_counts_and_round_trip_of_documents(odd_docs, odd_rows, libraries, no_docs):
     library = libraries[BYTES][1]
     want = Counter((r[0], len((r[1] or "").encode()), n, n > 512) for r in odd_rows

@@ -88,6 +88,7 @@ def plain_negatives(rows, scale=256):
 @pytest.mark.parametrize("scale", [256, 1])
 def test_hard_negatives_equal_a_plain_search(spark, monkeypatch, scale):
     monkeypatch.setattr("footfall.llm.hard_negatives.BLOCK_ANCHORS", 7)
+    monkeypatch.setattr("footfall.llm.batches.PASS_BLOCKS", 2 if scale == 1 else 16)
     rows = vectors(600)
     odd = [*ODD[:5], (None, rows[0][1], 1, "x", "y")]
     found = mine(spark.createDataFrame(rows + odd, SCHEMA).repartition(5), lambda i: i % 20 == 0, scale=scale)

@@ -46,6 +46,7 @@ def items(passages, odd_rows):
 @pytest.mark.parametrize(("slop", "chars"), [(0, 1 << 20), (2, 1 << 20), (2, 500)])
 def test_passages_equal_a_plain_search(spark, odd_docs, odd_rows, items, monkeypatch, slop, chars):
     monkeypatch.setattr(word_index, "BLOCK_CHARS", chars)
+    monkeypatch.setattr("footfall.llm.batches.PASS_BLOCKS", 3)
     found = find_passages(odd_docs, spark.createDataFrame([(*i, "x") for i in items], ITEMS), slop=slop)
     assert found.columns == ["doc_id", "n_words", "n_hit", "matches"]
     got = sorted((str(r.doc_id), r.n_words, r.n_hit, sorted({m.item for m in r.matches if m.exact}),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from footfall.config import DEFAULT_SITE, SiteConfig
 from footfall.ml.models import INSIDE_FOREST, OUTSIDE_FOREST, ZoneModels
 from footfall.ml.survey import clean_survey
+from footfall.operators import crowding
 from footfall.operators import events as ev
 from footfall.operators import identity as ident
 from footfall.operators import sequences as seq
@@ -305,3 +306,11 @@ def zone_dwell_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
         zoned = p.zoned(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
         return keep(zone_dwell(zoned).select("zone", maps.label(F.col("zone")).alias("label"), "dwell_seconds", "visits",
                                              "events"))
+
+
+def zone_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most and mean people at the same moment per zone and hour, with the event zones of ``zone_dwell_seconds``."""
+    with temporary_stages() as keep:
+        p = LogPipeline.from_tables(spark, data_dir)
+        zoned = p.zoned(tables.read_thresholds(spark, data_dir), trained_models(spark, data_dir))
+        return keep(crowding.zone_crowding(zoned))

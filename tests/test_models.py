@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.ml.balance import random_oversample, smote
+from footfall.ml.balance import mixed_neighbours, random_oversample, smote
 from footfall.ml.models import ZoneModels, holdout_split
 from footfall.plans.logs import model_bundle
 
@@ -50,6 +50,35 @@ def test_smote_balances_between_neighbours(survey):
     assert synth.filter((F.col("rssi") < F.col("lo")) | (F.col("rssi") > F.col("hi"))).count() == 0
 
 
+def test_mixed_neighbours_match_all_pairs(spark):
+    # Made-up readings of two zones over three APs and two bands, with many equal signals.
+    rows = [(i, "AB"[i % 7 == 0], f"ap{i * i % 3}", [2, 5][i * 5 % 11 % 2], float(i * 37 % 23)) for i in range(90)]
+    rows += [(100, "A", "ap7", 2, 9.5), (101, "B", "ap0", 6, 11.5), (102, "A", "ap1", 6, 30.0)]
+    distinct, alone = {r[1:] for r in rows}, 0
+    df = spark.createDataFrame(rows, "reading_id BIGINT, zone STRING, ap_name STRING, band INT, rssi DOUBLE")
+    for r in mixed_neighbours(df, "zone", 4).collect():
+        signals = [x[4] for x in rows if x[1] == r.zone]
+        mean = sum(signals) / len(signals)
+        spread = sum((x - mean) ** 2 for x in signals) / len(signals)
+        others = [p[1:] for p in distinct if p[0] == r.zone and p[1:] != (r.ap_name, r.band, r.rssi)]
+        others = [p for p in others if p[:2] == (r.ap_name, r.band)] or others
+        alone += others[0][:2] != (r.ap_name, r.band)
+        want = sorted((x - r.rssi) ** 2 + ((ap != r.ap_name) + (band != r.band)) * spread for ap, band, x in others)[:4]
+        assert [n.distance for n in r.neighbours] == pytest.approx(want)
+        assert all((r.zone, n.ap_name, n.band, n.rssi) in distinct for n in r.neighbours)
+    assert alone >= 3
+
+
+def test_smote_moves_a_reading_that_is_alone_on_its_ap(spark):
+    # Made up: zone B has one reading on ap9 and two on ap1; zone A is the large class.
+    rows = [(i, "A", "ap1", 5, 30.0 + i) for i in range(12)]
+    rows += [(20, "B", "ap9", 2, 40.0), (21, "B", "ap1", 5, 50.0), (22, "B", "ap1", 5, 60.0)]
+    df = spark.createDataFrame(rows, "reading_id BIGINT, zone STRING, ap_name STRING, band INT, rssi DOUBLE")
+    moved = smote(df).filter("synthetic and reading_id = 20").collect()
+    assert moved and all((r.ap_name, r.band) == ("ap1", 5) and 40 <= r.rssi < 60 for r in moved)
+    assert any(r.rssi > 40 for r in moved)
+
+
 def test_holdout_split_is_exact(survey):
     train, test = holdout_split(survey, seed=5)
     sides = {r.side: r["count"] for r in test.groupBy("side").count().collect()}

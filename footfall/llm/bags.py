@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 PASSAGE_BYTES = 512
+BLOCK_BYTES = 4096 * PASSAGE_BYTES  # text whose features are in memory at once while scoring
 PAIR_BITS = 12
 N_FEATURES = 256 + 3
 
@@ -39,6 +42,29 @@ def passages(texts: list[bytes], size: int = PASSAGE_BYTES) -> tuple[np.ndarray,
     return features, counts
 
 
+def blocks(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of at most ``size`` bytes; longer texts are cut between passages."""
+    block, room = [], size
+    for text in texts:
+        for at in range(0, max(1, len(text)), size):
+            piece = text[at:at + size]
+            if len(piece) > room or len(block) == 256:
+                yield block
+                block, room = [], size
+            block.append(piece)
+            room -= len(piece)
+    if block:
+        yield block
+
+
+def spread_passages(text: bytes, most: int, size: int = PASSAGE_BYTES) -> bytes:
+    """The text, or ``most`` passages evenly spread over a longer one."""
+    n = -(-len(text) // size)
+    if n <= most:
+        return text
+    return b"".join(text[i * size:(i + 1) * size] for i in np.linspace(0, n - 1, most).astype(int).tolist())
+
+
 class AttentionClassifier:
     """A document's label from its passages: encode each, weight them by learned gated attention, score the mean.
 
@@ -54,16 +80,23 @@ class AttentionClassifier:
         self.mean = np.zeros(N_FEATURES, np.float32)
         self.scale = np.ones(N_FEATURES, np.float32)
 
-    def _forward(self, x: np.ndarray, first: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    def _encode(self, x: np.ndarray) -> dict[str, np.ndarray]:
         p = self.weights
         h = np.tanh(x @ p["W"][:-1] + p["W"][-1])
         tanh, gate = np.tanh(h @ p["V"]), 1 / (1 + np.exp(-(h @ p["U"])))
-        logit = (tanh * gate) @ p["w"]
+        return {"h": h, "tanh": tanh, "gate": gate, "logit": (tanh * gate) @ p["w"]}
+
+    def _pool(self, h: np.ndarray, logit: np.ndarray, first: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        p = self.weights
         power = np.exp(logit - np.repeat(np.maximum.reduceat(logit, first), counts))
         attention = power / np.repeat(np.add.reduceat(power, first), counts)
         z = np.add.reduceat(attention[:, None] * h, first, axis=0)
         score = 1 / (1 + np.exp(-np.clip(z @ p["c"][:-1] + p["c"][-1], -30, 30)))
-        return {"h": h, "tanh": tanh, "gate": gate, "attention": attention, "z": z, "score": score}
+        return {"attention": attention, "z": z, "score": score}
+
+    def _forward(self, x: np.ndarray, first: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        encoded = self._encode(x)
+        return encoded | self._pool(encoded["h"], encoded["logit"], first, counts)
 
     def _gradients(self, x: np.ndarray, first: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> dict:
         p, f = self.weights, self._forward(x, first, counts)
@@ -102,6 +135,15 @@ class AttentionClassifier:
                     self.weights[k] -= (rate * (1 - epoch / epochs) * (change + decay * self.weights[k])).astype(np.float32)
         return self
 
-    def scores(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        x = np.clip((features - self.mean) / self.scale, -8, 8)
-        return self._forward(x, np.cumsum(counts) - counts, counts)["score"].astype(np.float64)
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """Scores of whole texts. Only the short codes of passages are kept for all of them, not their features."""
+        if not texts:
+            return np.zeros(0)
+        codes, logits = [], []
+        for block in blocks(texts):
+            encoded = self._encode(np.clip((passages(block)[0] - self.mean) / self.scale, -8, 8))
+            codes.append(encoded["h"])
+            logits.append(encoded["logit"])
+        counts = np.array([max(1, -(-len(t) // PASSAGE_BYTES)) for t in texts], np.int64)
+        pooled = self._pool(np.concatenate(codes), np.concatenate(logits), np.cumsum(counts) - counts, counts)
+        return pooled["score"].astype(np.float64)

@@ -7,6 +7,7 @@ never which rows are kept.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Mapping
 
@@ -97,15 +98,28 @@ RULES: dict[str, Callable[[Mapping[str, Column]], Column]] = {
 
 
 def order_rules(docs: DataFrame, text: str = "text", rules: Mapping[str, Callable] = RULES,
-                sample_rows: int = 1000) -> list[str]:
-    """Rule names by rejected rows per second, most first, as measured on at most ``sample_rows`` rows."""
-    sample = cut_lineage(docs.select(F.col(text).alias("text")).sample(0.1, seed=1).limit(sample_rows), "rule-sample")
+                sample_rows: int = 500) -> list[str]:
+    """Rule names by rejected rows per second, most first, as measured on at most ``sample_rows`` rows.
+
+    The sample is drawn by a share of all rows, so few texts move however many partitions there are. A rule's cost is the
+    time of its second run beyond that of a job without a rule, in powers of four, so that small delays don't change the order.
+    """
+    share = min(1.0, 2 * sample_rows / max(1, docs.count()))
+    sample = cut_lineage(docs.select(F.col(text).alias("text")).sample(share, seed=1).limit(sample_rows), "rule-sample")
     metrics, rate = measures(F.col("text")), {}
-    sample.agg(F.count("text")).first()
+
+    def measure(condition: Column) -> tuple[int, float]:
+        job, seconds = sample.agg(F.count_if(condition)), []
+        for _ in range(2):  # the first run compiles the job
+            began = time.perf_counter()
+            rejected = job.first()[0]
+            seconds.append(time.perf_counter() - began)
+        return rejected, seconds[-1]
+
+    usual = measure(F.length("text") < 0)[1]
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule(metrics))).first()[0]
-        rate[name] = (rejected + 0.5) / (time.perf_counter() - began)
+        rejected, seconds = measure(rule(metrics))
+        rate[name] = (rejected + 0.5) / 4 ** round(math.log(max(seconds - usual, usual / 2), 4))
     return sorted(rules, key=rate.get, reverse=True)
 
 

@@ -101,8 +101,8 @@ def order_rules(docs: DataFrame, text: str = "text", rules: Mapping[str, Callabl
                 sample_rows: int = 500) -> list[str]:
     """Rule names by rejected rows per second, most first, as measured on at most ``sample_rows`` rows.
 
-    The sample is drawn by a share of all rows, so few texts move however many partitions there are. A rule's cost is the
-    time of its second run beyond that of a job without a rule, in powers of four, so that small delays don't change the order.
+    The sample is drawn by a share of all rows, so few texts move however many partitions there are. A rule's cost is its
+    fastest later run beyond that of a job without a rule, in powers of four, so that small delays don't change the order.
     """
     share = min(1.0, 2 * sample_rows / max(1, docs.count()))
     sample = cut_lineage(docs.select(F.col(text).alias("text")).sample(share, seed=1).limit(sample_rows), "rule-sample")
@@ -110,11 +110,11 @@ def order_rules(docs: DataFrame, text: str = "text", rules: Mapping[str, Callabl
 
     def measure(condition: Column) -> tuple[int, float]:
         job, seconds = sample.agg(F.count_if(condition)), []
-        for _ in range(2):  # the first run compiles the job
+        for _ in range(4):  # the first run plans and compiles the job
             began = time.perf_counter()
-            rejected = job.first()[0]
+            rejected = job.collect()[0][0]
             seconds.append(time.perf_counter() - began)
-        return rejected, seconds[-1]
+        return rejected, min(seconds[1:])
 
     usual = measure(F.length("text") < 0)[1]
     for name, rule in rules.items():

@@ -1,20 +1,18 @@
-"""Removal of passages that occur more than once in a corpus.
+"""Removal of passages that occur more than once in a corpus, by suffix trees over prefix groups.
 
-Repeats are found by sorting hashes of word windows, not by building suffix trees: only one depth matters, ``length``
-words, and windows with equal hashes are what a tree would hold below one node of that depth.
+A passage of ``length`` words that occurs twice is an inner node, at least that deep, of the suffix tree of all texts. The
+tree is never built whole. Suffixes are grouped by a prefix, and each group's subtree is built on its own:
 
-1. **Picked pieces.** Each window of ``length`` words picks one ``prefix`` words long piece of itself by its smallest
-   hash. Equal windows pick equal pieces, so a window whose piece is unique in the corpus is unique too and is dropped.
-   Neighbouring windows share a piece, so about one row in twelve words is shuffled.
-2. **Nodes.** Each window left over is keyed by two hashes: of its words up to the end of its picked piece, and of the
-   rest. The key spreads windows into partitions that Spark sorts, so equal windows become neighbours.
-3. **Spans.** Overlapping repeated windows of one text merge into maximal repeats, and their words are removed.
+1. **Prefixes.** The first ``length`` words of a suffix pick one ``prefix`` words long piece of themselves by its smallest
+   hash. A suffix belongs to the group of its piece, so its prefix runs up to the end of that piece. Equal passages pick equal
+   pieces. Neighbouring suffixes mostly share one and travel as one stretch of text. Groups of a single stretch hold no
+   repeat and are dropped before any text moves.
+2. **Group size.** A group of more than ``group_size`` suffixes is split by the longest useful prefix, all ``length`` words.
+3. **Subtrees.** A task sorts the suffixes of its groups by their words, doubling the compared depth each time. Suffixes that
+   still agree after ``length`` words lie below one deep inner node. Neighbouring ones merge into maximal repeats.
 
-A passage in very many texts doesn't gather in one task: each map task decides the repeats that it sees itself and
-sends on one witness for them, so a key has at most a few rows from each map task.
-
-To keep the first copy of each passage, rows of a node are also ordered by id. A map task then decides all copies but its
-first, and the node's first row overall is the copy that stays.
+Hashes only choose groups; repeats are found by comparing words. A passage in very many texts doesn't gather in one task:
+stretches with equal words are settled where they are read, and only the first of them is sent on.
 """
 
 from __future__ import annotations
@@ -25,14 +23,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import WordSpans, byte_texts, map_batches
+from footfall.session import cut_lineage
 
-ROW, SPANS, COPY = "__row", "__spans", "__copy"
-NODE_SCHEMA = f"prefix long, rest long, {ROW} long, start int, n int"
+ROW, SPANS, COPY, AGAIN = "__row", "__spans", "__copy", "__again"
 SPAN_SCHEMA = f"{ROW} long, start int, n int"
+PIECE_SCHEMA = f"key long, {SPAN_SCHEMA}, suffixes long"
+STRETCH_SCHEMA = f"key long, {SPAN_SCHEMA}, again boolean, words binary"
+GROUP_SIZE = 1 << 19
+STRETCH_BYTES = 16 << 20  # text of stretches held at once while equal ones are looked for
+TREE_ROWS = 1 << 13  # small groups are worked on together, up to about this many stretches
 
 
 def _picked(spans: WordSpans, n_words: int, length: int, prefix: int) -> np.ndarray:
@@ -43,154 +46,178 @@ def _picked(spans: WordSpans, n_words: int, length: int, prefix: int) -> np.ndar
     return windows.argmin(axis=1) + np.arange(len(windows))
 
 
-def _suffixes(spans: WordSpans, picked: np.ndarray, wanted: list[dict[str, int]], length: int,
-              prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both parts of the key and the first word of each suffix that starts in the wanted spans."""
-    start = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in wanted]))
-    cut = picked[start] + prefix
-    return spans.hashes(start, cut), spans.hashes(cut, start + length), start
-
-
-def _runs(known: np.ndarray, row: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Known windows that follow each other in a text as one span: the first window of each, and its size."""
-    if not len(known):
-        return known, np.zeros(0, n.dtype)
-    new = np.concatenate([[True], (row[known][1:] != row[known][:-1])
-                          | (start[known][1:] != (start[known] + n[known])[:-1])])
-    heads = np.flatnonzero(new)
-    return known[heads], np.add.reduceat(n[known], heads)
+def _spans(row: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(start.astype(np.int32)),
+                                       pa.array(n.astype(np.int32))], names=[ROW, "start", "n"])
 
 
-def _settle(prefix: np.ndarray, rest: np.ndarray, row: np.ndarray, start: np.ndarray,
-            n: np.ndarray) -> pa.RecordBatch:
-    """Decide the nodes that repeat inside one batch, and keep one witness of each for the other tasks.
+def _pieces(batches: Iterator[pa.RecordBatch], text: str, length: int, prefix: int) -> Iterator[pa.RecordBatch]:
+    """The picked pieces of every text, each with the ``n`` suffixes from ``start`` that it groups.
 
-    Rows of the result: to be decided (row set, n > 0), decided (n < 0) and witnesses (n = 0).
+    Pieces that repeat inside one batch are settled (n < 0); one row without suffixes of its own (n = 0) tells other tasks.
     """
-    order = np.lexsort((rest, prefix))
-    same = (prefix[order][1:] == prefix[order][:-1]) & (rest[order][1:] == rest[order][:-1])
-    repeated = np.zeros(len(order), bool)
-    repeated[order[1:][same]] = True
-    repeated[order[:-1][same]] = True
-    first = np.zeros(len(order), bool)
-    first[order[np.concatenate([[True], ~same])[:len(order)]]] = True
-    witness, known, open_ = np.flatnonzero(repeated & first), np.flatnonzero(repeated), np.flatnonzero(~repeated)
-    known, total = _runs(known, row, start, n)
-    take = np.concatenate([open_, known, witness])
-    size = np.concatenate([n[open_], -total, np.zeros(len(witness), n.dtype)])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(prefix[take].view(np.int64)), pa.array(rest[take].view(np.int64)), pa.array(row[take]),
-         pa.array(start[take].astype(np.int32)), pa.array(size.astype(np.int32))],
-        names=["prefix", "rest", ROW, "start", "n"])
-
-
-def _nodes(batches: Iterator[pa.RecordBatch], text: str, length: int, prefix: int) -> Iterator[pa.RecordBatch]:
-    """Nodes of every text: of its short prefixes, or of its suffixes where candidate spans are given."""
     for batch in batches:
         parts: list[tuple[np.ndarray, ...]] = []
-        names = batch.schema.names
-        wanted = batch.column(SPANS).to_pylist() if SPANS in names else [None] * batch.num_rows
-        for row, body, spans_of in zip(batch.column(ROW).to_pylist(), byte_texts(batch.column(text)), wanted,
-                                       strict=True):
+        for row, body in zip(batch.column(ROW).to_pylist(), byte_texts(batch.column(text)), strict=True):
             words = body.split()
             if len(words) < length:
                 continue
             spans = WordSpans(words)
             picked = _picked(spans, len(words), length, prefix)
-            if spans_of is None:
-                start = np.concatenate([[0], np.flatnonzero(np.diff(picked)) + 1])
-                n = np.diff(np.concatenate([start, [len(picked)]]))
-                key, rest = spans.hashes(picked[start], picked[start] + prefix), np.zeros(len(start), np.uint64)
-            else:
-                key, rest, start = _suffixes(spans, picked, spans_of, length, prefix)
-                n = np.ones(len(start), np.int64)
-            parts.append((key, rest, np.full(len(start), row, np.int64), start, n))
-        if parts:
-            yield _settle(*(np.concatenate(column) for column in zip(*parts, strict=True)))
-
-
-def _ordered_nodes(batches: Iterator[pa.RecordBatch], id_column: str, text: str, length: int,
-                   prefix: int) -> Iterator[pa.RecordBatch]:
-    """Nodes of the suffixes in candidate spans, with the id that orders the copies of a passage.
-
-    Rows of the result: the first copy in its batch (n = 1, or 2 if the batch has more), later copies (n < 0), and
-    witnesses (n = 0) from rows that repeat an equal row, which never hold a first copy.
-    """
-    for batch in batches:
-        again = pc.greater(batch.column(COPY), 1)
-        order = pc.sort_indices(pa.table([again, batch.column(id_column), batch.column(ROW)], ["again", "id", "row"]),
-                                [("again", "ascending"), ("id", "ascending"), ("row", "ascending")],
-                                null_placement="at_end").to_numpy()
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        parts = []
-        for i, (body, wanted) in enumerate(zip(byte_texts(batch.column(text)), batch.column(SPANS).to_pylist(),
-                                               strict=True)):
-            words = body.split()
-            spans = WordSpans(words)
-            found = _suffixes(spans, _picked(spans, len(words), length, prefix), wanted, length, prefix)
-            parts.append((*found, np.full(len(found[0]), i)))
+            start = np.concatenate([[0], np.flatnonzero(np.diff(picked)) + 1])
+            n = np.diff(np.concatenate([start, [len(picked)]]))
+            key = spans.hashes(picked[start], picked[start] + prefix).view(np.int64)
+            parts.append((key, np.full(len(start), row, np.int64), start, n))
         if not parts:
             continue
-        key, rest, start, at = (np.concatenate(column) for column in zip(*parts, strict=True))
-        row, real = batch.column(ROW).to_numpy()[at], ~again.to_numpy(zero_copy_only=False)[at]
-        order = np.lexsort((start, place[at], rest, key))
-        same = (key[order][1:] == key[order][:-1]) & (rest[order][1:] == rest[order][:-1])
-        later, n = np.zeros(len(order), bool), np.ones(len(order), np.int64)
-        later[order[1:][same]] = True
-        known, total = _runs(np.flatnonzero(later & real), row, start, n)
-        n[order[:-1][same]] = 2
-        n[~real] = 0
-        first = np.flatnonzero(~later)
-        take = np.concatenate([first, known])
+        key, row, start, n = (np.concatenate(column) for column in zip(*parts, strict=True))
+        _, first, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+        total = np.bincount(group, n).astype(np.int64)
+        settled, told = count[group] > 1, first[count > 1]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key[take].view(np.int64)), pa.array(rest[take].view(np.int64)), pa.array(row[take]),
-             pa.array(start[take].astype(np.int32)), pa.array(np.concatenate([n[first], -total]).astype(np.int32)),
-             batch.column(id_column).take(pa.array(at[take]))], names=["prefix", "rest", ROW, "start", "n", "id"])
-
+            [pa.array(np.concatenate([np.where(settled, row, key), key[told]])),
+             *_spans(np.concatenate([row, row[told]]), np.concatenate([start, start[told]]),
+                     np.concatenate([np.where(settled, -n, n), np.zeros(len(told), n.dtype)])).columns,
+             pa.array(np.concatenate([np.where(settled, 0, n), total[count > 1]]))],
+            names=["key", ROW, "start", "n", "suffixes"])
 
-def _repeats(batches: Iterator[pa.RecordBatch], ordered: bool = False) -> Iterator[pa.RecordBatch]:
-    """Spans whose node has two or more suffixes, from rows sorted by node.
 
-    If the rows of a node are ordered, its first one gets a negative size.
-    """
-    held: tuple[np.ndarray, ...] | None = None  # the last row, whose next neighbour isn't known yet
-    later_before = False
+def _whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Rows sorted by key as tables of about ``rows`` rows or more that never split a key; settled rows come as they are."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        settled = pc.less(table["n"], 0)
+        yield table.filter(settled)
+        held.append(table.filter(pc.invert(settled)))
+        if sum(map(len, held)) >= rows:
+            table = pa.concat_tables(held)
+            keys = table["key"].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            yield table[:last]
+            held = [table[last:]]
+    if held:
+        yield pa.concat_tables(held)
+
+
+def _repeated_pieces(batches: Iterator[pa.RecordBatch], group_size: int) -> Iterator[pa.RecordBatch]:
+    """Suffixes whose piece occurs again. A group that is too large is named by a row with its key and ``start`` -1."""
+    for table in _whole_groups(batches, TREE_ROWS):
+        key, row, start, n, suffixes = (table[c].to_numpy() for c in ("key", ROW, "start", "n", "suffixes"))
+        if not len(key):
+            continue
+        if n[0] < 0:
+            yield _spans(row, start, -n)
+            continue
+        keys, group = np.unique(key, return_inverse=True)
+        again = np.bincount(group, np.where(n == 0, 2, 1))[group] > 1
+        large = keys[np.bincount(group, suffixes) > group_size]
+        take = again & (n > 0)
+        yield _spans(np.concatenate([row[take], large]), np.concatenate([start[take], np.full(len(large), -1)]),
+                     np.concatenate([n[take], np.zeros(len(large), n.dtype)]))
 
-    def found(columns: list[np.ndarray], later: np.ndarray, followed: np.ndarray) -> pa.RecordBatch:
-        _, _, row, start, n = columns
-        # A witness stands for repeats that are decided already, so one beside it is enough.
-        take = (later | followed | (ordered & (n == 2))) & (n > 0)
-        return spans(row[take], start[take], np.where(later, 1, -1)[take] if ordered else n[take])
 
-    def spans(row: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(start.astype(np.int32)),
-                                           pa.array(n.astype(np.int32))], names=[ROW, "start", "n"])
+def _stretches(batches: Iterator[pa.RecordBatch], id_column: str, text: str, length: int, prefix: int,
+               large: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches of neighbouring suffixes of one group, with the words that their first ``length`` words span.
 
+    Of stretches with equal words, the first by id, row and start is sent on, marked as occurring again. The others are settled.
+    """
     for batch in batches:
-        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
-        decided = columns[4] < 0
-        if decided.any():
-            yield spans(columns[2][decided], columns[3][decided], -columns[4][decided])
-        columns = [c[~decided] for c in columns]
-        if held is not None:
-            columns = [np.concatenate([a, b]) for a, b in zip(held, columns, strict=True)]
-        prefix, rest = columns[:2]
-        if not len(prefix):
+        by_id = pa.table([batch.column(id_column), batch.column(ROW)], ["id", "row"])
+        batch = batch.take(pc.sort_indices(by_id, [("id", "ascending"), ("row", "ascending")], null_placement="at_end"))
+        copies = batch.column(COPY).to_pylist() if COPY in batch.schema.names else [1] * batch.num_rows
+        twice = batch.column(AGAIN).to_pylist() if AGAIN in batch.schema.names else [False] * batch.num_rows
+        sent: dict[bytes, list] = {}
+        settled: list[list] = []
+        ids: list[int] = []
+        held = 0
+
+        def found() -> pa.RecordBatch:
+            rows = [(*place, words) for words, place in sent.items()] + [(*place, None) for place in settled]
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary())
+            return pa.RecordBatch.from_arrays(
+                [*(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
+                 batch.column(id_column).take(pa.array(ids + [0] * len(settled), pa.int64()))],
+                names=["key", ROW, "start", "n", "again", "words", "id"])
+
+        for at, (row, body, wanted) in enumerate(zip(batch.column(ROW).to_pylist(), byte_texts(batch.column(text)),
+                                                     batch.column(SPANS).to_pylist(), strict=True)):
+            if copies[at] > 1:
+                continue  # the first of these equal rows stands for all
+            words = body.split()
+            spans, body = WordSpans(words), b" ".join(words)
+            picked = _picked(spans, len(words), length, prefix)
+            start = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in wanted]))
+            piece = picked[start]
+            key = spans.hashes(piece, piece + prefix).view(np.int64)
+            split = np.isin(key, large)
+            key = np.where(split, spans.hashes(start, start + length).view(np.int64), key)
+            heads = np.flatnonzero(np.concatenate([[True], (np.diff(start) > 1) | (np.diff(piece) != 0) | split[1:]]))
+            sizes = np.diff(np.concatenate([heads, [len(start)]]))
+            first = start[heads]
+            begin, end = spans.starts[first], spans.starts[first + sizes + length - 1] - 1
+            for k, s, n, a, b in zip(key[heads].tolist(), first.tolist(), sizes.tolist(), begin.tolist(), end.tolist(),
+                                     strict=True):
+                stretch = body[a:b]
+                if stretch not in sent:
+                    sent[stretch] = [k, row, s, n, twice[at]]
+                    ids.append(at)
+                    held += b - a
+                else:
+                    sent[stretch][4] = True
+                    if settled and settled[-1][1] == row and settled[-1][2] - settled[-1][3] == s:
+                        settled[-1][3] -= n
+                    else:
+                        settled.append([row, row, s, -n, True])
+                if held > STRETCH_BYTES:
+                    yield found()
+                    sent, settled, ids, held = {}, [], [], 0
+        yield found()
+
+
+def _deep_nodes(words: pa.Array, at: np.ndarray, length: int) -> np.ndarray:
+    """The node at depth ``length`` below which the suffix from each of the given words lies.
+
+    Nodes are numbered in the order of their words' first appearance; each step sorts suffixes by twice as many words.
+    """
+    node, depth = words.dictionary_encode().indices.to_numpy().astype(np.int64), 1
+    while 2 * depth <= length:
+        node = np.unique(node[:-depth] * (len(words) + 1) + node[depth:], return_inverse=True)[1]
+        depth *= 2
+    return np.unique(node[at] * (len(words) + 1) + node[at + length - depth], return_inverse=True)[1]
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Maximal repeats from the subtree of each group. With ``keep_first``, first copies get a negative size."""
+    for table in _whole_groups(batches, TREE_ROWS):
+        row, start, n = (table[c].to_numpy() for c in (ROW, "start", "n"))
+        if not len(row):
             continue
-        same = (prefix[1:] == prefix[:-1]) & (rest[1:] == rest[:-1])
-        later = np.concatenate([[later_before], same])
-        yield found([c[:-1] for c in columns], later[:-1], same)
-        held, later_before = tuple(c[-1:] for c in columns), bool(later[-1])
-    if held is not None:
-        yield found(held, np.array([later_before]), np.array([False]))
-
-
-def _by_text(nodes: DataFrame, *order: Column) -> DataFrame:
-    """The repeated spans of each text that has any; with an order, the first of each node has a negative size."""
-    found = map_batches(nodes.repartition("prefix", "rest").sortWithinPartitions("prefix", "rest", *order),
-                        partial(_repeats, ordered=bool(order)), SPAN_SCHEMA)
-    return found.groupBy(ROW).agg(F.collect_list(F.struct("start", "n")).alias(SPANS))
+        if n[0] < 0:
+            yield _spans(row, start, -n)
+            continue
+        words = pc.split_pattern(table["words"].combine_chunks(), b" ")
+        sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
+        stretch = np.repeat(np.arange(len(n)), n)
+        offset = np.arange(len(stretch)) - np.repeat(np.cumsum(n) - n, n)
+        node = _deep_nodes(words.flatten(), (np.cumsum(sizes) - sizes)[stretch] + offset, length)
+        again = table["again"].to_numpy()[stretch]
+        _, first = np.unique(node, return_index=True)
+        repeated = np.flatnonzero((np.bincount(node, 1 + again) > 1)[node])
+        sign = np.ones(len(node), np.int64)
+        if keep_first:
+            sign[first] = -1
+        stretch, begin, sign = stretch[repeated], (start[stretch] + offset)[repeated], sign[repeated]
+        if len(repeated):
+            heads = np.flatnonzero(np.concatenate([[True], (np.diff(stretch) != 0) | (np.diff(begin) != 1)
+                                                   | (np.diff(sign) != 0)]))
+            yield _spans(row[stretch[heads]], begin[heads], np.add.reduceat(sign, heads))
+
+
+def _by_text(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(ROW).agg(F.collect_list(F.struct("start", "n")).alias(SPANS))
 
 
 def _covered(n_words: int, start: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
@@ -220,14 +247,14 @@ def _cut(batches: Iterator[pa.RecordBatch], text: str, length: int) -> Iterator[
         # A text without repeats stays as it is, null included.
         old = batch.column(text)
         new = pa.array(kept, pa.binary()).cast(pa.string())
-        result = {name: batch.column(name) for name in batch.schema.names if name not in (ROW, SPANS, COPY)}
+        result = {name: batch.column(name) for name in batch.schema.names if name not in (ROW, SPANS, COPY, AGAIN)}
         result[text] = pc.coalesce(new, old.cast(pa.string()))
         yield pa.RecordBatch.from_pydict(result | {"n_words": pa.array(counts, pa.int64()),
                                                    "n_removed": pa.array(removed, pa.int64())})
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 35,
-                   prefix: int = 12, keep_first: bool = False) -> DataFrame:
+                   prefix: int = 12, keep_first: bool = False, group_size: int = GROUP_SIZE) -> DataFrame:
     """Remove every word covered by a run of ``length`` words that also starts anywhere else in the corpus.
 
     Words are runs of characters other than ASCII white space, compared exactly. All copies of a repeated passage go,
@@ -238,23 +265,30 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     With ``keep_first``, the first copy of each repeated run stays whole: the one with the smallest id (null comes last),
     then the earliest start. So every passage is still in the corpus, and a word goes only if no first copy covers it.
+
+    The keys of groups with more than ``group_size`` suffixes are collected: at most eight bytes for each ``group_size`` words
+    of the corpus.
     """
     if not 0 < prefix < length:
         raise ValueError("prefix must be shorter than length")
     docs = docs.drop("n_words", "n_removed")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     keyed = docs.withColumn(ROW, F.xxhash64(id_column, text))
-    nodes = partial(_nodes, text=text, length=length, prefix=prefix)
-    candidates = _by_text(map_batches(keyed.select(ROW, text), nodes, NODE_SCHEMA))
-    # Both joins take the same columns, so that Spark shuffles the texts once and reads them twice.
+    pieces = map_batches(keyed.select(ROW, text), partial(_pieces, text=text, length=length, prefix=prefix), PIECE_SCHEMA)
+    found = cut_lineage(map_batches(pieces.repartition("key").sortWithinPartitions("key"),
+                                    partial(_repeated_pieces, group_size=group_size), SPAN_SCHEMA), "repeated-pieces")
+    large = np.array([r[0] for r in found.filter("start < 0").select(ROW).collect()], np.int64)
+    candidates = _by_text(found.filter("start >= 0"))
     if keep_first:
         # Equal rows have equal texts, so it doesn't matter which of them gets which number.
-        keyed = keyed.withColumn(COPY, F.row_number().over(Window.partitionBy(ROW).orderBy(ROW)))
-        ordered = partial(_ordered_nodes, id_column=id_column, text=text, length=length, prefix=prefix)
-        found = map_batches(keyed.join(candidates, ROW), ordered,
-                            f"{NODE_SCHEMA}, id {docs.schema[id_column].dataType.simpleString()}")
-        repeats = _by_text(found, F.col("n") == 0, F.asc_nulls_last("id"), F.col(ROW), F.col("start"))
-    else:
-        repeats = _by_text(map_batches(keyed.join(candidates, ROW), nodes, NODE_SCHEMA))
+        equal = Window.partitionBy(ROW).orderBy(ROW)
+        keyed = keyed.withColumns({COPY: F.row_number().over(equal), AGAIN: F.lead(F.lit(True), 1, False).over(equal)})
+    # Both joins take the same columns, so that Spark shuffles the texts once and reads them twice.
+    stretches = map_batches(
+        keyed.join(candidates, ROW),
+        partial(_stretches, id_column=id_column, text=text, length=length, prefix=prefix, large=large),
+        f"{STRETCH_SCHEMA}, id {docs.schema[id_column].dataType.simpleString()}")
+    ordered = stretches.repartition("key").sortWithinPartitions("key", F.asc_nulls_last("id"), ROW, "start")
+    repeats = _by_text(map_batches(ordered.drop("id"), partial(_subtrees, length=length, keep_first=keep_first), SPAN_SCHEMA))
     return map_batches(keyed.join(repeats, ROW, "left"), partial(_cut, text=text, length=length),
                        f"{schema}, n_words long, n_removed long")

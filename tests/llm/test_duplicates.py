@@ -9,8 +9,8 @@ from footfall.llm.simhash import close_links, drop_near_duplicates, fingerprint,
 from footfall.llm.substring_dedup import remove_repeats
 
 
-@pytest.mark.parametrize(("length", "prefix"), [(35, 12), (6, 2)])
-def test_every_repeated_window_goes(odd_docs, odd_rows, length, prefix):
+@pytest.mark.parametrize(("length", "prefix", "group_size"), [(35, 12, 1 << 19), (35, 12, 30), (6, 2, 1 << 19), (6, 2, 8)])
+def test_every_repeated_window_goes(odd_docs, odd_rows, length, prefix, group_size):
     words = [(r[1] or "").encode().split() for r in odd_rows]
     seen = Counter(tuple(w[i:i + length]) for w in words for i in range(len(w) - length + 1))
     want = Counter()
@@ -18,13 +18,13 @@ def test_every_repeated_window_goes(odd_docs, odd_rows, length, prefix):
         gone = {j for i in range(len(w) - length + 1) if seen[tuple(w[i:i + length])] > 1 for j in range(i, i + length)}
         left = b" ".join(x for j, x in enumerate(w) if j not in gone).decode() if gone else row[1]
         want[row[0], left, len(w), len(gone)] += 1
-    got = remove_repeats(odd_docs, length=length, prefix=prefix)
+    got = remove_repeats(odd_docs, length=length, prefix=prefix, group_size=group_size)
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_words", "n_removed"]
     assert Counter((r.doc_id, r.text, r.n_words, r.n_removed) for r in got.collect()) == want
 
 
-@pytest.mark.parametrize(("length", "prefix"), [(35, 12), (6, 2)])
-def test_first_copy_of_every_window_stays(odd_docs, odd_rows, length, prefix):
+@pytest.mark.parametrize(("length", "prefix", "group_size"), [(35, 12, 1 << 19), (35, 12, 30), (6, 2, 8)])
+def test_first_copy_of_every_window_stays(odd_docs, odd_rows, length, prefix, group_size):
     rows = sorted(odd_rows, key=lambda r: (r[0] is None, r[0] or 0))
     # The two rows with id 5 are told apart by their texts, which share nothing.
     words = [(r[1] or "").encode().split() for r in rows]
@@ -39,10 +39,18 @@ def test_first_copy_of_every_window_stays(odd_docs, odd_rows, length, prefix):
         gone -= stays
         left = b" ".join(x for j, x in enumerate(w) if j not in gone).decode() if gone else row[1]
         want[row[0], left, len(w), len(gone)] += 1
-    got = remove_repeats(odd_docs, length=length, prefix=prefix, keep_first=True).collect()
+    got = remove_repeats(odd_docs, length=length, prefix=prefix, keep_first=True, group_size=group_size).collect()
     assert Counter((r.doc_id, r.text, r.n_words, r.n_removed) for r in got) == want
 
 
+def test_passages_are_compared_by_words_and_not_by_hashes(spark):
+    # Two made-up words of 4,096 letters whose polynomial hashes are equal for any odd factor.
+    twins = ["".join("ab"[(i.bit_count() + flip) % 2] for i in range(4096)) for flip in (0, 1)]
+    rows = [(i, " ".join([word, *map(str, range(40))][:36])) for i, word in enumerate(twins)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(i, word) for i, word in enumerate(twins)}
+
+
 def components(prints, distance=4):
     """Smallest reachable id of each row, by comparing all pairs."""
     root = list(range(len(prints)))

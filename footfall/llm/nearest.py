@@ -8,12 +8,16 @@ The codes found are checked, and the rows left are ranked by their exact distanc
 
 The radius is fitted on the sample, so that it holds nearly all true neighbours there. Neighbours in the full table are
 closer than in a sample, so recall doesn't fall as the table grows.
+
+Blocks of queries are broadcast to the rows, which aren't shuffled or copied for them. A task sends on only the best rows that
+it found for each query.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import combinations
 
 import numpy as np
@@ -21,10 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.session import ship_package
+from footfall.llm.batches import map_batches, search_in_blocks
+from footfall.session import cut_lineage
 
 WORD = 16
-BLOCK_ROWS = 65536
+BLOCK_ROWS = 8192
 BLOCK_QUERIES = 2048
 
 
@@ -94,27 +99,44 @@ class BlockIndex:
         return found[np.bitwise_count(self.words[found] ^ code).sum(axis=1, dtype=np.int64) <= self.codes.radius]
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
-
-
-def _search(queries: pa.Table, rows: pa.Table, codes: Codes, k: int) -> pa.Table:
-    """The nearest rows of one block for one block of queries."""
-    found: list[tuple[np.ndarray, ...]] = []
-    if len(queries) and len(rows):
-        asked, vectors = _matrix(queries["vector"]), _matrix(rows["vector"])
-        ids, index = rows["id"].to_numpy(), BlockIndex(codes, vectors)
-        for own, vector, code in zip(queries["id"].to_pylist(), asked, codes.encode(asked), strict=True):
-            near = index.within(code)
-            near = near[ids[near] != own]
-            if len(near) < k:  # a query in a thin region: rank the whole block
-                near = np.flatnonzero(ids != own)
-            score = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
-            best = np.lexsort((ids[near], score))[:k]
-            found.append((np.full(len(best), own), ids[near][best], score[best]))
-    columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
-                    names=["query_id", "id", "score"])
+def _pack(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of up to ``block_rows`` vectors, each as one row."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, block_rows):
+            part = batch.slice(first, block_rows)
+            vectors = part.column("vector").flatten().to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part.column("id").to_numpy()], pa.list_(pa.int64())), pa.array([vectors.tobytes()], pa.binary())],
+                names=["ids", "vectors"])
+
+
+def _search(batches: Iterator[pa.RecordBatch], codes: Codes, k: int) -> Iterator[pa.RecordBatch]:
+    """The nearest rows of all blocks of one task for each query beside them; only the best ``k`` so far are held."""
+    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    nothing, last = (np.zeros(0), np.zeros(0, np.int64)), None
+    for batch in batches:
+        for i in range(batch.num_rows):
+            packed, ids = batch.column("vectors")[i].as_py(), batch.column("ids")[i].values.to_numpy()
+            if packed != last:  # a block comes once for each block of queries
+                last, vectors = packed, np.frombuffer(packed, np.float64).reshape(len(ids), -1)
+                index = BlockIndex(codes, vectors)
+            queries = batch.column("queries")[i].values
+            asked = queries.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(queries), -1)
+            for own, vector, code in zip(queries.field("id").to_pylist(), asked, codes.encode(asked), strict=True):
+                scores, others = best.get(own, nothing)
+                near = index.within(code)
+                near = near[ids[near] != own]
+                if len(near) + len(others) < k:  # a query in a thin region: rank the whole block
+                    near = np.flatnonzero(ids != own)
+                scores = np.concatenate([scores, np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))])
+                others = np.concatenate([others, ids[near]])
+                order = np.lexsort((others, scores))[:k]
+                best[own] = scores[order], others[order]
+    if best:
+        scores, others = (np.concatenate(column) for column in zip(*best.values(), strict=True))
+        own = np.repeat(list(best), [len(score) for score, _ in best.values()])
+        yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(others), pa.array(scores)],
+                                         names=["query_id", "id", "score"])
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -134,29 +156,23 @@ def nearest(vectors: DataFrame, is_query, id_column: str = "vec_id", vector: str
     ``sample_rows`` rows, chosen by a hash of their ids, fit the rotations and the radius.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
     rows = usable(vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")))
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     empty = "query_id long, rank int, id long, score double"
     if sizes is None:
         return spark.createDataFrame([], empty).withColumnRenamed("id", id_column)
     rows = rows.filter(F.size("vector") == sizes["size"])
-    sample = rows.orderBy(F.xxhash64("id", "vector")).limit(sample_rows).toPandas()["vector"]
+    by_hash = F.xxhash64("id", "vector")
+    # Only rows with small enough hashes are sent on to be sampled, about twice as many as wanted.
+    highest = min((1 << 63) - 1, (2 * sample_rows << 64) // sizes["count"] - (1 << 63))
+    sample = rows.filter(by_hash <= highest).orderBy(by_hash).limit(sample_rows).toPandas()["vector"]
     codes = Codes.fit(np.stack(sample.to_list()).astype(np.float64), k)
     queries = rows.filter(is_query(F.col("id"))).groupBy("id").agg(F.min("vector").alias("vector"))
-    blocks, slices = -(-queries.count() // block_queries) or 1, -(-sizes["count"] // block_rows)
-
-    def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        """Each row in one block of its own kind, beside every block of the other."""
-        return table.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(n_own)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(asked, block, codes, k)
-
-    found = dealt(queries, "block", blocks, "slice", slices).groupBy("block", "slice").cogroup(
-        dealt(rows, "slice", slices, "block", blocks).groupBy("block", "slice")).applyInArrow(
-        search, "query_id long, id long, score double")
+    blocks = -(-queries.count() // block_queries) or 1
+    packed = cut_lineage(map_batches(rows, partial(_pack, block_rows=block_rows), "ids array<long>, vectors binary"),
+                         "vector_blocks")
+    found = search_in_blocks(packed, queries, ["id"], blocks, "queries", partial(_search, codes=codes, k=k),
+                             "query_id long, id long, score double", how="inner")
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_column), "score")

@@ -91,7 +91,7 @@ class Shard:
     def __init__(self, row: dict, terms: pa.Array):
         self.sizes, counts = np.frombuffer(row["sizes"], "<i4").astype(np.int64), np.frombuffer(row["counts"], "<i4")
         own = pa.array(row["terms"].split(b"\0") if len(counts) else [], pa.binary())
-        at = pc.index_in(own, terms).fill_null(-1).to_numpy()
+        at = pc.index_in(own, terms).fill_null(-1).to_numpy().astype(np.int64)  # a term's number times the span passes 2**31
         kept = np.repeat(at >= 0, counts)
         term = np.repeat(at, counts)[kept]
         self.span = int(self.sizes.sum()) + GAP * (len(self.sizes) + 1)

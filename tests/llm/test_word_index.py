@@ -83,3 +83,10 @@ def test_every_word_and_window_is_counted(odd_rows, items):
     assert sizes.tolist() == [len(words(r[1])) for r in odd_rows]
     assert [w.decode() for w in words_.to_pylist()] == [w for r in odd_rows for w in words(r[1])]
     assert len(windows.item) == sum(max(len(words(i[1])) - 9, 1) if words(i[1]) else 0 for i in items)
+
+
+def test_items_with_many_different_words_are_found(spark):
+    text = " ".join(f"w{i}" for i in range(60_000))
+    found = find_passages(spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING"),
+                          spark.createDataFrame([(1, text, "x")], ITEMS)).select("n_words", "n_hit").first()
+    assert tuple(found) == (60_000, 60_000)

@@ -5,6 +5,7 @@ All log lines here are made up for the tests.
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -221,6 +222,14 @@ def test_path_functions(spark):
     assert arr.select(collapse_runs(F.col("a")).alias("c")).first().c == ["A", "H", "A"]
 
 
+def test_runs_of_a_long_path_take_time_in_proportion(spark):
+    start = time.monotonic()
+    codes = F.transform(F.sequence(F.lit(0), F.lit(399_999)), lambda i: (i / 2).cast("int").cast("string"))
+    long = spark.range(1).select(codes.alias("a"))
+    assert long.select(F.size(collapse_runs(F.col("a")))).first()[0] == 200_000
+    assert time.monotonic() - start < 60
+
+
 @pytest.mark.parametrize("site", [SiteConfig(chunk_seconds=5), SiteConfig(chunk_seconds=60)])
 def test_any_chunk_width_matches_the_sequential_walk(spark, tiny, site):
     from footfall.operators.sequences import DEBOUNCE_ASSOCIATIONS_SQL, FLAG_SPIKES_SQL

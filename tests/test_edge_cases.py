@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.config import SiteConfig
 from footfall.functions.formatting import duration_text, flow_id
-from footfall.functions.paths import collapse_runs, split_path
+from footfall.functions.paths import collapse_runs, path_ngrams, split_path
 from footfall.operators import events as ev
 from footfall.operators import identity as ident
 from footfall.operators import sequences as seq
@@ -227,6 +227,7 @@ def test_runs_of_a_long_path_take_time_in_proportion(spark):
     codes = F.transform(F.sequence(F.lit(0), F.lit(399_999)), lambda i: (i / 2).cast("int").cast("string"))
     long = spark.range(1).select(codes.alias("a"))
     assert long.select(F.size(collapse_runs(F.col("a")))).first()[0] == 200_000
+    assert long.select(F.size(path_ngrams(F.col("a"), 3))).first()[0] == 399_998
     assert time.monotonic() - start < 60
 
 

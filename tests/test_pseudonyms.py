@@ -45,6 +45,12 @@ def test_odd_lines(spark):
     assert first != second
 
 
+def test_each_pattern_is_searched_for_once_per_line(spark):
+    lines = spark.createDataFrame([("mac='a'",)], "line STRING")
+    plan = pseudonymise(lines, spark.createDataFrame([(KEY,)], "key STRING"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 2
+
+
 def test_the_same_visits_follow_and_the_key_stays_out_of_plans(spark, tiny):
     def visits(lines):
         spans = LogPipeline(lines.filter("job = 'syslog_raw'").select("received_ns", "line")).spans()

@@ -1,5 +1,7 @@
 """Physical plans: no Python in the batch path, pushed filters and pruned scans."""
 
+import re
+
 from footfall.plans import logs
 
 
@@ -17,6 +19,18 @@ def test_visit_pipeline_has_no_row_or_group_python(spark, tiny):
     assert "line" not in p.visit_events.columns
 
 
+def test_events_with_lines_are_shuffled_by_chunk_only(spark, tiny):
+    text = plan(logs.LogPipeline.from_tables(spark, tiny).debounced)
+    joins = re.findall(r"SortMergeJoin(?:\(.*?\))? \[(.*?)\]", text)
+    assert joins and not any(re.search(r"\bus#", keys) for keys in joins)
+
+
+def test_stages_with_lines_are_stored_compactly(spark, tiny):
+    p = logs.LogPipeline.from_tables(spark, tiny)
+    for stage in (p.parsed, p.flow_events):
+        assert all(file.endswith(".zstd.parquet") for file in stage.inputFiles())
+
+
 def test_scan_pushes_job_filter_and_prunes_columns(spark, tiny):
     text = plan(logs.ap_hourly_load(spark, tiny))
     assert "PushedFilters: [IsNotNull(job), EqualTo(job,syslog_raw)]" in text

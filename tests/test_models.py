@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.ml.balance import mixed_neighbours, random_oversample, smote
-from footfall.ml.models import ZoneModels, holdout_split
+from footfall.ml.models import TASKS_PER_CORE, ZoneModels, holdout_split, in_few_tasks
 from footfall.plans.logs import model_bundle
 
 # A made-up survey: each zone is heard on its own AP, with clearly separated signal.
@@ -121,3 +121,19 @@ def test_a_changed_survey_gets_its_own_bundle(spark, survey):
     bundle = model_bundle(spark, "/data", survey)
     assert bundle == model_bundle(spark, "/data", survey.repartition(3))
     assert bundle != model_bundle(spark, "/data", survey.withColumn("rssi", F.col("rssi") + (F.col("reading_id") == 1).cast("int")))
+
+
+def test_forests_grow_in_few_tasks(spark, survey, monkeypatch):
+    most = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    fitted = []
+
+    class Forest:
+        def fit(self, train):
+            fitted.append((train.rdd.getNumPartitions(), train.count()))
+
+    monkeypatch.setattr("footfall.ml.models._forest", lambda settings, labels: Forest())
+    sides = {side: survey.filter(F.col("side") == side) for side in ("inside", "outside")}
+    ZoneModels.train(survey, balanced={side: rows.repartition(200) for side, rows in sides.items()})
+    assert fitted == [(most, sides["inside"].count()), (most, sides["outside"].count())]
+    few = survey.repartition(most - 1)
+    assert in_few_tasks(few) is few

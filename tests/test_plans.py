@@ -31,6 +31,11 @@ def test_stages_with_lines_are_stored_compactly(spark, tiny):
         assert all(file.endswith(".zstd.parquet") for file in stage.inputFiles())
 
 
+def test_few_events_take_few_tasks(spark, tiny):
+    events = logs.LogPipeline.from_tables(spark, tiny).visit_events
+    assert len(events.inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_scan_pushes_job_filter_and_prunes_columns(spark, tiny):
     text = plan(logs.ap_hourly_load(spark, tiny))
     assert "PushedFilters: [IsNotNull(job), EqualTo(job,syslog_raw)]" in text

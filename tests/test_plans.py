@@ -31,6 +31,12 @@ def test_stages_with_lines_are_stored_compactly(spark, tiny):
         assert all(file.endswith(".zstd.parquet") for file in stage.inputFiles())
 
 
+def test_numbering_visits_shuffles_associations_only(spark, tiny):
+    text = plan(logs.LogPipeline.from_tables(spark, tiny).kept_associations())
+    filters = re.findall(r"Filter (.*)\n.*FileScan parquet \[[^\]]*\bline#", text)
+    assert filters and all("<=> association" in condition for condition in filters)
+
+
 def test_few_events_take_few_tasks(spark, tiny):
     events = logs.LogPipeline.from_tables(spark, tiny).visit_events
     assert len(events.inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.ml.balance import mixed_neighbours, random_oversample, smote
-from footfall.ml.models import TASKS_PER_CORE, ZoneModels, holdout_split, in_few_tasks
+from footfall.ml.models import FEATURES, TASKS_PER_CORE, ForestSettings, ZoneModels, _forest, feature_encoder, holdout_split, in_few_tasks
 from footfall.plans.logs import model_bundle
 
 # A made-up survey: each zone is heard on its own AP, with clearly separated signal.
@@ -137,3 +137,12 @@ def test_forests_grow_in_few_tasks(spark, survey, monkeypatch):
     assert fitted == [(most, sides["inside"].count()), (most, sides["outside"].count())]
     few = survey.repartition(most - 1)
     assert in_few_tasks(few) is few
+
+
+def test_noting_the_nodes_of_rows_leaves_the_trees_alone(survey):
+    train = feature_encoder().fit(survey.select(*FEATURES)).transform(survey).select("features", "zone").cache()
+    index, forest, _ = _forest(ForestSettings(num_trees=5, max_depth=30), sorted(SIZES)).getStages()
+    assert forest.getCacheNodeIds()
+    rows = index.fit(train).transform(train)
+    trees, plain = (f.fit(rows).toDebugString.split("\n", 1)[1] for f in (forest, forest.copy({forest.cacheNodeIds: False})))
+    assert trees == plain

@@ -41,9 +41,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences.
 
-    Executors have grown over the earlier stages, so workers remember fewer pieces here than in a job of its own.
+    Executors have grown over the earlier stages, so workers remember fewer pieces here than in a job of its own, and none
+    after their task.
     """
-    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), capacity=100 << 20)
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), capacity=100 << 20, forget=True)
 
 
 STAGES = [

@@ -63,7 +63,7 @@ class _Packer:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, size: int, open_sequences: int,
-          least_cut: int, capacity: int) -> Iterator[pa.RecordBatch]:
+          least_cut: int, capacity: int, forget: bool) -> Iterator[pa.RecordBatch]:
     """Pieces of every document. The last rows name the sequences left open, with their fill as length and null ids."""
     own_encoder = encoder(spec, capacity)
     encode, end = own_encoder.encode, np.uint32(end_id).tobytes()
@@ -89,6 +89,8 @@ def _pack(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, size: int,
                     owner.append(number)
                     found.append((start, length, stored, zlib.crc32(own), tokens, sequence, offset, False))
             yield rows(part.column(0).take(pa.array(owner, pa.int64())), found)
+    if forget:
+        own_encoder.forget()
     if schema is not None and packer.filled:
         yield rows(pa.nulls(len(packer.filled), schema.field(0).type),
                    [(None, level, None, None, None, s, None, True) for s, level in packer.filled.items()])
@@ -108,7 +110,8 @@ def _merge(table: pa.Table, size: int) -> pa.Table:
 
 
 def pack(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text: str = "text", end_id: int = 0,
-         size: int = 1024, open_sequences: int = 32, least_cut: int = 16, capacity: int = CAPACITY) -> DataFrame:
+         size: int = 1024, open_sequences: int = 32, least_cut: int = 16, capacity: int = CAPACITY,
+         forget: bool = False) -> DataFrame:
     """Pack every document into sequences of at most ``size`` tokens; one row per piece of a document.
 
     Returns the id column, ``start`` (tokens of the document before the piece), ``length``, ``ids`` (little-endian token
@@ -116,12 +119,13 @@ def pack(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text:
     ``sequence_id`` and ``offset`` (tokens before the piece in its sequence, without gaps). Each document is followed by
     ``end_id``, so a null or empty text is one token. Repeated rows and null ids are packed like any other row.
     ``capacity`` is how many bytes of encoded pieces a worker remembers: fewer take less memory and more time.
+    Workers live on after their task. With ``forget`` they free that memory at its end, so that later jobs have it.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     placed = cut_lineage(map_batches(
         docs.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text")),
         partial(_pack, spec=tokenizer_spec(tokenizer_file), end_id=end_id, size=size, open_sequences=open_sequences,
-                least_cut=least_cut, capacity=capacity),
+                least_cut=least_cut, capacity=capacity, forget=forget),
         f"id {kind}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, "
         "offset long, open boolean"), "packed")
 

@@ -70,8 +70,11 @@ class Memo(dict):
     def keep_within(self, capacity: int) -> None:
         """Forget everything if it takes more than ``capacity`` bytes."""
         if self.bytes > capacity:
-            self.clear()
-            self.bytes = 0
+            self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.bytes = 0
 
 
 class PieceEncoder:
@@ -124,6 +127,11 @@ class PieceEncoder:
         first, *rest = CUT.split(text)
         return self._piece(first) + b"".join(map(self.pieces.__getitem__, rest))
 
+    def forget(self) -> None:
+        """Free the memory of encoded pieces."""
+        for memo in (self.words, self.pieces):
+            memo.forget()
+
 
 @lru_cache(maxsize=1)
 def encoder(spec: str, capacity: int = CAPACITY) -> PieceEncoder:

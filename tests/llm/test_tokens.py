@@ -3,8 +3,10 @@
 import hashlib
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from footfall.llm.packing import pack
-from footfall.llm.pieces import BYTE_LEVEL_PATTERN, PieceEncoder, tokenizer_path, tokenizer_spec
+from footfall.llm.pieces import BYTE_LEVEL_PATTERN, PieceEncoder, encoder, tokenizer_path, tokenizer_spec
 from footfall.llm.sentencepiece_bpe import RankCodec, encode_documents
 from footfall.llm.token_counts import TokenCounter, count_tokens
 from footfall.llm.token_file import Sequences, file_system, read_documents, write_tokens
@@ -65,6 +67,23 @@ def test_remembered_pieces_are_bounded_by_their_bytes():
             assert memo.bytes <= 200_000 and sum(len(k) + len(v) for k, v in memo.items()) <= memo.bytes
 
 
+def test_packing_can_free_the_memory_of_its_workers(spark):
+    spec = tokenizer_spec(BYTES)
+    docs = spark.createDataFrame([(i, f"some words of text {i}") for i in range(50)], "doc_id BIGINT, text STRING").coalesce(1)
+
+    def remembered(batches, capacity):
+        for _ in batches:
+            own = encoder(spec, capacity)
+            yield pa.RecordBatch.from_arrays([pa.array([len(own.words) + len(own.pieces)])], names=["n"])
+
+    left = []
+    for capacity, forget in ((1 << 20, False), (1 << 21, True)):  # each capacity has an encoder of its own
+        assert pack(docs, BYTES, capacity=capacity, forget=forget).count() >= 50
+        found = spark.range(64, numPartitions=64).mapInArrow(partial(remembered, capacity=capacity), "n long")
+        left.append(max(r.n for r in found.collect()))
+    assert left[0] > 0 and left[1] == 0
+
+
 def test_folders_are_named_as_spark_names_them(tmp_path):
     assert file_system(str(tmp_path))[1] == str(tmp_path)
     store, path = file_system("s3a://bucket/tokens?region=us-east-1")
